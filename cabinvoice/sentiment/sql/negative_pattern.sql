@@ -1,0 +1,3 @@
+-- The negative phrases as one pattern.
+'angry|delay|fail|frustrated|help|horrible service|long|lost luggage|no response|not happy|'
+    || 'on hold|reevaluate|seriously doubt|still|waiting|worst experience'

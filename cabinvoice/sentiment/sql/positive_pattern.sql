@@ -1,0 +1,2 @@
+-- The positive phrases as one pattern.
+'best flight|excellent|good service|highly recommend|outstanding|satisfied|thank you'

@@ -39,11 +39,11 @@ def scan_files(reader: DataFrameReader | DataStreamReader, path: str) -> DataFra
     both = files.where(is_small).unionByName(
         files.where(~is_small).drop("content"), allowMissingColumns=True
     )
-    escaped_name = F.replace(F.substring_index("path", "/", -1), F.lit("+"), F.lit("%2B"))
-    stated_id = F.regexp_extract(escaped_name, r"^(-?\d+)__", 1).try_cast("long")
+    name = F.substring_index("path", "/", -1)
+    stated_id = F.regexp_extract(name, r"^(-?\d+)__", 1).try_cast("long")
     return both.select(
         F.coalesce(stated_id, F.xxhash64("path")).alias("file_id"),
-        F.coalesce(F.try_url_decode(escaped_name), escaped_name).alias("file_name"),
+        name.alias("file_name"),
         "path",
         "length",
         "content",

@@ -8,7 +8,7 @@ import re
 import sys
 import uuid
 from collections.abc import Iterator
-from urllib.parse import quote, unquote, urlsplit
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -31,12 +31,11 @@ _HEADER = re.compile(rb"(?:\r?\n)*+" + _TO_RECORD_END)
 
 
 def _locate(address: str) -> tuple[fs.FileSystem, str]:
-    scheme = urlsplit(address).scheme
-    if not scheme:
-        return fs.LocalFileSystem(), address
-    if scheme == "file":
-        return fs.LocalFileSystem(), unquote(urlsplit(address).path)
-    return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", address))
+    """Open a path as Spark spells it: perhaps with a scheme, but never escaped."""
+    scheme, authority, path = re.fullmatch(r"(?s)(?:(\w+):(//[^/]*)?)?(.*)", address).groups("")
+    if scheme in ("", "file"):
+        return fs.LocalFileSystem(), path
+    return fs.FileSystem.from_uri(f"{scheme.replace('s3a', 's3')}:{authority}{quote(path)}")
 
 
 def write_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -47,7 +46,7 @@ def write_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
     file_system, root = _locate(folder)
     for batch in batches:
         for file in batch.to_pylist():
-            safe_name = quote(file["file_name"], safe=" ()")[-120:].replace("._", "_")
+            safe_name = re.sub(r"(?a)[^\w .()-]|\.(?=_)", "_", file["file_name"])[-120:]
             unfinished = f"{root}/.{uuid.uuid4().hex}"
             with file_system.open_output_stream(unfinished, compression=None) as stream:
                 stream.write(file["content"])

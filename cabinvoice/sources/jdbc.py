@@ -1,5 +1,7 @@
 """Tables in a relational database."""
 
+import math
+import sys
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -16,6 +18,10 @@ from cabinvoice.session import is_single_process, new_work_folder
 # Spark settings under this prefix are connection options: url, user, password and so on.
 OPTION_PREFIX = "spark.cabinvoice.jdbc."
 
+# Derby refuses doubles that are not finite, so the three most extreme finite ones stand for them.
+_NOT_FINITE = [math.nan, math.inf, -math.inf]
+_STAND_INS = [math.nextafter(sys.float_info.max, 0), sys.float_info.max, -sys.float_info.max]
+
 
 def connection_options(spark: SparkSession) -> dict[str, str]:
     """The configured database or, in a local session without one, a new embedded database."""
@@ -71,19 +77,21 @@ class JdbcTable:
             self._transact(*drop, self._promotion(staging))
 
     def read(self) -> DataFrame:
-        if self.partition_column:
-            column = self._quoted(self.partition_column)
-            bounds = f"SELECT MIN({column}) AS low, MAX({column}) AS high FROM {self.name}"
-            low, high = self._load(query=bounds).first()
-            if low is not None:
-                return self._load(
-                    dbtable=self.name,
-                    partitionColumn=self.partition_column,
-                    lowerBound=low,
-                    upperBound=high,
-                    numPartitions=self.readers,
-                )
-        return self._load(dbtable=self.name)
+        rows = self._load(dbtable=self.name, **self._ranges())
+        return _swap_doubles(rows, _STAND_INS, _NOT_FINITE) if self._is_derby else rows
+
+    def _ranges(self) -> dict:
+        if not self.partition_column:
+            return {}
+        column = self._quoted(self.partition_column)
+        bounds = f"SELECT MIN({column}) AS low, MAX({column}) AS high FROM {self.name}"
+        low, high = self._load(query=bounds).first()
+        return {
+            "partitionColumn": self.partition_column,
+            "lowerBound": low or 0,
+            "upperBound": high or 0,
+            "numPartitions": self.readers,
+        }
 
     @property
     def _is_derby(self) -> bool:
@@ -109,6 +117,8 @@ class JdbcTable:
         return template.format(staging, self.name.rpartition(".")[2])
 
     def _write(self, rows: DataFrame, table: str, mode: str) -> None:
+        if self._is_derby:
+            rows = _swap_doubles(rows, _NOT_FINITE, _STAND_INS)
         options = {"batchsize": 10_000, "numPartitions": 32, **self.options, "dbtable": table}
         rows.write.format("jdbc").options(**options).mode(mode).save()
 
@@ -148,3 +158,7 @@ class JdbcTable:
         finally:
             connection.rollback()
             connection.close()
+
+
+def _swap_doubles(rows: DataFrame, old: list[float], new: list[float]) -> DataFrame:
+    return rows.replace(old, new, subset=[name for name, kind in rows.dtypes if kind == "double"])
