@@ -26,17 +26,27 @@ def latent_labels(feedback: DataFrame, iterations: int = 10) -> DataFrame:
         F.count("*").alias("votes"),
         *[(F.count_if(is_answer(label)) / F.count("*")).alias(label) for label in LABELS],
     )
+    rate_columns, evidence_columns, share_columns = _log_rates(), _log_evidence(), _shares()
+    masses = {label: total(label) for label in LABELS}
     with (
         RepeatedJoin(votes, "tweet_id", "worker_id", numbers_per_key=4) as by_tweet,
         RepeatedJoin(votes, "worker_id", "tweet_id", numbers_per_key=9) as by_worker,
     ):
         for _ in range(iterations):
-            rates, priors = _estimate_rates(by_tweet.join(beliefs))
-            beliefs = _estimate_beliefs(by_worker.join(rates), priors)
+            rates, mass = checkpoint_with(
+                by_tweet.join(beliefs).groupBy("worker_id").agg(*rate_columns), **masses
+            )
+            beliefs = (
+                by_worker.join(rates.drop(*LABELS))
+                .groupBy("tweet_id")
+                .agg(*evidence_columns)
+                .withColumns({label: F.col(label) + _log(mass[label]) for label in LABELS})
+                .withColumns(share_columns)
+            )
         confidence = F.greatest(*LABELS)
         label = F.coalesce(*[F.when(F.col(name) >= confidence - _TIE, name) for name in LABELS])
         return checkpoint(
-            beliefs.select("tweet_id", "votes", label.alias("label"), confidence.alias("confidence"))
+            beliefs.withColumns({"label": label, "confidence": confidence}).drop(*LABELS)
         )
 
 
@@ -44,38 +54,37 @@ def _rate(truth: str, answer: str) -> str:
     return f"{answer}_given_{truth}"
 
 
-def _estimate_rates(votes: DataFrame) -> tuple[DataFrame, dict[str, float]]:
-    """Each annotator's log rates of every answer to every truth, and each label's total belief.
+def _log(mass: float) -> float:
+    return math.log(mass) if mass else -math.inf
 
-    Every vote brings an equal part of its tweet's belief, so the totals need no pass of their own.
+
+def _log_rates() -> list[Column]:
+    """Per annotator: the log rate of every answer to every truth, and a part of each label's mass.
+
+    Every vote brings an equal part of its tweet's belief, so the labels' total masses, which serve
+    as their priors, need no pass of their own.
     """
 
     def log_rate(truth: str, answer: str) -> Column:
         answered = total(F.when(is_answer(answer), F.col(truth)))
         return F.log((1 + answered) / (len(LABELS) + F.sum(truth))).alias(_rate(truth, answer))
 
-    rates, priors = checkpoint_with(
-        votes.groupBy("worker_id").agg(
-            *[log_rate(truth, answer) for truth in LABELS for answer in LABELS],
-            *[F.sum(F.col(truth) / F.col("votes")).alias(truth) for truth in LABELS],
-        ),
-        **{truth: total(truth) for truth in LABELS},
-    )
-    return rates.drop(*LABELS), priors
+    return [log_rate(truth, answer) for truth in LABELS for answer in LABELS] + [
+        F.sum(F.col(truth) / F.col("votes")).alias(truth) for truth in LABELS
+    ]
 
 
-def _estimate_beliefs(votes: DataFrame, priors: dict[str, float]) -> DataFrame:
-    """Each tweet's label probabilities. Working in logarithms keeps long products from vanishing."""
+def _log_evidence() -> list[Column]:
+    """Per tweet: its votes, and their log likelihood under each truth."""
 
-    def log_odds(truth: str) -> Column:
+    def under(truth: str) -> Column:
         rates = [F.when(is_answer(answer), F.col(_rate(truth, answer))) for answer in LABELS]
-        log_prior = math.log(priors[truth]) if priors[truth] else -math.inf
-        return (F.sum(F.coalesce(*rates)) + log_prior).alias(truth)
+        return F.sum(F.coalesce(*rates)).alias(truth)
 
+    return [F.count("*").alias("votes"), *map(under, LABELS)]
+
+
+def _shares() -> dict[str, Column]:
+    """Probabilities from log odds, taken relative to the best so that they cannot all vanish."""
     odds = {truth: F.exp(F.col(truth) - F.greatest(*LABELS)) for truth in LABELS}
-    return (
-        votes.groupBy("tweet_id")
-        .agg(F.count("*").alias("votes"), *map(log_odds, LABELS))
-        .withColumns(odds)
-        .withColumns({truth: F.col(truth) / sum(map(F.col, LABELS)) for truth in LABELS})
-    )
+    return {truth: odds[truth] / sum(odds.values()) for truth in LABELS}

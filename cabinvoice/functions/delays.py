@@ -45,9 +45,10 @@ def mentions_whole_word(text: Column, keyword: str) -> Column:
     return text.rlike(f"(?i){literal}(?<![a-z]{literal})(?![a-z])")
 
 
-def mentioned_keywords(text: Column, keywords: Sequence[str] = DELAY_KEYWORDS) -> Column:
-    """The keywords that the text contains, overlapping ones included, in alphabetical order."""
+def keyword_occurrences(text: Column, keywords: Sequence[str] = DELAY_KEYWORDS) -> Column:
+    """Every occurrence of a keyword, overlapping ones included, in lower case and one to a line.
+
+    A text contains a keyword exactly if this much shorter string does.
+    """
     occurrences = F.regexp_extract_all(text, F.lit(f"(?={keyword_pattern(keywords)})"), 1)
-    found = F.lower(F.concat_ws("\n", occurrences))
-    hits = [F.when(found.contains(word.lower()), word) for word in sorted(set(keywords))]
-    return F.array_compact(F.array(*hits))
+    return F.lower(F.concat_ws("\n", occurrences))

@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cabinvoice.functions.text import contains_any
+from cabinvoice.functions.text import contains_any, contains_sql
 
 # Phrases that signal a complaint or praise. They match inside words, so "delay" covers "delayed"
 # and "long" covers "long wait".
@@ -58,13 +58,8 @@ class RuleScore(NamedTuple):
     hits: Column
 
 
-def contains_phrases(text: Column, phrases: Sequence[str]) -> Column:
-    """Whether a raw text, lower-cased, contains any of the phrases. False for null text."""
-    return contains_any(F.lower(F.coalesce(text, F.lit(""))), phrases)
-
-
-def phrase_flags(cleaned: Column, phrases: Phrases = Phrases()) -> dict[str, Column]:
-    """The columns has_negative and has_positive for a cleaned text."""
+def phrase_flags(cleaned: str, phrases: Phrases = Phrases()) -> dict[str, Column]:
+    """The columns has_negative and has_positive for a column of lower-case text."""
     return {
         "has_negative": contains_any(cleaned, phrases.negative),
         "has_positive": contains_any(cleaned, phrases.positive),
@@ -77,12 +72,11 @@ def phrase_score(has_negative: Column, has_positive: Column) -> RuleScore:
     return RuleScore(score=positive - negative, hits=positive + negative)
 
 
-def emoji_score(text: Column, polarity: Mapping[str, int] = EMOJI_POLARITY) -> RuleScore:
-    """Each emoji in the raw text counts once, however often it is repeated."""
-    text = F.coalesce(text, F.lit(""))
-    present = {symbol: text.contains(symbol).cast("long") for symbol in polarity}
-    zero = F.lit(0).cast("long")
-    return RuleScore(
-        score=sum((present[symbol] * sign for symbol, sign in polarity.items()), zero),
-        hits=sum(present.values(), zero),
-    )
+def emoji_score(text: str, polarity: Mapping[str, int] = EMOJI_POLARITY) -> RuleScore:
+    """Each emoji in a column of raw text counts once, however often it is repeated."""
+
+    def summed(amounts: Mapping[str, int]) -> Column:
+        terms = [f"if({contains_sql(text, emoji)}, {n:d}, 0)" for emoji, n in amounts.items()]
+        return F.expr(" + ".join(["0L", *terms]))
+
+    return RuleScore(score=summed(polarity), hits=summed(dict.fromkeys(polarity, 1)))

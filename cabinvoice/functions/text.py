@@ -1,13 +1,12 @@
 """Cleaning and tokenizing tweets.
 
 Regular expressions dominate the cost of scoring a tweet, so each step first tries a cheap test
-that settles the usual case: no URL, plain ASCII, nothing but spaces between the words.
+that settles the usual case: no URL, a plain ASCII character, no contraction. Functions that read
+their text many times take a column name, which makes sure that the text is computed only once.
 """
 
-import operator
 import string
 from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,9 +23,15 @@ _PLAIN = string.ascii_letters + string.digits + "_ "
 FUSED_WORDS = ("cannot", "gimme", "gonna", "gotta", "lemme", "wanna")
 
 
-def contains_any(text: Column, parts: Iterable[str]) -> Column:
-    """Whether any of `parts` occurs in `text` literally, also inside a word."""
-    return reduce(operator.or_, (text.contains(part) for part in parts), F.lit(False))
+def contains_sql(column: str, part: str) -> str:
+    """SQL for a literal search. Long lists of these parse far faster than they compose as Columns."""
+    escaped = part.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024")
+    return f"contains(`{column}`, '{escaped}')"
+
+
+def contains_any(column: str, parts: Iterable[str]) -> Column:
+    """Whether any of `parts` occurs in the column literally, also inside a word."""
+    return F.expr(" OR ".join(contains_sql(column, part) for part in parts) or "false")
 
 
 def strip_urls(text: Column) -> Column:
@@ -50,23 +55,14 @@ def clean_text(text: Column) -> Column:
     return strip_lower(strip_symbols(strip_urls(F.coalesce(text, F.lit("")))))
 
 
-def tokenize(cleaned: Column) -> Column:
-    """The words of a cleaned text, in order.
-
-    `cleaned` is read several times, so pass a projected column rather than `clean_text(...)`.
-    """
-    fused = f"(?<![^ ])(?=(?:{'|'.join(FUSED_WORDS)})(?![^ ]))(...)"
-    respaced = F.regexp_replace(F.regexp_replace(cleaned, f"[{_SPACE}]", " "), fused, "$1 ")
-    is_plain = cleaned.rlike(rf"^[{_PLAIN}]*\z") & ~contains_any(cleaned, FUSED_WORDS)
-    return F.array_remove(F.split(F.when(is_plain, cleaned).otherwise(respaced), " "), "")
-
-
-def word_runs(tokens: Column, length: int) -> Column:
-    """Every run of `length` consecutive tokens, joined by single spaces."""
-    starts = F.slice(tokens, 1, F.greatest(F.size(tokens) - length + 1, F.lit(0)))
-    return F.transform(
-        starts, lambda _, at: F.concat_ws(" ", *[tokens[at + step] for step in range(length)])
+def tokenize(cleaned: str) -> Column:
+    """The words of a column of cleaned text, in order."""
+    spaced = F.regexp_replace(cleaned, f"[[^{_PLAIN}]&&[{_SPACE}]]", " ")
+    cut = F.regexp_replace(
+        F.concat(F.lit(" "), spaced, F.lit(" ")), f" (?=(?:{'|'.join(FUSED_WORDS)}) )(...)", " $1 "
     )
+    words = F.when(contains_any(cleaned, FUSED_WORDS), cut).otherwise(spaced)
+    return F.array_remove(F.split(words, " "), "")
 
 
 def fingerprint(text: Column) -> Column:

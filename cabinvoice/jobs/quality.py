@@ -1,5 +1,6 @@
 """Profiling, checking and repairing the stored feedback table."""
 
+import operator
 from collections import defaultdict
 from functools import reduce
 
@@ -58,21 +59,24 @@ def profile(table: DataFrame) -> DataFrame:
     )
 
 
-def failed_columns() -> Column:
-    """The names of a feedback row's columns that break their declaration. Null always passes."""
+def column_failures() -> dict[str, Column]:
+    """For each checked column, the condition under which it breaks its declaration."""
     failures = {name: F.length(name) > limit for name, limit in DECLARED_LENGTHS.items()}
     failures["airline_sentiment"] = ~is_label("airline_sentiment")
     failures["trust"] = ~F.col("trust").between(0, 1)
-    names = F.concat_ws(",", *[F.when(failures[name], name) for name in sorted(failures)])
-    return F.array_remove(F.split(names, ","), "")
+    return failures
 
 
 def validate_feedback(feedback: DataFrame, passed: Table, quarantine: Table) -> None:
-    """Put every row in one of two tables; quarantined rows get a column `failed_columns`."""
-    checked = feedback.withColumn("failed_columns", failed_columns())
-    is_sound = F.size("failed_columns") == 0
-    quarantine.replace(checked.where(~is_sound))
-    passed.replace(checked.where(is_sound).drop("failed_columns"))
+    """Put every row in one of two tables; quarantined rows get a column `failed_columns`.
+
+    Null passes every check.
+    """
+    failures = column_failures()
+    fails = reduce(operator.or_, failures.values()).eqNullSafe(True)
+    names = F.array_compact(F.array(*[F.when(failures[name], name) for name in sorted(failures)]))
+    quarantine.replace(feedback.where(fails).withColumn("failed_columns", names))
+    passed.replace(feedback.where(~fails))
 
 
 def count_copies(feedback: DataFrame) -> DataFrame:

@@ -37,7 +37,8 @@ def merge_new_judgements(spark: SparkSession, data_dir: str) -> DataFrame:
 def database_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the feedback to a relational database and read it back."""
     feedback = Dataset(spark, data_dir).feedback()
-    table = JdbcTable(spark, "airline_feedback", connection_options(spark), "judgement_id")
+    options = connection_options(spark, or_embedded=True)
+    table = JdbcTable(spark, "airline_feedback", options, partition_column="judgement_id")
     table.append(feedback.drop("tweet_id", "worker_id", "judged_at", "tweet_created"))
     return table.read()
 

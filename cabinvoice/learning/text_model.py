@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cabinvoice.functions.labels import is_complaint, is_label, match_flag
 from cabinvoice.functions.rules import EMOJI_POLARITY
-from cabinvoice.functions.text import clean_text, tokenize, word_runs
+from cabinvoice.functions.text import clean_text, tokenize
 from cabinvoice.operators.ranking import largest_first
 from cabinvoice.session import checkpoint, checkpoint_with
 
@@ -42,18 +42,20 @@ class TextModel:
         distinct = examples.groupBy("text", F.col(label).alias("answer")).agg(
             F.log1p(F.count("*")).alias("weight")
         )
-        training = checkpoint(distinct)
+        hashing = HashingTF(
+            inputCol="_terms", outputCol="features", numFeatures=HASHED_TERMS, binary=True
+        )
+        training = checkpoint(
+            hashing.transform(_with_terms(distinct)).select("features", "answer", "weight")
+        )
         totals = training.groupBy("answer").count().orderBy(largest_first("count", "answer"))
         answers = [row.answer for row in totals.take(MAX_LABELS)]
         if not answers:
             raise ValueError(f"There are no examples of {label} to learn from")
         indexed = training.withColumn("label", F.array_position(F.lit(answers), F.col("answer")) - 1)
-        stages = [
-            HashingTF(inputCol="_terms", outputCol="features", numFeatures=HASHED_TERMS, binary=True),
-            NaiveBayes(weightCol="weight", smoothing=0.1),
-            IndexToString(inputCol="prediction", outputCol="predicted", labels=answers),
-        ]
-        return cls(Pipeline(stages=stages).fit(_with_terms(indexed.where(F.col("label") >= 0))))
+        bayes = NaiveBayes(weightCol="weight", smoothing=0.1).fit(indexed.where("label >= 0"))
+        naming = IndexToString(inputCol="prediction", outputCol="predicted", labels=answers)
+        return cls(PipelineModel([hashing, bayes, naming]))
 
     @classmethod
     def load(cls, path: str) -> "TextModel":
@@ -88,9 +90,13 @@ def evaluate(model: TextModel, tweets: DataFrame, truth: str) -> tuple[DataFrame
 
 
 def _with_terms(tweets: DataFrame) -> DataFrame:
+    """Add `_terms`. They are integers already, which reach MLlib far faster than strings."""
     emoji = F.filter(F.lit(list(EMOJI_POLARITY)), lambda symbol: F.contains("text", symbol))
+    singles = F.transform(F.concat("_tokens", emoji), lambda term: F.hash(term))
+    following = F.slice("_tokens", 2, F.size("_tokens"))
+    pairs = F.zip_with("_tokens", following, lambda word, next_word: F.hash(word, next_word, F.lit(2)))
     return (
         tweets.withColumn("_cleaned", clean_text(F.col("text")))
-        .withColumn("_tokens", tokenize(F.col("_cleaned")))
-        .withColumn("_terms", F.concat("_tokens", word_runs(F.col("_tokens"), 2), emoji))
+        .withColumn("_tokens", tokenize("_cleaned"))
+        .withColumn("_terms", F.concat(singles, pairs))
     )

@@ -14,6 +14,10 @@ from cabinvoice.session import checkpoint, checkpoint_with
 MIN_WORD_SHARE = 0.002
 MAX_WORDS = 1 << 14
 
+# Online LDA learns from one mini-batch per update. Together they make at least one full pass.
+_UPDATES = 20
+_MIN_BATCH = 2_000
+
 # Words of three letters or more that are not part of a handle or an HTML entity.
 _WORD = r"(?<![@&\p{L}\p{N}_])\p{L}[\p{L}']{2,}+"
 
@@ -42,8 +46,8 @@ def complaint_topics(
         model = LDA(
             k=topics,
             seed=seed,
-            maxIter=20,
-            subsamplingRate=0.25,
+            maxIter=_UPDATES,
+            subsamplingRate=min(1, max(1 / _UPDATES, _MIN_BATCH / figures["size"])),
             learningOffset=4,
             docConcentration=[0.05],
             optimizeDocConcentration=False,

@@ -101,7 +101,11 @@ def _fit_block(
     # MLlib averages the errors and divides its penalty by the deviation of the labels.
     size, deviation = rows.agg(F.count("*"), F.stddev("label")).first()
     model = LinearRegression(
-        regParam=penalty * (deviation or 0) / size, standardization=False, solver="l-bfgs", tol=1e-4
+        regParam=penalty * (deviation or 0) / size,
+        standardization=False,
+        solver="l-bfgs",
+        tol=3e-4,
+        maxIter=500,
     ).fit(rows)
 
     part = F.col("prediction") - model.intercept

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cabinvoice.functions.delays import (
     DELAY_KEYWORDS,
-    mentioned_keywords,
+    keyword_occurrences,
     mentions,
     mentions_whole_word,
 )
@@ -16,6 +16,7 @@ from cabinvoice.functions.numbers import total
 from cabinvoice.operators.ranking import largest_first
 from cabinvoice.session import checkpoint
 
+# Literal, lower-case text.
 Keywords = Sequence[str]
 
 
@@ -64,15 +65,16 @@ def _in_all(rows: DataFrame, count: Column) -> DataFrame:
 
 def delay_mentions(feedback: DataFrame, keywords: Keywords = DELAY_KEYWORDS) -> DataFrame:
     """The judgements behind the counts, with the keywords that their text contains."""
-    found = mentioned_keywords(F.col("text"), keywords).alias("keywords")
-    return delay_rows(feedback, keywords).select("judgement_id", "airline", "country", "text", found)
+    hits = F.array(*[F.when(F.col("found").contains(word), word) for word in sorted(set(keywords))])
+    found = F.array_compact(hits).alias("keywords")
+    return _searched(feedback, keywords).select("judgement_id", "airline", "country", "text", found)
 
 
 def keyword_audit(feedback: DataFrame, keywords: Keywords = DELAY_KEYWORDS) -> DataFrame:
     """Per keyword: the rows that contain it, contain it as a whole word, and are complaints."""
 
     def figures(keyword: str) -> Column:
-        matches = F.array_contains("found", keyword)
+        matches = F.col("found").contains(keyword)
         stands_alone = mentions_whole_word(F.col("text"), keyword)
         return F.struct(
             F.lit(keyword).alias("keyword"),
@@ -81,9 +83,10 @@ def keyword_audit(feedback: DataFrame, keywords: Keywords = DELAY_KEYWORDS) -> D
             F.count_if(matches & is_complaint()).alias("negative_matches"),
         )
 
-    return (
-        delay_rows(feedback, keywords)
-        .withColumn("found", mentioned_keywords(F.col("text"), keywords))
-        .agg(F.array(*map(figures, keywords)).alias("keywords"))
-        .select(F.inline("keywords"))
-    )
+    audits = F.array(*map(figures, keywords)).alias("audits")
+    return _searched(feedback, keywords).agg(audits).select(F.inline("audits"))
+
+
+def _searched(feedback: DataFrame, keywords: Keywords) -> DataFrame:
+    found = keyword_occurrences(F.col("text"), keywords)
+    return delay_rows(feedback, keywords).withColumn("found", found)

@@ -21,7 +21,7 @@ COMPONENTS = ("word", "phrase", "emoji")
 def with_tokens(rows: DataFrame) -> DataFrame:
     """Replace `text` with `tokens`, the words of the cleaned text."""
     cleaned = rows.withColumn("text", clean_text(F.col("text")))
-    return cleaned.withColumn("tokens", tokenize(F.col("text"))).drop("text")
+    return cleaned.withColumn("tokens", tokenize("text")).drop("text")
 
 
 def combined(measure: str, components: tuple[str, ...]) -> Column:
@@ -49,11 +49,11 @@ class Classifier:
         Unknown words have null points. A tweet without tokens keeps one row with a null word.
         """
         others = [name for name in rows.columns if name != "text"]
-        emoji = emoji_score(F.col("text"))
+        emoji = emoji_score("text")
         phrase = phrase_score(F.col("has_negative"), F.col("has_positive"))
         tokens = (
             rows.withColumn("_cleaned", clean_text(F.col("text")))
-            .withColumns(phrase_flags(F.col("_cleaned"), self.phrases))
+            .withColumns(phrase_flags("_cleaned", self.phrases))
             .select(
                 *others,
                 "_cleaned",
@@ -62,7 +62,7 @@ class Classifier:
                 (emoji.score * MILLION).alias("emoji_points"),
                 emoji.hits.alias("emoji_hits"),
             )
-            .withColumn("word", F.explode_outer(tokenize(F.col("_cleaned"))))
+            .withColumn("word", F.explode_outer(tokenize("_cleaned")))
         )
         return self.words.attach(tokens.drop("_cleaned"))
 

@@ -5,7 +5,9 @@ form that would reduce to one of its entries. The result is as large as a dictio
 tweets there are, and scoring a word takes a single lookup.
 """
 
-from pyspark.sql import Column, DataFrame
+import json
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabinvoice.functions.numbers import MILLION, millionths
@@ -57,11 +59,7 @@ def build_lexicon(senses: DataFrame, irregular: DataFrame) -> DataFrame:
     entries = first_senses(senses.where(F.col("pos").isin(*INFLECTIONS)))
     exceptions = irregular.select(F.col("word").alias("form"), F.col("pos").alias("form_pos"))
     overruled = [F.col("word") == F.col("form"), F.col("pos") == F.col("form_pos")]
-    by_rule = (
-        entries.select("*", F.posexplode(_written_forms()).alias("precedence", "word"))
-        .where(F.col("word").isNotNull())
-        .join(exceptions, [*overruled, F.col("precedence") > 0], "anti")
-    )
+    by_rule = _regular_forms(entries).join(exceptions, [*overruled, F.col("precedence") > 0], "anti")
     by_list = irregular.join(entries, ["lemma", "pos"]).withColumn("precedence", F.lit(1))
     word_class = F.array_position(F.lit(list(INFLECTIONS)), F.col("pos"))
     return (
@@ -77,17 +75,15 @@ def lexicon_of(data: Dataset) -> DataFrame:
     return build_lexicon(data.senses(), data.irregular())
 
 
-def _written_forms() -> Column:
-    """An entry's lemma, then its form under each inflection; null where one does not apply."""
-    lemma = F.col("lemma")
-
-    def inflect(ending: str, base_ending: str) -> Column:
-        stem = F.left(lemma, F.length(lemma) - len(base_ending))
-        return F.when(lemma.endswith(base_ending), F.concat(stem, F.lit(ending)))
-
-    return F.coalesce(
-        *[
-            F.when(F.col("pos") == word_class, F.array(lemma, *[inflect(*rule) for rule in rules]))
-            for word_class, rules in INFLECTIONS.items()
-        ]
+def _regular_forms(entries: DataFrame) -> DataFrame:
+    """Each entry's `word` as it stands, with `precedence` 0, and under each inflection that fits."""
+    rules = {word_class: [("", ""), *endings] for word_class, endings in INFLECTIONS.items()}
+    rules_of = F.from_json(F.lit(json.dumps(rules)), "map<string, array<array<string>>>")
+    ending, base_ending = F.col("rule")[0], F.col("rule")[1]
+    stem = F.left("lemma", F.length("lemma") - F.length(base_ending))
+    return (
+        entries.select("*", F.posexplode(rules_of[F.col("pos")]).alias("precedence", "rule"))
+        .where(F.endswith("lemma", base_ending))
+        .withColumn("word", F.concat(stem, ending))
+        .drop("rule")
     )

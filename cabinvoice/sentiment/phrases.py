@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cabinvoice.functions.labels import NEGATIVE, POSITIVE, is_label
 from cabinvoice.functions.rules import Phrases
-from cabinvoice.functions.text import clean_text, contains_any, word_runs
+from cabinvoice.functions.text import clean_text, contains_any
 from cabinvoice.sentiment.classifier import with_tokens
 from cabinvoice.sentiment.evaluation import GOLD_LABEL
 
@@ -49,11 +49,11 @@ def candidate_phrases(
     gold: DataFrame, phrases: Phrases = Phrases(), min_rows: int = 10, min_percent: int = 80
 ) -> DataFrame:
     """Runs of two or three words that mostly come with one polarity and that no rule covers."""
-    tokens = F.col("tokens")
-    runs = F.array_union(word_runs(tokens, 2), word_runs(tokens, 3))
     counts = (
         with_tokens(gold.where(is_label(GOLD_LABEL)).select(GOLD_LABEL, "text"))
-        .select(GOLD_LABEL, F.explode(runs).alias("phrase"))
+        .withColumn("pairs", _extend("tokens", to=2))
+        .select(GOLD_LABEL, F.explode(F.array_union("pairs", _extend("pairs", to=3))).alias("phrase"))
+        .dropna()
         .groupBy("phrase")
         .agg(
             F.count("*").alias("row_count"),
@@ -62,7 +62,7 @@ def candidate_phrases(
     )
     row_count, agreeing = F.col("row_count"), F.greatest(NEGATIVE, POSITIVE)
     is_telling = (row_count >= min_rows) & (agreeing * 100 >= row_count * min_percent)
-    is_covered = contains_any(F.col("phrase"), [*phrases.negative, *phrases.positive])
+    is_covered = contains_any("phrase", [*phrases.negative, *phrases.positive])
     # As one condition, the test for covered phrases stays above the aggregation, on few rows.
     return counts.where(F.when(is_telling, ~is_covered)).select(
         "phrase",
@@ -71,3 +71,9 @@ def candidate_phrases(
         agreeing.alias("agreeing"),
         (agreeing / row_count).alias("precision"),
     )
+
+
+def _extend(runs: str, to: int) -> Column:
+    """Lengthen every run of words by the token after it; null where the text ends first."""
+    following = F.slice("tokens", to, F.size("tokens"))
+    return F.zip_with(runs, following, lambda run, word: F.concat(run, F.lit(" "), word))

@@ -46,23 +46,20 @@ def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def contains_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each labelled tweet contains a negative or a positive phrase before cleaning."""
-    return Dataset(spark, data_dir).gold().select(
-        "row_id",
-        rules.contains_phrases(F.col("text"), rules.NEGATIVE_PHRASES).alias("has_negative"),
-        rules.contains_phrases(F.col("text"), rules.POSITIVE_PHRASES).alias("has_positive"),
-    )
+    lowered = _per_tweet(Dataset(spark, data_dir), "text", F.lower).fillna("")
+    return lowered.withColumns(rules.phrase_flags("text")).drop("text")
 
 
 def phrase_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the phrase lists add to each labelled tweet."""
-    flags = clean_text(spark, data_dir).withColumns(rules.phrase_flags(F.col("text_clean")))
+    flags = clean_text(spark, data_dir).withColumns(rules.phrase_flags("text_clean"))
     outcome = rules.phrase_score(F.col("has_negative"), F.col("has_positive"))
     return flags.withColumns(outcome._asdict()).drop("text_clean")
 
 
 def emoji_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """What emoji would add to each labelled tweet."""
-    score, hits = rules.emoji_score(F.col("text"))
+    score, hits = rules.emoji_score("text")
     return Dataset(spark, data_dir).gold().select("row_id", score.alias("score"), hits.alias("hits"))
 
 

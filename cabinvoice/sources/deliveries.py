@@ -16,7 +16,9 @@ from cabinvoice.functions.numbers import total
 from cabinvoice.session import new_work_folder
 from cabinvoice.settings import CSV_PIECE_BYTES
 from cabinvoice.sources import file_tasks, folders
-from cabinvoice.sources.large_files import cut_into_pieces
+from cabinvoice.sources.large_files import cut_into_pieces, tasks_for
+
+_TINY_FILE_BYTES = 1 << 20
 
 
 def unpack(archive: DataFrame, folder: str | None = None) -> str:
@@ -51,11 +53,21 @@ def scan_files(reader: DataFrameReader | DataStreamReader, path: str) -> DataFra
 
 
 def pieces_of_files(files: DataFrame) -> DataFrame:
-    """The pieces of the files that `scan_files` lists."""
+    """The pieces of the files that `scan_files` lists.
+
+    Spark gives a task only a few dozen files however small they are, and every task would write
+    a tiny file of its own. Many small files are therefore regrouped by the bytes that they hold.
+    """
     piece_bytes = CSV_PIECE_BYTES.get(files.sparkSession)
-    pieces = _whole(files.where(F.col("length") <= piece_bytes))
-    large = files.where(F.col("length") > piece_bytes).drop("content")
-    if large_bytes := large.agg(total("length")).first()[0]:
+    is_small = F.col("length") <= piece_bytes
+    sizes = [total(F.when(kind, F.col("length"))) for kind in (is_small, ~is_small)]
+    small_bytes, large_bytes, small_files = files.agg(*sizes, F.count_if(is_small)).first()
+    small = files.where(is_small)
+    if small_bytes < small_files * _TINY_FILE_BYTES:
+        small = small.repartition(tasks_for(files.sparkSession, small_bytes), "path")
+    pieces = _whole(small)
+    if large_bytes:
+        large = files.where(~is_small).drop("content")
         return pieces.unionByName(cut_into_pieces(large, piece_bytes, large_bytes))
     return pieces
 

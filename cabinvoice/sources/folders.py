@@ -6,10 +6,14 @@ _FINISHED = "_SUCCESS"
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _path_class(spark)(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def _path_class(spark: SparkSession):
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+
+
 def _glob(spark: SparkSession, pattern: str) -> list:
     file_system, location = _locate(spark, pattern)
     return [status.getPath() for status in file_system.globStatus(location) or []]
@@ -40,9 +44,12 @@ def finished_subfolders(spark: SparkSession, folder: str) -> list[str]:
     return sorted(path.getParent().getName() for path in _glob(spark, f"{folder}/*/{_FINISHED}"))
 
 
-def data_files(spark: SparkSession, folder: str) -> list[str]:
-    """The names of the files that a Spark job wrote into the folder."""
-    return sorted(path.getName() for path in _glob(spark, f"{folder}/part-*"))
+def move_data_files(spark: SparkSession, folder: str, new_folder: str) -> None:
+    """Move the files that a Spark job wrote into another folder, leaving its markers behind."""
+    (file_system, target), path_in = _locate(spark, new_folder), _path_class(spark)
+    for file in _glob(spark, f"{folder}/part-*"):
+        if not file_system.rename(file, path_in(target, file.getName())):
+            raise OSError(f"Could not move {file} to {new_folder}")
 
 
 def write_once(rows: DataFrame, folder: str) -> None:

@@ -23,8 +23,8 @@ _NOT_FINITE = [math.nan, math.inf, -math.inf]
 _STAND_INS = [math.nextafter(sys.float_info.max, 0), sys.float_info.max, -sys.float_info.max]
 
 
-def connection_options(spark: SparkSession) -> dict[str, str]:
-    """The configured database or, in a local session without one, a new embedded database."""
+def connection_options(spark: SparkSession, or_embedded: bool = False) -> dict[str, str]:
+    """The options of the configured database or, if allowed, of a new one inside this process."""
     options = {
         key.removeprefix(OPTION_PREFIX): value
         for key, value in spark.conf.getAll.items()
@@ -32,6 +32,8 @@ def connection_options(spark: SparkSession) -> dict[str, str]:
     }
     if "url" in options:
         return options
+    if not or_embedded:
+        raise RuntimeError(f"Set {OPTION_PREFIX}url to name the database")
     folder = urlsplit(new_work_folder(spark, "database"))
     if not is_single_process(spark) or folder.scheme not in ("", "file"):
         raise RuntimeError(

@@ -10,7 +10,7 @@ Analytics" (SIGMOD 2019).
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -18,17 +18,22 @@ from pyspark.sql.types import StructType
 from cabinvoice.functions.encodings import choose_encoding
 from cabinvoice.sources import file_tasks
 
+_BYTES_PER_TASK = 64 << 20
+
 _FILE = "file_id long, file_name string"
 _PROBE = f"""{_FILE}, path string, length long, start long, first_bytes binary, is_utf8 boolean,
     start_if_outside long, start_if_inside long, open_if_outside boolean, open_if_inside boolean"""
 _PIECE = f"{_FILE}, start long, encoding string, content binary"
-_PIECES_PER_TASK = 8
+
+
+def tasks_for(spark: SparkSession, total_bytes: int) -> int:
+    """How many tasks should share so many bytes of CSV."""
+    return max(spark.sparkContext.defaultParallelism, total_bytes // _BYTES_PER_TASK)
 
 
 def cut_into_pieces(files: DataFrame, piece_bytes: int, total_bytes: int) -> DataFrame:
     """Turn listed files (file_id, file_name, path, length) into pieces of about `piece_bytes`."""
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    tasks = max(cores, total_bytes // (max(piece_bytes, 1 << 20) * _PIECES_PER_TASK))
+    tasks = tasks_for(files.sparkSession, total_bytes)
 
     def on_every_range(ranges: DataFrame, task: Callable, columns: str) -> DataFrame:
         schema = StructType.fromDDL(columns)

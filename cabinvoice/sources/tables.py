@@ -52,8 +52,7 @@ class ParquetTable:
         """
         staged = f"{self.path}/{_LOADS}/{load}"
         folders.write_once(rows, staged)
-        for name in folders.data_files(self.spark, staged):
-            folders.rename(self.spark, f"{staged}/{name}", f"{self.path}/{name}")
+        folders.move_data_files(self.spark, staged, self.path)
 
     def replace(self, rows: DataFrame) -> None:
         rows.write.mode("overwrite").parquet(self.path)

@@ -8,7 +8,8 @@ from pyspark.sql.types import StructType
 
 from cabinvoice.operators.batches import BACKLOG_BATCHES
 from cabinvoice.session import new_work_folder
-from cabinvoice.sources import folders
+
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 # Files are kept small enough for a batch to occupy every core, but not smaller than this.
 _MIN_ROWS_PER_FILE = 25_000
@@ -18,6 +19,9 @@ def file_stream(
     spark: SparkSession, schema: StructType | str, files_per_batch: int
 ) -> DataStreamReader:
     """A reader that skips no file. By default Spark ignores those a week older than the newest."""
+    # Left alone, Spark starts a task per file to list a batch, which takes longer than reading it.
+    if spark.conf.get(_LISTING_TASKS, None) is None:
+        spark.conf.set(_LISTING_TASKS, 2 * spark.sparkContext.defaultParallelism)
     reader = spark.readStream.schema(schema)
     return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
 
@@ -37,5 +41,5 @@ def replay(table: DataFrame, batches: int = BACKLOG_BATCHES) -> DataFrame:
     per_core = math.ceil(per_batch / spark.sparkContext.defaultParallelism)
     per_file = min(per_batch, max(per_core, _MIN_ROWS_PER_FILE))
     table.write.option("maxRecordsPerFile", per_file).parquet(folder)
-    files = len(folders.data_files(spark, folder))
+    files = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
     return watch_parquet(spark, folder, table.schema, math.ceil(files / batches))
