@@ -34,7 +34,8 @@ MISSING_VALUES = (
 
 # A quote opens a quoted cell only at the start of a cell; elsewhere it is data, like a lone CR.
 # All repetition is possessive, which keeps Java's matcher off the stack however long a cell is.
-_QUOTED = r'"(?:[^"]++|"")*+"?'
+_IN_QUOTES = r'(?:[^"]++|"")*+'
+_QUOTED = f'"{_IN_QUOTES}"?'
 _RECORD = rf'(?:[^"\r\n]++|(?<![^,\n]){_QUOTED}|"|\r(?!\n))++'
 _CELL_AFTER_COMMA = rf",((?:{_QUOTED})?[^,]*+)"
 
@@ -63,10 +64,13 @@ def split_cells(record: Column) -> Column:
 
 
 def _unquote(cell: Column) -> Column:
+    """Whatever follows the closing quote is kept as it stands."""
+    quote = F.lit('"')
+    inside = F.replace(F.regexp_extract(cell, f'^"({_IN_QUOTES})', 1), F.lit('""'), quote)
     return (
-        F.when(~cell.startswith('"'), cell)
-        .when(~cell.contains('""'), F.replace(cell, F.lit('"')))
-        .otherwise(F.regexp_replace(cell, '^"|"("?)', "$1"))
+        F.when(~F.startswith(cell, quote), cell)
+        .when(F.locate('"', cell, 2) == F.length(cell), F.replace(cell, quote))
+        .otherwise(F.concat(inside, F.regexp_replace(cell, f"^{_QUOTED}", "")))
     )
 
 

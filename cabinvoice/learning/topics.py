@@ -42,14 +42,14 @@ def complaint_topics(
     vocabulary = vectorizer.vocabulary
     if vocabulary:
         vectors = checkpoint(vectorizer.transform(complaints).drop("words"))
-        # A tweet is about one or two things, hence the low concentration.
+        # A flat prior keeps short texts from locking on to whichever topic they start nearest to.
         model = LDA(
             k=topics,
             seed=seed,
             maxIter=_UPDATES,
             subsamplingRate=min(1, max(1 / _UPDATES, _MIN_BATCH / figures["size"])),
-            learningOffset=4,
-            docConcentration=[0.05],
+            learningOffset=1,
+            docConcentration=[1.0],
             optimizeDocConcentration=False,
         ).fit(vectors)
         described = sorted(model.describeTopics(shown_words).collect())

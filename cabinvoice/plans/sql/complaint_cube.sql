@@ -7,3 +7,4 @@ SELECT grouping(airline) = 0 AS by_airline,
 FROM feedback
 WHERE airline_sentiment = 'negative'
 GROUP BY CUBE (airline, country, negativereason)
+HAVING complaints > 0

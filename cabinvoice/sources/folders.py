@@ -1,5 +1,7 @@
 """Looking into folders through the file system that the Spark session is configured with."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 _FINISHED = "_SUCCESS"
@@ -19,6 +21,11 @@ def _glob(spark: SparkSession, pattern: str) -> list:
     return [status.getPath() for status in file_system.globStatus(location) or []]
 
 
+def literal(path: str) -> str:
+    """The path for a reader, which would otherwise take brackets and stars as a pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _locate(spark, path)
     return file_system.exists(location)
@@ -41,13 +48,14 @@ def is_finished(spark: SparkSession, folder: str) -> bool:
 
 
 def finished_subfolders(spark: SparkSession, folder: str) -> list[str]:
-    return sorted(path.getParent().getName() for path in _glob(spark, f"{folder}/*/{_FINISHED}"))
+    markers = _glob(spark, f"{literal(folder)}/*/{_FINISHED}")
+    return sorted(marker.getParent().getName() for marker in markers)
 
 
 def move_data_files(spark: SparkSession, folder: str, new_folder: str) -> None:
     """Move the files that a Spark job wrote into another folder, leaving its markers behind."""
     (file_system, target), path_in = _locate(spark, new_folder), _path_class(spark)
-    for file in _glob(spark, f"{folder}/part-*"):
+    for file in _glob(spark, f"{literal(folder)}/part-*"):
         if not file_system.rename(file, path_in(target, file.getName())):
             raise OSError(f"Could not move {file} to {new_folder}")
 

@@ -70,7 +70,7 @@ class KeyedTable:
             matching = broadcast_if_small(matching.distinct())
 
         def scan(schema: StructType, paths: list[str]) -> DataFrame:
-            rows = self.spark.read.schema(schema).parquet(*paths)
+            rows = self.spark.read.schema(schema).parquet(*map(folders.literal, paths))
             if not paths:
                 return rows.limit(0)
             return rows if matching is None else join_on(rows, matching, matching.columns, "semi")

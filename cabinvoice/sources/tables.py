@@ -75,8 +75,8 @@ class ParquetTable:
         folders.rename(self.spark, staged, path)
 
     def read(self) -> DataFrame:
-        reader = self.spark.read
-        return (reader.schema(self.schema) if self.schema else reader).parquet(self.path)
+        reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
+        return reader.parquet(folders.literal(self.path))
 
 
 def work_table(spark: SparkSession, name: str, schema: StructType | None = None) -> ParquetTable:

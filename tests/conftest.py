@@ -4,7 +4,9 @@ from pathlib import Path
 import pytest
 
 from cabinvoice import settings
+from cabinvoice.sentiment.classifier import Classifier
 from cabinvoice.session import build_session
+from cabinvoice.sources.dataset import Dataset
 from tests import odd_tables
 
 # Limits so low that test-sized tables take the paths meant for very large ones.
@@ -62,3 +64,9 @@ def tight_limits(configure):
 @pytest.fixture(scope="session")
 def odd_data(tmp_path_factory) -> str:
     return odd_tables.write(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(scope="session")
+def classifier(spark, odd_data) -> Classifier:
+    """The classifier for the small dictionary in `odd_tables`."""
+    return Classifier.of(Dataset(spark, odd_data))

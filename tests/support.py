@@ -1,5 +1,8 @@
 """Building small tables and comparing results."""
 
+import contextlib
+import io
+import itertools
 import math
 from collections.abc import Iterable
 from datetime import UTC, datetime
@@ -8,7 +11,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -105,3 +108,31 @@ def _equal(found, wanted) -> bool:
         both_nan = math.isnan(found) and math.isnan(wanted)
         return both_nan or math.isclose(found, wanted, rel_tol=1e-9, abs_tol=2e-12)
     return found == wanted
+
+
+def applied(spark: SparkSession, expression: Column, values: list, kind: str = "string") -> list:
+    """The expression's result for each value, which it reads from the column `value`."""
+    table = frame(spark, f"place int, value {kind}", enumerate(values))
+    return [result for _, result in sorted(rows(table.select("place", expression)))]
+
+
+def physical_plan(result: DataFrame) -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+def stop_at_call(monkeypatch, owner, name: str, call: int) -> None:
+    """Make one call of a function, counted from 1, raise Stopped instead of running."""
+    original, calls = getattr(owner, name), itertools.count(1)
+
+    def interrupted(*arguments, **options):
+        if next(calls) == call:
+            raise Stopped(f"stopped in {name}")
+        return original(*arguments, **options)
+
+    monkeypatch.setattr(owner, name, interrupted)
