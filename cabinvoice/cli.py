@@ -7,13 +7,16 @@ from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cabinvoice import catalog, schemas
 from cabinvoice.jobs import ingest, refresh, scoring
 from cabinvoice.plans import drilldown, results
 from cabinvoice.sentiment.classifier import Classifier
 from cabinvoice.session import build_session
+from cabinvoice.sources.csv_audit import file_shapes
 from cabinvoice.sources.dataset import Dataset
+from cabinvoice.sources.deliveries import pieces_of_folder
 from cabinvoice.sources.jdbc import JdbcTable, connection_options
 from cabinvoice.sources.tables import CatalogTable, ParquetTable, Table
 from cabinvoice.streaming.accuracy import RunningAccuracy
@@ -65,8 +68,10 @@ def _parser() -> argparse.ArgumentParser:
         asking.add_argument("--output", help=f"replace this table instead of printing: {_TABLE_HELP}")
         asking.add_argument("--rows", type=int, default=20, help="how many rows to print")
 
-    load = command("ingest", _ingest)
-    load.add_argument("exports", help="a CSV file or a folder of them")
+    inspect, load = command("inspect", _inspect), command("ingest", _ingest)
+    for reading in (inspect, load):
+        reading.add_argument("exports", help="a CSV file or a folder of them")
+    inspect.add_argument("--rows", type=int, default=20, help="how many files to print")
     load.add_argument("table", help=_TABLE_HELP)
     load.add_argument(
         "--merge", metavar="TABLE", help="add only unknown judgements; rows without an id go here"
@@ -117,6 +122,12 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
     _deliver(drilldown.run_sql(feedback, options.statement, parameters), options)
 
 
+def _inspect(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Show the encoding, size and faults of CSV exports without loading them, worst first."""
+    shapes = file_shapes(pieces_of_folder(spark, options.exports))
+    shapes.orderBy("status", F.desc("wide_records"), "file_name").show(options.rows, 60)
+
+
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load CSV exports of judgements into the feedback table."""
     table = _table(spark, options.table)

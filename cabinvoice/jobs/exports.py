@@ -13,6 +13,7 @@ from cabinvoice.operators.ranking import largest_first
 from cabinvoice.plans import complaints, trust
 from cabinvoice.plans.results import all_pages
 from cabinvoice.session import run_concurrently
+from cabinvoice.sources import folders
 from cabinvoice.sources.tables import Table
 
 
@@ -54,6 +55,7 @@ def export_charts(feedback: DataFrame, folder: str) -> DataFrame:
 
     Returns what was written as (dataset, position, label, value, record).
     """
+    spark = feedback.sparkSession
 
     def export(chart: Chart) -> DataFrame:
         rows = number_rows(chart.report(feedback).toDF(*chart.fields), chart.order()).rows
@@ -64,10 +66,10 @@ def export_charts(feedback: DataFrame, folder: str) -> DataFrame:
             F.col(chart.fields[-1]).cast("double").alias("value"),
             json_record(*chart.fields).alias("record"),
         )
-        records.select("record").write.mode("overwrite").text(f"{folder}/{chart.dataset}")
+        folders.publish(spark, f"{folder}/{chart.dataset}", records.select("record").write.text)
         return records
 
-    return reduce(DataFrame.union, run_concurrently(feedback.sparkSession, export, CHARTS))
+    return reduce(DataFrame.union, run_concurrently(spark, export, CHARTS))
 
 
 def export_pages(results: DataFrame, target: Table, per_page: int = PAGE_SIZE) -> None:

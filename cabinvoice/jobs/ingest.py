@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabinvoice import schemas
-from cabinvoice.operators.joins import broadcast_if_small
+from cabinvoice.operators.arrivals import first_arrivals
 from cabinvoice.session import cached, checkpoint, checkpoint_with
 from cabinvoice.sources.csv_records import (
     FEEDBACK_EXPORT,
@@ -62,10 +62,8 @@ def merge_new_judgements(
     target.create_if_absent(schemas.FEEDBACK)
     with cached(parsed.records):
         records, has_id = parsed.accepted(*ORIGIN), F.col("judgement_id").isNotNull()
-        candidates = _first_per_id(records.where(has_id))
-        ids = broadcast_if_small(records.where(has_id).select("judgement_id").distinct())
-        known = target.read().select("judgement_id").join(ids, "judgement_id", "semi").distinct()
-        added = checkpoint(candidates.join(known, "judgement_id", "anti"))
+        new = first_arrivals(records.where(has_id), target.read(), "judgement_id", ORIGIN)
+        added = checkpoint(new.select(*schemas.FEEDBACK.names, "file_id"))
         target.append(added.drop("file_id"))
 
         without_id = records.where(~has_id)
@@ -73,9 +71,3 @@ def merge_new_judgements(
         unidentified.append(without_id.join(unidentified.read(), list(ORIGIN), "anti"))
         report_problems(parsed)
     return added
-
-
-def _first_per_id(records: DataFrame) -> DataFrame:
-    others = [name for name in schemas.FEEDBACK.names if name != "judgement_id"]
-    first = F.min_by(F.struct(*others, "file_id"), F.struct(*ORIGIN)).alias("first")
-    return records.groupBy("judgement_id").agg(first).select("judgement_id", "first.*")

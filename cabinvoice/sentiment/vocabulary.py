@@ -61,8 +61,11 @@ def propagate_polarity(texts: DataFrame, lexicon: DataFrame, iterations: int = 5
     """
     if iterations < 1:
         raise ValueError(f"Need at least one iteration, not {iterations}")
-    distinct = texts.select("text").dropna().distinct()
-    words = with_tokens(distinct.withColumn("text_id", fingerprint(F.col("text")))).select(
+    # Grouping by the digest leaves each text where the windows below need it.
+    distinct = texts.groupBy(fingerprint(F.col("text")).alias("text_id")).agg(
+        F.any_value("text").alias("text")
+    )
+    words = with_tokens(distinct).select(
         "text_id", F.explode(F.array_distinct("tokens")).alias("word")
     )
     # A window over one text holds no more rows than the text has words.

@@ -17,10 +17,11 @@ INFERRED_TYPES = ("bigint", "double", "boolean")
 
 
 def file_shapes(pieces: DataFrame, layout: Layout = FEEDBACK_EXPORT) -> DataFrame:
-    """Per file: whether it can be loaded, its size, and its records of the wrong width."""
+    """Per file: its encoding, whether it can be loaded, its size and its records of the wrong width."""
     refusal = layout.refusal(layout.names(F.col("header")))
+    identity = ["file_id", "file_name", "encoding"]
     files = with_header(pieces).select(
-        "file_id",
+        *identity,
         "_text",
         F.when(F.col("header").isNull(), "empty")
         .otherwise(F.coalesce(refusal, F.lit("ok")))
@@ -30,7 +31,7 @@ def file_shapes(pieces: DataFrame, layout: Layout = FEEDBACK_EXPORT) -> DataFram
     width = F.array_size("cells")
     return (
         explode_records(files)
-        .groupBy("file_id", "status", "column_count")
+        .groupBy(*identity, "status", "column_count")
         .agg(
             F.count_if(F.col("record") > 0).alias("row_count"),
             F.count_if(width < F.col("column_count")).alias("short_records"),

@@ -36,8 +36,11 @@ class Dataset:
     def irregular(self) -> DataFrame:
         return self._read("irregular", schemas.IRREGULAR)
 
+    def path(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"
+
     def _read(self, name: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
+        return self.spark.read.schema(schema).parquet(self.path(name))
 
     def _spread(self, table: DataFrame, key: str) -> DataFrame:
         """Give every core a share of a small table whose rows are costly to process.

@@ -1,6 +1,13 @@
-"""Looking into folders through the file system that the Spark session is configured with."""
+"""Folders, through the file system that the Spark session is configured with.
+
+Nothing here deletes. A folder that is replaced moves to PATH.previous, for a retention policy to
+clear, so neither a failed job nor a mistyped path can destroy data.
+"""
 
 import re
+import time
+import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,6 +38,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def has_data(spark: SparkSession, path: str) -> bool:
+    """Whether the path is a file, or a folder with anything in it that readers would not skip."""
+    file_system, location = _locate(spark, path)
+    visible = _path_class(spark)(f"{literal(path)}/[^_.]*")
+    return file_system.isFile(location) or len(file_system.globStatus(visible) or []) > 0
+
+
 def create(spark: SparkSession, path: str) -> None:
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)
@@ -60,8 +74,27 @@ def move_data_files(spark: SparkSession, folder: str, new_folder: str) -> None:
             raise OSError(f"Could not move {file} to {new_folder}")
 
 
+def set_aside(spark: SparkSession, folder: str) -> None:
+    """Free a path by moving what is there, if anything, into PATH.previous."""
+    if exists(spark, folder):
+        previous = f"{folder.rstrip('/')}.previous"
+        create(spark, previous)
+        rename(spark, folder, f"{previous}/{time.time_ns()}")
+
+
+def publish(spark: SparkSession, folder: str, write: Callable[[str], None]) -> None:
+    """Have `write` fill a path, and make that the folder. The old one serves readers until then."""
+    if not exists(spark, folder):
+        write(folder)
+        return
+    staged = f"{folder.rstrip('/')}.next-{uuid.uuid4().hex}"
+    write(staged)
+    set_aside(spark, folder)
+    rename(spark, staged, folder)
+
+
 def write_once(rows: DataFrame, folder: str) -> None:
     """Write a Parquet folder unless an earlier attempt finished it. A broken attempt is redone."""
     if not is_finished(rows.sparkSession, folder):
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.mode("overwrite").parquet(folder)
+        set_aside(rows.sparkSession, folder)
+        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)

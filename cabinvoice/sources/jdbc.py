@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cabinvoice.session import is_single_process, new_work_folder
+from cabinvoice.sources.tables import no_rows
 
 # Spark settings under this prefix are connection options: url, user, password and so on.
 OPTION_PREFIX = "spark.cabinvoice.jdbc."
@@ -62,7 +63,7 @@ class JdbcTable:
     attempts: int = 3
 
     def create_if_absent(self, schema: StructType) -> None:
-        self._write(self.spark.createDataFrame([], schema).limit(0), self.name, "ignore")
+        self._write(no_rows(self.spark, schema), self.name, "ignore")
 
     def append(self, rows: DataFrame) -> None:
         with self._staged(rows) as staging:

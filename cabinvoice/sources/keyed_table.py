@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from cabinvoice.operators.joins import broadcast_if_small, join_on
 from cabinvoice.session import checkpoint
 from cabinvoice.sources import folders
+from cabinvoice.sources.tables import no_rows
 
 DELETED = "_deleted"
 
@@ -70,9 +71,9 @@ class KeyedTable:
             matching = broadcast_if_small(matching.distinct())
 
         def scan(schema: StructType, paths: list[str]) -> DataFrame:
-            rows = self.spark.read.schema(schema).parquet(*map(folders.literal, paths))
             if not paths:
-                return rows.limit(0)
+                return no_rows(self.spark, schema)
+            rows = self.spark.read.schema(schema).parquet(*map(folders.literal, paths))
             return rows if matching is None else join_on(rows, matching, matching.columns, "semi")
 
         snapshot = scan(self.schema, snapshots)

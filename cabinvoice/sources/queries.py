@@ -38,7 +38,8 @@ def csv_scan_encoded(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_file_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each export's rows, columns and structural faults."""
-    return csv_audit.file_shapes(pieces_of_archive(Dataset(spark, data_dir).feedback_files()))
+    pieces = pieces_of_archive(Dataset(spark, data_dir).feedback_files())
+    return csv_audit.file_shapes(pieces).drop("file_name", "encoding")
 
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +54,7 @@ def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def create_table_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the experts' updates into a catalog table, which each batch creates if it must."""
-    table = _new_catalog_table(spark, "gold_updates")
+    table = CatalogTable(spark, _unique("gold_updates"), new_work_folder(spark, "gold_updates"))
     for batch in split_in_order(Dataset(spark, data_dir).gold_updates(), F.col("update_id")):
         table.create_if_absent(schemas.GOLD_UPDATES)
         table.append(batch)
@@ -69,17 +70,16 @@ def sink_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sink_replace(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace a stored table of updates, schema and all, with the labelled tweets."""
-    data, table = Dataset(spark, data_dir), work_table(spark, "labelled_tweets")
-    table.append(data.gold_updates())
-    table.replace(data.gold())
+    """Publish the labelled tweets as the whole contents of a Parquet table."""
+    table = work_table(spark, "labelled_tweets")
+    table.replace(Dataset(spark, data_dir).gold())
     return table.read()
 
 
 def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the feedback in the catalog and read it by name."""
-    table = _new_catalog_table(spark, "feedback")
-    table.replace(Dataset(spark, data_dir).feedback())
+    """Enter the feedback in the catalog where it lies, and read it by name."""
+    table = CatalogTable(spark, _unique("feedback"), Dataset(spark, data_dir).path("feedback"))
+    table.create_if_absent(schemas.FEEDBACK)
     return table.read()
 
 
@@ -89,5 +89,5 @@ def json_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return Dataset(spark, data_dir).feedback().select("judgement_id", record.alias("record"))
 
 
-def _new_catalog_table(spark: SparkSession, name: str) -> CatalogTable:
-    return CatalogTable(spark, f"{name}_{uuid.uuid4().hex}", new_work_folder(spark, name))
+def _unique(name: str) -> str:
+    return f"{name}_{uuid.uuid4().hex}"

@@ -14,6 +14,11 @@ from cabinvoice.sources import folders
 _LOADS = "_loads"
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table. The limit lets Spark see that it is empty without starting a task."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 class Table(Protocol):
     """What a job needs of its target, be it a folder, a catalog table or a database table."""
 
@@ -39,8 +44,8 @@ class ParquetTable:
     schema: StructType | None = None
 
     def create_if_absent(self, schema: StructType) -> None:
-        if not folders.exists(self.spark, self.path):
-            self.spark.createDataFrame([], schema).limit(0).write.mode("ignore").parquet(self.path)
+        if not folders.has_data(self.spark, self.path):
+            self.append(no_rows(self.spark, schema))
 
     def append(self, rows: DataFrame) -> None:
         self.append_once(rows, uuid.uuid4().hex)
@@ -55,14 +60,13 @@ class ParquetTable:
         folders.move_data_files(self.spark, staged, self.path)
 
     def replace(self, rows: DataFrame) -> None:
-        rows.write.mode("overwrite").parquet(self.path)
+        folders.publish(self.spark, self.path, rows.write.parquet)
 
     def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the table with a function of itself, such that a stop loses nothing.
 
         The new rows are written beside the table and swapped in when complete; a later call
-        finishes an interrupted swap. The old rows stay behind as PATH.previous-ID. No other job
-        may write to the table in between.
+        finishes an interrupted swap. No other job may write to the table in between.
         """
         path = self.path.rstrip("/")
         staged = f"{path}.next"
@@ -70,8 +74,7 @@ class ParquetTable:
             folders.write_once(change(self.read()), staged)
         if folders.exists(self.spark, f"{path}/{_LOADS}"):
             folders.rename(self.spark, f"{path}/{_LOADS}", f"{staged}/{_LOADS}")
-        if folders.exists(self.spark, path):
-            folders.rename(self.spark, path, f"{path}.previous-{uuid.uuid4().hex}")
+        folders.set_aside(self.spark, path)
         folders.rename(self.spark, staged, path)
 
     def read(self) -> DataFrame:
@@ -93,7 +96,8 @@ class CatalogTable:
     location: str | None = None
 
     def create_if_absent(self, schema: StructType) -> None:
-        self._save(self.spark.createDataFrame([], schema).limit(0), "ignore")
+        if not self.spark.catalog.tableExists(self.name):
+            self.spark.catalog.createTable(self.name, self.location, "parquet", schema)
 
     def append(self, rows: DataFrame) -> None:
         self._save(rows, "append")

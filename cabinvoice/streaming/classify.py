@@ -2,33 +2,42 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cabinvoice.functions.labels import match_flag
+from cabinvoice.operators.arrivals import first_arrivals
 from cabinvoice.sentiment.classifier import Classifier
 from cabinvoice.session import checkpoint
 from cabinvoice.sources.tables import ParquetTable
 from cabinvoice.streaming.job import StreamJob
 
+_SCORED = """judgement_id long, tweet_id long, airline string, score double, sentiment string,
+    agrees long"""
+
 
 class ClassifiedFeedback(StreamJob):
-    """Appends each judgement once to FOLDER/scored, with the classifier's view of its tweet."""
+    """Appends each judgement once to FOLDER/scored, with the classifier's view of its tweet.
+
+    The table itself is the memory of what has been seen, so the stream keeps no growing state.
+    """
 
     columns = ("judgement_id", "tweet_id", "airline", "airline_sentiment", "text")
 
     def __init__(self, spark: SparkSession, folder: str, classifier: Classifier):
         super().__init__(spark, folder)
         self._classifier = classifier
-        self._scored = ParquetTable(spark, f"{folder}/scored")
+        self._scored = ParquetTable(spark, f"{folder}/scored", StructType.fromDDL(_SCORED))
+        self._scored.create_if_absent(self._scored.schema)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select(*self.columns).dropDuplicates(["judgement_id"])
+        return stream.select(*self.columns)
 
     def store(self, batch: DataFrame, number: int) -> None:
-        agrees = match_flag(F.col("sentiment"), F.col("airline_sentiment")).alias("agrees")
-        scored = self._classifier.classify(checkpoint(batch)).select(
-            "judgement_id", "tweet_id", "airline", "score", "sentiment", agrees
+        new = first_arrivals(batch, self._scored.read(), "judgement_id")
+        scored = self._classifier.classify(checkpoint(new)).withColumn(
+            "agrees", match_flag(F.col("sentiment"), F.col("airline_sentiment"))
         )
-        self._scored.append_once(scored, f"batch-{number}")
+        self._scored.append_once(scored.select(*self._scored.schema.names), f"batch-{number}")
 
     def read(self) -> DataFrame:
         return self._scored.read()

@@ -34,6 +34,9 @@ class LiveConsensus(StreamJob):
             spark, f"{folder}/verdicts", StructType.fromDDL(_VERDICTS), ["tweet_id"]
         )
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.select(*self.columns)
+
     def store(self, batch: DataFrame, number: int) -> None:
         arrived = checkpoint(latest_votes(batch))
         stored = self._votes.read(before=number, matching=arrived.select(*_VOTER))

@@ -42,4 +42,6 @@ def replay(table: DataFrame, batches: int = BACKLOG_BATCHES) -> DataFrame:
     per_file = min(per_batch, max(per_core, _MIN_ROWS_PER_FILE))
     table.write.option("maxRecordsPerFile", per_file).parquet(folder)
     files = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
-    return watch_parquet(spark, folder, table.schema, math.ceil(files / batches))
+    # An even share of the files, but never so many that the last batch would be left without.
+    files_per_batch = min(math.ceil(files / batches), (files - 1) // max(1, batches - 1))
+    return watch_parquet(spark, folder, table.schema, max(1, files_per_batch))

@@ -6,20 +6,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cabinvoice import schemas
 from cabinvoice.functions.numbers import MILLION
+from cabinvoice.operators.arrivals import first_arrivals
 from cabinvoice.operators.sessions import merge_spans, spans_of
 from cabinvoice.session import checkpoint
 from cabinvoice.sources.keyed_table import DELETED, KeyedTable
+from cabinvoice.sources.tables import ParquetTable
 from cabinvoice.streaming.job import StreamJob
 
 _KEY = ["worker_id", "session_start"]
 _SESSIONS = "worker_id long, session_start timestamp, session_end timestamp, events long"
+_IDS = StructType([schemas.FEEDBACK["judgement_id"]])
 
 
 class AnnotatorSessions(StreamJob):
     """Keeps FOLDER/sessions. A pause longer than `gap` ends a session.
 
     A late judgement may extend a session or join two, which then replaces them in the table.
+    FOLDER/counted lists the judgements taken in so far, so that a repeat never counts.
     """
 
     columns = ("judgement_id", "worker_id", "judged_at")
@@ -28,20 +33,28 @@ class AnnotatorSessions(StreamJob):
         super().__init__(spark, folder)
         self._gap = gap
         self._sessions = KeyedTable(spark, f"{folder}/sessions", StructType.fromDDL(_SESSIONS), _KEY)
+        self._counted = ParquetTable(spark, f"{folder}/counted", _IDS)
+        self._counted.create_if_absent(_IDS)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select(*self.columns).dropna().dropDuplicates(["judgement_id"])
+        return stream.select(*self.columns).dropna()
 
     def store(self, batch: DataFrame, number: int) -> None:
-        spans = checkpoint(spans_of(batch, "worker_id", "judged_at", self._gap))
+        new = checkpoint(first_arrivals(batch, self._counted.read(), "judgement_id"))
+        spans = spans_of(new, "worker_id", "judged_at", self._gap)
+        # In this order, a replay that finds its judgements counted finds its sessions stored too.
+        self._sessions.upsert(self._changes(spans, number), number)
+        self._counted.append_once(new.select("judgement_id"), f"batch-{number}")
+
+    def _changes(self, spans: DataFrame, number: int) -> DataFrame:
         stored = checkpoint(self._sessions.read(before=number, matching=spans.select("worker_id")))
         merged = merge_spans(stored.unionByName(spans), "worker_id", self._gap)
         # Sessions only ever grow, so one with the same start and size is unchanged.
-        before = stored.select(*_KEY, F.col("events").alias("events_before"))
-        changes = merged.join(before, _KEY, "full").where(
-            ~F.col("events").eqNullSafe(F.col("events_before"))
+        return (
+            merged.join(stored.select(*_KEY, F.col("events").alias("events_before")), _KEY, "full")
+            .where(~F.col("events").eqNullSafe(F.col("events_before")))
+            .withColumn(DELETED, F.isnull("events"))
         )
-        self._sessions.upsert(changes.withColumn(DELETED, F.isnull("events")), number)
 
     def read(self) -> DataFrame:
         seconds = (F.unix_micros("session_end") - F.unix_micros("session_start")) / MILLION
