@@ -65,7 +65,7 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("--param", type=_pair, action="append", default=[], metavar="NAME=VALUE")
     for asking in (query, sql):
         asking.add_argument("--data", required=True, help=_DATA_HELP)
-        asking.add_argument("--output", help=f"replace this table instead of printing: {_TABLE_HELP}")
+        asking.add_argument("--output", help=f"replace this table: {_TABLE_HELP}")
         asking.add_argument("--rows", type=int, default=20, help="how many rows to print")
 
     inspect, load = command("inspect", _inspect), command("ingest", _ingest)

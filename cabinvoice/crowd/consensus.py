@@ -12,7 +12,7 @@ TALLY_COLUMNS = [f"{label}_{measure}" for label in LABELS for measure in ("votes
 
 
 def tally(votes: DataFrame, sign: Column | int = 1) -> DataFrame:
-    """Votes and weight per tweet and label. Tallies add up, and a `sign` of -1 takes a vote back."""
+    """Votes and weight per tweet and label. Tallies add up; a `sign` of -1 takes a vote back."""
     amounts = {"votes": F.lit(sign), "weight": F.col("weight") * sign}
     return votes.groupBy("tweet_id").agg(
         *[

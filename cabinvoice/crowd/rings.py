@@ -30,7 +30,7 @@ def annotator_rings(feedback: DataFrame, min_shared: int = 20, min_percent: int
 
 
 def find_links(votes: DataFrame, min_shared: int, min_percent: int) -> DataFrame:
-    """Exactly the linked pairs (worker_a, worker_b), without pairing all voters of a crowded tweet."""
+    """Exactly the linked pairs (worker_a, worker_b), without pairing a whole crowd."""
     crowded = crowded_tweets(votes)
     marked = crowded.attach(votes)
     meetings = covotes(marked.where(F.col("panels").isNull()))

@@ -10,7 +10,7 @@ counted AS (
     FROM kept
 )
 SELECT airline, count(DISTINCT tweet_id) AS tweets, n AS votes,
-       round(1 - (n - 1) * sum((m - alike_on_tweet) / (m - 1)) / nullif(sum(n - alike_overall), 0), 9)
-           AS alpha
+       round(1 - (n - 1) * sum((m - alike_on_tweet) / (m - 1))
+                 / nullif(sum(n - alike_overall), 0), 9) AS alpha
 FROM counted
 GROUP BY airline, n

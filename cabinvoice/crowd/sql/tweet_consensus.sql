@@ -3,4 +3,4 @@ SELECT tweet_id, sum(count(*)) OVER tweet::BIGINT AS votes, answer AS label,
 FROM (${votes})
 GROUP BY tweet_id, answer
 WINDOW tweet AS (PARTITION BY tweet_id)
-QUALIFY row_number() OVER (PARTITION BY tweet_id ORDER BY sum(weight) DESC, count(*) DESC, answer) = 1
+QUALIFY row_number() OVER (tweet ORDER BY sum(weight) DESC, count(*) DESC, answer) = 1

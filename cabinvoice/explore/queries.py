@@ -124,7 +124,8 @@ def pivot_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def distinct_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The airlines as they first appear when airline and answer are listed by their rows."""
     airlines = group_count(spark, data_dir).groupBy("airline").agg(F.max("count").alias("count"))
-    return paging.number_rows(airlines, ranking.largest_first("count", "airline")).rows.drop("count")
+    numbered = paging.number_rows(airlines, ranking.largest_first("count", "airline"))
+    return numbered.rows.drop("count")
 
 
 def left_join(spark: SparkSession, data_dir: str) -> DataFrame:

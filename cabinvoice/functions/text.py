@@ -24,7 +24,7 @@ FUSED_WORDS = ("cannot", "gimme", "gonna", "gotta", "lemme", "wanna")
 
 
 def contains_sql(column: str, part: str) -> str:
-    """SQL for a literal search. Long lists of these parse far faster than they compose as Columns."""
+    """SQL for a literal search. Long lists are parsed far faster than Columns are composed."""
     escaped = part.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024")
     return f"contains(`{column}`, '{escaped}')"
 

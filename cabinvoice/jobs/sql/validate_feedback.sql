@@ -1,7 +1,8 @@
 SELECT judgement_id,
        list_filter([
            if(length(airline) > 50, 'airline', NULL),
-           if(airline_sentiment NOT IN ('negative', 'neutral', 'positive'), 'airline_sentiment', NULL),
+           if(airline_sentiment NOT IN ('negative', 'neutral', 'positive'),
+              'airline_sentiment', NULL),
            if(length(channel) > 50, 'channel', NULL),
            if(length(country) > 3, 'country', NULL),
            if(length(negativereason) > 100, 'negativereason', NULL),

@@ -7,7 +7,7 @@ whatever the vocabulary.
 import logging
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, IndexToString
 from pyspark.ml.functions import vector_to_array
@@ -52,8 +52,9 @@ class TextModel:
         answers = [row.answer for row in totals.take(MAX_LABELS)]
         if not answers:
             raise ValueError(f"There are no examples of {label} to learn from")
-        indexed = training.withColumn("label", F.array_position(F.lit(answers), F.col("answer")) - 1)
-        bayes = NaiveBayes(weightCol="weight", smoothing=0.1).fit(indexed.where("label >= 0"))
+        index = F.array_position(F.lit(answers), F.col("answer")) - 1
+        indexed = training.withColumn("label", index).where(F.col("label") >= 0)
+        bayes = NaiveBayes(weightCol="weight", smoothing=0.1).fit(indexed)
         naming = IndexToString(inputCol="prediction", outputCol="predicted", labels=answers)
         return cls(PipelineModel([hashing, bayes, naming]))
 
@@ -94,7 +95,7 @@ def _with_terms(tweets: DataFrame) -> DataFrame:
     emoji = F.filter(F.lit(list(EMOJI_POLARITY)), lambda symbol: F.contains("text", symbol))
     singles = F.transform(F.concat("_tokens", emoji), lambda term: F.hash(term))
     following = F.slice("_tokens", 2, F.size("_tokens"))
-    pairs = F.zip_with("_tokens", following, lambda word, next_word: F.hash(word, next_word, F.lit(2)))
+    pairs = F.zip_with("_tokens", following, lambda one, other: F.hash(one, F.lit(" "), other))
     return (
         tweets.withColumn("_cleaned", clean_text(F.col("text")))
         .withColumn("_tokens", tokenize("_cleaned"))

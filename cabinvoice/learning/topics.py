@@ -25,7 +25,7 @@ _WORD = r"(?<![@&\p{L}\p{N}_])\p{L}[\p{L}']{2,}+"
 def complaint_topics(
     feedback: DataFrame, topics: int = 12, shown_words: int = 8, seed: int = 0
 ) -> DataFrame:
-    """(topic, words, airline, complaints, share): how much of an airline's complaints a theme leads.
+    """(topic, words, airline, complaints, share): the complaints that each theme leads.
 
     Each distinct text counts once per airline, so neither test tweets nor repeated judgements
     shape the themes. Complaints without any common word have a null topic, and each airline's

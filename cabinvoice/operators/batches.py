@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 BACKLOG_BATCHES = 3
 
 
-def split_in_order(rows: DataFrame, order: Column, batches: int = BACKLOG_BATCHES) -> list[DataFrame]:
+def split_in_order(
+    rows: DataFrame, order: Column, batches: int = BACKLOG_BATCHES
+) -> list[DataFrame]:
     """Up to `batches` consecutive, equally wide ranges of a non-null integer.
 
     The same rows always give the same batches, so a stopped run can resume by batch number.

@@ -12,7 +12,7 @@ from cabinvoice.session import checkpoint, checkpoint_with
 
 
 def connected_components(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
-    """(node, component) for every node linked to another. A component is named by its least node."""
+    """(node, component) for every linked node. A component is named by its least node."""
     links = _links(edges, one_end, other_end)
     while True:
         arcs = links.toDF("node", "neighbour").union(links.select("low", "high"))

@@ -15,7 +15,9 @@ from cabinvoice.settings import BROADCAST_BYTES, ROWS_PER_SHARD
 _MAX_HOT_KEYS = 10_000
 
 
-def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_on(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """An equi-join in which null is a key like any other. The key columns are the left side's."""
     twins = {key: f"_right_{key}" for key in keys}
     same = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]

@@ -32,7 +32,10 @@ class Histogram:
         basics = [F.sum("count").alias("size"), self.mean().alias("mean")]
         groups = self.counts.groupBy(self._group)
         if self._fits_a_task:
-            exact = [F.percentile("value", q, F.col("count")).alias(n) for n, q in quantiles.items()]
+            exact = [
+                F.percentile("value", fraction, F.col("count")).alias(name)
+                for name, fraction in quantiles.items()
+            ]
             return groups.agg(*basics, *exact)
         return join_on(groups.agg(*basics), self._sliced_quantiles(quantiles), [self._group])
 

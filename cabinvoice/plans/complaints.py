@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from cabinvoice.functions.delays import mentions
 from cabinvoice.functions.labels import LABELS, NEGATIVE, NEUTRAL, POSITIVE, is_complaint
-from cabinvoice.functions.numbers import exact_percentage
 from cabinvoice.operators.joins import join_on
 from cabinvoice.operators.paging import number_rows
 from cabinvoice.operators.ranking import largest_first, rank_top_k, share_of_total, top_item
@@ -25,7 +24,7 @@ def has_country() -> Column:
 
 
 def reason_counts(feedback: DataFrame) -> DataFrame:
-    """(airline, negativereason, reason_count) over complaints with a reason. Also takes a stream."""
+    """(airline, negativereason, reason_count) over the complaints of a table or a stream."""
     return (
         feedback.where(is_complaint() & F.col("negativereason").isNotNull())
         .groupBy("airline", "negativereason")

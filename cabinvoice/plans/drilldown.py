@@ -33,7 +33,9 @@ SELECT channel, negativereason, count FROM ranked WHERE rank <= :k
 """
 
 
-def run_sql(feedback: DataFrame, sql: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
+def run_sql(
+    feedback: DataFrame, sql: str, parameters: Mapping[str, Any] | None = None
+) -> DataFrame:
     """Run a statement that names the table `feedback`. `:name` parameters are bound as data."""
     feedback.createOrReplaceTempView("feedback")
     return feedback.sparkSession.sql(sql, args=dict(parameters or {}))

@@ -18,7 +18,7 @@ def _tweets(gold: DataFrame, *more: str) -> DataFrame:
 
 
 def confusion_matrix(gold: DataFrame, classifier: Classifier) -> DataFrame:
-    """Tweets per raw expert label and predicted label, with each cell's share of its expert label."""
+    """Tweets per raw expert label and predicted label, with their share of the expert label."""
     cells = (
         classifier.score(_tweets(gold))
         .groupBy(

@@ -58,8 +58,8 @@ def build_lexicon(senses: DataFrame, irregular: DataFrame) -> DataFrame:
     """
     entries = first_senses(senses.where(F.col("pos").isin(*INFLECTIONS)))
     exceptions = irregular.select(F.col("word").alias("form"), F.col("pos").alias("form_pos"))
-    overruled = [F.col("word") == F.col("form"), F.col("pos") == F.col("form_pos")]
-    by_rule = _regular_forms(entries).join(exceptions, [*overruled, F.col("precedence") > 0], "anti")
+    overruled = F.expr("word = form AND pos = form_pos AND precedence > 0")
+    by_rule = _regular_forms(entries).join(exceptions, overruled, "anti")
     by_list = irregular.join(entries, ["lemma", "pos"]).withColumn("precedence", F.lit(1))
     word_class = F.array_position(F.lit(list(INFLECTIONS)), F.col("pos"))
     return (
@@ -76,7 +76,7 @@ def lexicon_of(data: Dataset) -> DataFrame:
 
 
 def _regular_forms(entries: DataFrame) -> DataFrame:
-    """Each entry's `word` as it stands, with `precedence` 0, and under each inflection that fits."""
+    """Each entry's `word` as it stands (`precedence` 0) and under each inflection that fits."""
     rules = {word_class: [("", ""), *endings] for word_class, endings in INFLECTIONS.items()}
     rules_of = F.from_json(F.lit(json.dumps(rules)), "map<string, array<array<string>>>")
     ending, base_ending = F.col("rule")[0], F.col("rule")[1]

@@ -52,7 +52,8 @@ def candidate_phrases(
     counts = (
         with_tokens(gold.where(is_label(GOLD_LABEL)).select(GOLD_LABEL, "text"))
         .withColumn("pairs", _extend("tokens", to=2))
-        .select(GOLD_LABEL, F.explode(F.array_union("pairs", _extend("pairs", to=3))).alias("phrase"))
+        .withColumn("phrase", F.explode(F.array_union("pairs", _extend("pairs", to=3))))
+        .select(GOLD_LABEL, "phrase")
         .dropna()
         .groupBy("phrase")
         .agg(

@@ -59,8 +59,8 @@ def phrase_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def emoji_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """What emoji would add to each labelled tweet."""
-    score, hits = rules.emoji_score("text")
-    return Dataset(spark, data_dir).gold().select("row_id", score.alias("score"), hits.alias("hits"))
+    scored = Dataset(spark, data_dir).gold().withColumns(rules.emoji_score("text")._asdict())
+    return scored.select("row_id", "score", "hits")
 
 
 def first_sense(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,8 @@ uses AS (
 ),
 words AS (SELECT DISTINCT word FROM uses)
 SELECT word, score::DOUBLE AS score, count(*) AS row_count,
-       count(*) FILTER (sign(whole) <> actual AND sign(whole - times * score) = actual) AS corrected,
+       count(*) FILTER (sign(whole) <> actual AND sign(whole - times * score) = actual)
+           AS corrected,
        count(*) FILTER (sign(whole) = actual AND sign(whole - times * score) <> actual) AS spoiled,
        corrected - spoiled AS net_gain
 FROM uses

@@ -28,7 +28,7 @@ def unknown_words(feedback: DataFrame, lexicon: DataFrame) -> DataFrame:
         .groupBy("text")
         .agg(F.count("*").alias("judgements"), F.count_if("is_complaint").alias("complaints"))
     )
-    # A text's tokens are followed by its distinct tokens: these count judgements, those occurrences.
+    # A text's tokens count occurrences; its distinct tokens, listed after them, count judgements.
     twice = F.posexplode(F.concat("tokens", F.array_distinct("tokens"))).alias("at", "word")
     is_occurrence = F.col("at") < F.col("length")
     words, figures = checkpoint_with(

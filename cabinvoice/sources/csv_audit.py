@@ -17,7 +17,7 @@ INFERRED_TYPES = ("bigint", "double", "boolean")
 
 
 def file_shapes(pieces: DataFrame, layout: Layout = FEEDBACK_EXPORT) -> DataFrame:
-    """Per file: its encoding, whether it can be loaded, its size and its records of the wrong width."""
+    """Per file: encoding, whether it can be loaded, size, and records of the wrong width."""
     refusal = layout.refusal(layout.names(F.col("header")))
     identity = ["file_id", "file_name", "encoding"]
     files = with_header(pieces).select(

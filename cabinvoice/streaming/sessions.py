@@ -32,7 +32,8 @@ class AnnotatorSessions(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, gap: timedelta = timedelta(minutes=30)):
         super().__init__(spark, folder)
         self._gap = gap
-        self._sessions = KeyedTable(spark, f"{folder}/sessions", StructType.fromDDL(_SESSIONS), _KEY)
+        schema = StructType.fromDDL(_SESSIONS)
+        self._sessions = KeyedTable(spark, f"{folder}/sessions", schema, _KEY)
         self._counted = ParquetTable(spark, f"{folder}/counted", _IDS)
         self._counted.create_if_absent(_IDS)
 

@@ -32,9 +32,9 @@ def decode(content: bytes) -> str:
 
 
 def parse(text: str) -> tuple[list[str], list[list[str]]]:
-    """The header and the other records. A lone CR is hidden from the csv module, which splits at it."""
+    """The header and the records. A lone CR is hidden from the csv module, which splits at it."""
     lines = io.StringIO(re.sub("\r(?!\n)", "\ud800", text), newline="")
-    found = [[cell.replace("\ud800", "\r") for cell in cells] for cells in csv.reader(lines) if cells]
+    found = [[cell.replace("\ud800", "\r") for cell in row] for row in csv.reader(lines) if row]
     return (found[0], found[1:]) if found else ([], [])
 
 

@@ -1,22 +1,14 @@
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
-from cabinvoice import settings
 from cabinvoice.sentiment.classifier import Classifier
 from cabinvoice.session import build_session
 from cabinvoice.sources.dataset import Dataset
 from tests import odd_tables
-
-# Limits so low that test-sized tables take the paths meant for very large ones.
-_TIGHT_LIMITS = {
-    settings.BROADCAST_BYTES: 0,
-    settings.ROWS_PER_SHARD: 10,
-    settings.PANEL_VOTERS: 3,
-    settings.CSV_PIECE_BYTES: 1500,
-    settings.MODEL_BLOCK_WORDS: 30,
-}
+from tests.support import TIGHT_LIMITS, configured
 
 
 @pytest.fixture(scope="session")
@@ -42,23 +34,14 @@ def data_root() -> Path:
 @pytest.fixture
 def configure(spark):
     """Change Spark settings for the length of one test."""
-    changed = []
-
-    def change(key: str, value) -> None:
-        changed.append(key)
-        spark.conf.set(key, str(value))
-
-    yield change
-    for key in changed:
-        spark.conf.unset(key)
+    with ExitStack() as changes:
+        yield lambda key, value: changes.enter_context(configured(spark, {key: value}))
 
 
 @pytest.fixture
-def tight_limits(configure):
-    for limit, value in _TIGHT_LIMITS.items():
-        configure(limit.key, value)
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+def tight_limits(spark):
+    with configured(spark, TIGHT_LIMITS):
+        yield
 
 
 @pytest.fixture(scope="session")

@@ -53,8 +53,8 @@ def approx_distinct_complaints(found: list[tuple], data_dir: str) -> None:
 
 
 def approx_frequent_words(found: list[tuple], data_dir: str) -> None:
-    complaints = _tokenized(data_dir, "FROM feedback WHERE airline_sentiment = 'negative'", "tokens")
-    counts = Counter(word for (tokens,) in complaints for word in tokens)
+    tweets = _tokenized(data_dir, "FROM feedback WHERE airline_sentiment = 'negative'", "tokens")
+    counts = Counter(word for (tokens,) in tweets for word in tokens)
     total = counts.total()
     assert {word for word, n in counts.items() if 1000 * n >= total} <= {row[0] for row in found}
     for word, occurrences, total_tokens in found:
@@ -89,14 +89,15 @@ def learned_sentiment(found: list[tuple], data_dir: str) -> None:
         [(row[0], row[3]) for row in found],
         [(tweet["row_id"], tweet["airline_sentiment_gold"]) for tweet in gold],
     )
-    assert all(predicted in LABELS and 0 <= confidence <= 1 for _, predicted, confidence, _ in found)
+    assert all(label in LABELS and 0 <= confidence <= 1 for _, label, confidence, _ in found)
     _assert_equal_texts_agree(found, gold)
     labelled = [(row[1], row[3]) for row in found if row[3] in LABELS]
     assert lead_over_commonest(labelled) >= 0.15
 
 
 def learned_negative_reason(found: list[tuple], data_dir: str) -> None:
-    gold = [row for row in records_of(data_dir, "gold") if row["airline_sentiment_gold"] == "negative"]
+    gold = records_of(data_dir, "gold")
+    gold = [row for row in gold if row["airline_sentiment_gold"] == "negative"]
     assert_same(
         [(row[0], row[2]) for row in found],
         [(tweet["row_id"], tweet["negativereason_gold"]) for tweet in gold],

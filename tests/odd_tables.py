@@ -61,7 +61,7 @@ _TAILS = [
     " https://example.com/late",
     " HTTP://X.CO",
     '\n"#travel", \\',
-    " ½ é\x1f𝐀　",
+    "\u00a0½\u2003e\u0301\x1f𝐀\u3000",
     " http:// late!",
     "\r\n\r\nПРИВЕТ 空港",
 ]
@@ -93,10 +93,11 @@ def write(folder: Path) -> str:
 def _labelled(dice: random.Random) -> dict:
     text, label, reason = dice.choice(_THEMES)
     odd_text = dice.choice([None, "", " ", "😭", "good " * 3000])
+    odd_reason = dice.choice([None, "N/A", "x" * 101])
     return {
         "text": odd_text if dice.random() < 0.08 else text + dice.choice(_TAILS),
         "airline_sentiment_gold": dice.choice(_ODD_LABELS) if dice.random() < 0.15 else label,
-        "negativereason_gold": dice.choice([None, "N/A", "x" * 101]) if dice.random() < 0.2 else reason,
+        "negativereason_gold": odd_reason if dice.random() < 0.2 else reason,
         "airline": dice.choice(_AIRLINES),
     }
 
@@ -179,11 +180,11 @@ def _exports(dice: random.Random) -> list[bytes]:
         twice,
         twice,
         export(5000, lineterminator="\n").encode("utf-8-sig"),
-        ("﻿" + export(5030, quoting=csv.QUOTE_ALL)).encode("utf-16le"),
-        ("﻿\r\n\n" + export(5100)).encode("utf-16be"),
+        ("\ufeff" + export(5030, quoting=csv.QUOTE_ALL)).encode("utf-16le"),
+        ("\ufeff\r\n\n" + export(5100)).encode("utf-16be"),
         (export(5200) + "5300,,,,,,,,,,,,,,€ – café").encode("windows-1252", "replace") + b"\x81",
         spoilt.encode(),
-        "﻿text\nhalf \ud83d\nਊ∊Ⱒ \ude00 whole 😡\nx".encode("utf-16le", "surrogatepass")[:-1],
+        "\ufefftext\nhalf \ud83d\nਊ∊Ⱒ \ude00 whole 😡\nx".encode("utf-16le", "surrogatepass")[:-1],
         b"\xef\xbb\xbftext\nbroken \xff byte\n",
         b"trust,_trust,text\n1,2,refused\n",
         b"judgement_id,NA,\n",
@@ -205,7 +206,7 @@ def _labelled_files(dice: random.Random) -> list[bytes]:
 
 
 def _archive(dice: random.Random, contents: list[bytes]) -> list[dict]:
-    names = ["export.csv", "export (copy).csv", "../up/a:b*[1]%41+.csv.gz", "_hidden", "", "é" * 200]
+    names = ["day.csv", "day (copy).csv", "../up/a:b*[1]%41+.csv.gz", "_hidden", "", "é" * 200]
     return [
         {
             "file_id": number - 2,

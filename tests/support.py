@@ -4,7 +4,7 @@ import contextlib
 import io
 import itertools
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from cabinvoice import schemas
+from cabinvoice import schemas, settings
 
 TABLES = {
     "feedback": schemas.FEEDBACK,
@@ -27,6 +27,28 @@ TABLES = {
     "irregular": schemas.IRREGULAR,
 }
 
+# Limits so low that test-sized tables take the paths meant for very large ones.
+TIGHT_LIMITS = {
+    settings.BROADCAST_BYTES.key: 0,
+    settings.ROWS_PER_SHARD.key: 10,
+    settings.PANEL_VOTERS.key: 3,
+    settings.CSV_PIECE_BYTES.key: 1500,
+    settings.MODEL_BLOCK_WORDS.key: 30,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": False,
+}
+
+
+@contextlib.contextmanager
+def configured(spark: SparkSession, changes: dict) -> Iterator[None]:
+    for key, value in changes.items():
+        spark.conf.set(key, str(value))
+    try:
+        yield
+    finally:
+        for key in changes:
+            spark.conf.unset(key)
+
 
 def at(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
@@ -89,7 +111,8 @@ def rows(result: DataFrame | duckdb.DuckDBPyRelation) -> list[tuple]:
 
 def assert_same(actual, expected, ordered: bool = False) -> None:
     """Equal rows, each as often, with floats equal but for the order of summation."""
-    actual, expected = (side if isinstance(side, list) else rows(side) for side in (actual, expected))
+    actual = actual if isinstance(actual, list) else rows(actual)
+    expected = expected if isinstance(expected, list) else rows(expected)
     if not ordered:
         actual, expected = sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)
     for found, wanted in zip(actual, expected):

@@ -26,11 +26,11 @@ def test_cleaning(spark):
         None: "",
         "Great flight, thank you!": "great flight thank you",
         "Delayed AGAIN http://t.example/x1": "delayed again",
-        "seehttps://x.example now": "see now",
+        "seehttps://x.example\u2003now": "see\u2003now",
         "http:// HTTP://X.EXAMPLE": "http httpxexample",
         "on-hold": "onhold",
-        " \x1f Café ½ é 𝐀_1 😡　": "café ½ e 𝐀_1",
-        "İ ΟΔΟΣ": "i̇ οδος",
+        " \x1f Café ½ e\u0301 𝐀_1 😡\u3000": "café ½ e 𝐀_1",
+        "İ ΟΔΟΣ": "i\u0307 οδος",
     }
     assert applied(spark, text.clean_text(value()), list(cases)) == list(cases.values())
 
@@ -42,7 +42,7 @@ def test_symbols_are_stripped_by_unicode_category(spark):
 
 
 def test_tokens_are_the_pieces_between_white_space_with_contractions_cut(spark):
-    texts = random_texts([" ", " ", "\n", "\x85", " ", "cannot", "gonna", "x", "é", "𝐀"])
+    texts = random_texts([" ", " ", "\n", "\x85", "\u2028", "cannot", "gonna", "x", "é", "𝐀"])
 
     def expected(cleaned: str) -> list[str]:
         pieces = [[p[:3], p[3:]] if p in text.FUSED_WORDS else [p] for p in cleaned.split()]
@@ -111,8 +111,8 @@ def test_a_text_reads_the_same_in_every_encoding(spark):
     files = {
         "utf-8": "café – €".encode(),
         "utf-8-sig": "café – €".encode("utf-8-sig"),
-        "utf-16le": "﻿café – €".encode("utf-16le"),
-        "utf-16be": "﻿café – €".encode("utf-16be"),
+        "utf-16le": "\ufeffcafé – €".encode("utf-16le"),
+        "utf-16be": "\ufeffcafé – €".encode("utf-16be"),
         "windows-1252": "café – €".encode("windows-1252"),
     }
     detected = encodings.detect_encoding(value())
@@ -123,8 +123,8 @@ def test_a_text_reads_the_same_in_every_encoding(spark):
 @pytest.mark.parametrize("encoding", ["utf-16le", "utf-16be"])
 def test_damaged_utf16_loses_only_the_damaged_units(spark, encoding):
     # Deliberately corrupted: halves of surrogate pairs at random places.
-    texts = random_texts(["\ud83d", "\ude21", "\n", ",", "Ø", "퟿", "￾"], count=300)
-    files = [f"﻿{body}.".encode(encoding, "surrogatepass") for body in texts]
+    texts = random_texts(["\ud83d", "\ude21", "\n", ",", "Ø", "\ud7ff", "\ufffe"], count=300)
+    files = [f"\ufeff{body}.".encode(encoding, "surrogatepass") for body in texts]
     files += [content + b"x" for content in files]
     found = applied(spark, encodings.decode(value(), F.lit(encoding)), files, "binary")
     assert found == [brute_force.decode(content) for content in files]

@@ -36,7 +36,8 @@ def test_ingesting_reports_problems_and_doubles_on_a_rerun(spark, tmp_path, deli
     table = stored(spark, tmp_path, "feedback")
     for _ in range(2):
         problems = ingest.ingest_feedback(spark, deliveries, table)
-    assert_same(problems, [(2, "2__b.csv", "wide_record", 1), (3, "3__c.csv", "header_collision", 1)])
+    expected = [(2, "2__b.csv", "wide_record", 1), (3, "3__c.csv", "header_collision", 1)]
+    assert_same(problems, expected)
     assert table.read().schema == schemas.FEEDBACK
     assert table.read().count() == 10
 

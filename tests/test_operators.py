@@ -113,7 +113,8 @@ def test_quantiles_of_a_group_spread_over_many_slices_are_exact(spark, tight_lim
 
 def test_components_follow_long_chains_and_large_stars(spark):
     chain = random.Random(5).sample(range(100, 160), 60)
-    edges = [*zip(chain, chain[1:]), *[(999, leaf) for leaf in range(500, 700)], (2, 1), (1, 2), (7, 7)]
+    star = [(999, leaf) for leaf in range(500, 700)]
+    edges = [*zip(chain, chain[1:]), *star, (2, 1), (1, 2), (7, 7)]
     expected = [(node, 100) for node in chain] + [(node, 500) for node in [999, *range(500, 700)]]
     found = connected_components(frame(spark, "a long, b long", edges), "a", "b")
     assert_same(found, [*expected, (1, 1), (2, 1)])
@@ -122,7 +123,8 @@ def test_components_follow_long_chains_and_large_stars(spark):
 def test_a_pause_of_exactly_the_gap_continues_a_session(spark):
     moments = ["10:00:00", "10:00:00", "10:30:00", "11:00:00.000001"]
     first, _, last, next_one = times = [at(f"2025-03-01 {moment}") for moment in moments]
-    events, gap = frame(spark, "key int, t timestamp", [(1, t) for t in times]), timedelta(minutes=30)
+    events = frame(spark, "key int, t timestamp", [(1, t) for t in times])
+    gap = timedelta(minutes=30)
     sessions = merge_spans(spans_of(events, "key", "t", gap), "key", gap)
     assert_same(sessions, [(1, first, last, 3), (1, next_one, next_one, 1)])
 

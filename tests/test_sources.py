@@ -25,8 +25,8 @@ def test_types_are_inferred_across_files(spark, tmp_path):
     (tmp_path / "one.csv").write_text(" File_ID ,share,ok,day,x.y\n1,2,TRUE,2025-03-01,NA\n")
     (tmp_path / "two.csv").write_text("share,file_id,ok\n0.5,N/A,false\n", encoding="utf-16")
     table = read_csv(spark, str(tmp_path))
-    kinds = {"file_id": "bigint", "share": "double", "ok": "boolean", "day": "string", "x.y": "string"}
-    assert dict(table.dtypes) == kinds
+    assert table.columns == ["file_id", "share", "ok", "day", "x.y"]
+    assert [kind for _, kind in table.dtypes] == ["bigint", "double", "boolean", "string", "string"]
     assert_same(table, [(1, 2.0, True, "2025-03-01", None), (None, 0.5, False, None, None)])
 
 
@@ -40,7 +40,7 @@ def test_cutting_files_into_pieces_changes_no_record(spark, tmp_path, configure)
         wide = ["ਢ", "∊"] if encoding.startswith("utf") else []
         header = dice.choice(["a,b,c\n", '"a\n\nb",b,c\r\n', "\n" * 50 + "a,b,c\n"])
         text = header + "".join(dice.choices(parts + wide, k=80))
-        mark = "﻿" if encoding.startswith("utf-16") else ""
+        mark = "\ufeff" if encoding.startswith("utf-16") else ""
         (tmp_path / f"{file_id}__a b%20.csv").write_bytes((mark + text).encode(encoding))
         expected += [(file_id, cells) for cells in brute_force.fitting(*brute_force.parse(text))]
     pieces = pieces_of_folder(spark, str(tmp_path))
