@@ -10,10 +10,12 @@ from cabinvoice.functions.numbers import total
 from cabinvoice.session import checkpoint, checkpoint_with
 from cabinvoice.settings import BROADCAST_BYTES, ROWS_PER_SHARD
 
-# Bounds the broadcast list of hot keys. A key beyond the list holds less than this fraction of
-# the rows, and is joined unsalted.
+# Bounds the broadcast list of hot keys. A key beyond the list holds less than one in so many
+# rows, and is joined unsalted.
 _MAX_HOT_KEYS = 10_000
 
+_CACHED_ROWS_PER_TASK = 4_000_000
+
 
 def join_on(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -92,16 +94,19 @@ class RepeatedJoin:
     """
 
     def __init__(self, rows: DataFrame, key: str, next_key: str, numbers_per_key: int):
-        keys = rows.select(key).distinct()
-        size = keys.agg(total(row_bytes(keys) + 8 * numbers_per_key)).first()[0]
+        spark = rows.sparkSession
+        key_bytes = row_bytes(rows.select(key)) + 8 * numbers_per_key
+        size, row_count = rows.groupBy(key).count().agg(total(key_bytes), total("count")).first()
         self._key = key
-        if size <= BROADCAST_BYTES.get(rows.sparkSession):
+        if size <= BROADCAST_BYTES.get(spark):
             self._salt = None
             layout = [next_key]
         else:
             self._salt = _Salt(rows, key)
             rows, layout = self._salt.scatter(rows), [key, "_shard"]
-        self._rows = rows.repartition(*layout).sortWithinPartitions(*layout).persist()
+        # Adaptive execution leaves cached partitions alone, so their number is chosen here.
+        tasks = max(spark.sparkContext.defaultParallelism, row_count // _CACHED_ROWS_PER_TASK)
+        self._rows = rows.repartition(tasks, *layout).sortWithinPartitions(*layout).persist()
 
     def join(self, numbers: DataFrame) -> DataFrame:
         if self._salt is None:

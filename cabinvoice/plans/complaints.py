@@ -110,21 +110,17 @@ def country_complaints(feedback: DataFrame, normalize_keys: bool = False) -> Dat
 def complaint_cube(feedback: DataFrame) -> DataFrame:
     """Complaints and distinct tweets by every subset of airline, country and reason.
 
-    The by_ flags tell a subtotal from a null value. Rows are counted per tweet before the cube
-    multiplies them by eight.
+    The by_ flags tell a subtotal from a null value. `DataFrame.cube` would shuffle every tweet
+    once per subset; with a tweet's counted rows in one partition, the subsets are formed in place.
     """
     flags = {"by_airline": "airline", "by_country": "country", "by_reason": "negativereason"}
-    return (
-        feedback.where(is_complaint())
-        .groupBy(*flags.values(), "tweet_id")
-        .count()
-        .cube(*flags.values())
-        .agg(
-            *[(F.grouping(column) == 0).alias(flag) for flag, column in flags.items()],
-            F.sum("count").alias("complaints"),
-            F.count_distinct("tweet_id").alias("tweets"),
-        )
-        .select(*flags, *flags.values(), "complaints", "tweets")
+    rows = feedback.where(is_complaint()).groupBy(*flags.values(), "tweet_id").count()
+    rows = rows.repartition("tweet_id")
+    for flag, column in flags.items():
+        rows = rows.withColumn(flag, F.explode(F.lit([True, False])))
+        rows = rows.withColumn(column, F.when(F.col(flag), F.col(column)))
+    return rows.groupBy(*flags, *flags.values()).agg(
+        F.sum("count").alias("complaints"), F.count_distinct("tweet_id").alias("tweets")
     )
 
 

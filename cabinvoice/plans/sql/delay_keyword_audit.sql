@@ -3,8 +3,7 @@ SELECT keyword,
        count(*) FILTER (list_contains(regexp_split_to_array(text, '[^a-z]'), keyword))
            AS whole_word_matches,
        count(*) FILTER (airline_sentiment = 'negative') AS negative_matches
-FROM unnest(['delay', 'delayed', 'waiting', 'postponed', 'canceled', 'late', 'rescheduled', 'held',
-             'deferred']) AS keywords (keyword)
+FROM unnest(${delay_keywords}) AS keywords (keyword)
 LEFT JOIN (
     SELECT airline_sentiment,
            translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text

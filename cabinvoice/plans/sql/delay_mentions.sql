@@ -1,7 +1,5 @@
 SELECT judgement_id, airline, country, text,
-       list_sort(list_filter(
-           ['delay', 'delayed', 'waiting', 'postponed', 'canceled', 'late', 'rescheduled', 'held',
-            'deferred'],
-           lambda keyword: contains(lower(text), keyword))) AS keywords
+       list_sort(list_filter(${delay_keywords}, lambda word: contains(lower(text), word)))
+           AS keywords
 FROM (${flagged_feedback})
 WHERE is_delay

@@ -2,5 +2,5 @@
 SELECT *,
        coalesce(regexp_matches(
            translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
-           'delay|waiting|postponed|canceled|late|rescheduled|held|deferred'), false) AS is_delay
+           array_to_string(${delay_keywords}, '|')), false) AS is_delay
 FROM feedback

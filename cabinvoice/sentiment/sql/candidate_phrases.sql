@@ -14,5 +14,5 @@ counts AS (
 SELECT *, agreeing / row_count AS precision
 FROM counts
 WHERE polarity <> 'neutral' AND row_count >= 10 AND 5 * agreeing >= 4 * row_count
-  AND NOT regexp_matches(phrase, ${negative_pattern})
-  AND NOT regexp_matches(phrase, ${positive_pattern})
+  AND NOT regexp_matches(phrase, array_to_string(${negative_phrases}, '|'))
+  AND NOT regexp_matches(phrase, array_to_string(${positive_phrases}, '|'))

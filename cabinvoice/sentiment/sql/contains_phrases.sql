@@ -1,4 +1,6 @@
 SELECT row_id,
-       regexp_matches(lower(coalesce(text, '')), ${negative_pattern}) AS has_negative,
-       regexp_matches(lower(coalesce(text, '')), ${positive_pattern}) AS has_positive
+       regexp_matches(lower(coalesce(text, '')), array_to_string(${negative_phrases}, '|'))
+           AS has_negative,
+       regexp_matches(lower(coalesce(text, '')), array_to_string(${positive_phrases}, '|'))
+           AS has_positive
 FROM gold

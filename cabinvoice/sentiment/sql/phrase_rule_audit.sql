@@ -1,8 +1,8 @@
 WITH tweets AS (FROM gold WHERE airline_sentiment_gold IN ('negative', 'neutral', 'positive')),
 phrases AS (
-    SELECT unnest(string_split(${negative_pattern}, '|')) AS phrase, 'negative' AS polarity
+    SELECT unnest(${negative_phrases}) AS phrase, 'negative' AS polarity
     UNION ALL
-    SELECT unnest(string_split(${positive_pattern}, '|')), 'positive'
+    SELECT unnest(${positive_phrases}), 'positive'
 ),
 fired AS (
     SELECT *, count(*) OVER (PARTITION BY row_id, polarity) AS in_list

@@ -12,8 +12,8 @@ sums AS (
 SELECT tokenized.*,
        coalesce(summed, 0) AS word_score,
        coalesce(counted, 0) AS word_hits,
-       regexp_matches(cleaned, ${negative_pattern})::BIGINT AS bad_phrase,
-       regexp_matches(cleaned, ${positive_pattern})::BIGINT AS good_phrase,
+       regexp_matches(cleaned, array_to_string(${negative_phrases}, '|'))::BIGINT AS bad_phrase,
+       regexp_matches(cleaned, array_to_string(${positive_phrases}, '|'))::BIGINT AS good_phrase,
        len(list_filter(['❤️', '☺️', '👍'], lambda symbol: contains(text, symbol))) AS good_emoji,
        len(list_filter(['😞', '😡', '😢', '😭', '😩'], lambda symbol: contains(text, symbol)))
            AS bad_emoji,

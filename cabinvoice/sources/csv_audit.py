@@ -12,9 +12,6 @@ from cabinvoice.sources.csv_records import (
     with_header,
 )
 
-# A column gets the first of these types that fits all its values, and is a string otherwise.
-INFERRED_TYPES = ("bigint", "double", "boolean")
-
 
 def file_shapes(pieces: DataFrame, layout: Layout = FEEDBACK_EXPORT) -> DataFrame:
     """Per file: encoding, whether it can be loaded, size, and records of the wrong width."""
@@ -50,22 +47,42 @@ def infer_schemas(pieces: DataFrame) -> DataFrame:
     )
     # The header record stays in, without values, so that a file of no records keeps its columns.
     is_data = F.col("record") > 0
-    cells = (
+    # For a plain explode Spark would infer a filter on `names` that decodes every file again.
+    columns = F.posexplode_outer("names").alias("at", "column_name")
+    kinds = (
         explode_records(files)
-        .where(F.size("cells") <= F.size("names"))
-        .select("file_id", "record", "cells", F.posexplode("names").alias("at", "column_name"))
+        .where(F.array_size("cells") <= F.array_size("names"))
+        .select("file_id", "record", "cells", columns)
         .withColumn("cell", F.when(is_data, null_if_missing(F.get("cells", F.col("at")))))
+        .groupBy("file_id", "at", "column_name", _narrowest_type(F.col("cell")).alias("kind"))
+        .agg(F.count_if(is_data & F.isnull("cell")).alias("nulls"))
+    )
+    position = (F.col("at") + 1).cast("long").alias("position")
+    return kinds.groupBy("file_id", position, "column_name").agg(
+        common_type(F.col("kind")).alias("inferred_type"), F.sum("nulls").alias("null_count")
     )
-    values = F.count("cell")
 
-    def fits(type_name: str) -> Column:
-        return F.when(F.count(parse_cell(F.col("cell"), type_name)) == values, type_name)
 
-    narrowest = F.coalesce(*map(fits, INFERRED_TYPES), F.lit("string"))
-    position = (F.col("at") + 1).cast("long").alias("position")
-    return cells.groupBy("file_id", position, "column_name").agg(
-        F.when(values > 0, narrowest).alias("inferred_type"),
-        (F.count_if(is_data) - values).alias("null_count"),
+def common_type(kind: Column) -> Column:
+    """An aggregate: the narrowest type that holds values of all these types; null without any."""
+    return (
+        F.when(F.min(kind).eqNullSafe(F.max(kind)), F.min(kind))
+        .when(F.bool_and(kind.isin("bigint", "double")), "double")
+        .otherwise("string")
+    )
+
+
+def _narrowest_type(cell: Column) -> Column:
+    def fits(kind: str) -> Column:
+        return parse_cell(cell, kind).isNotNull()
+
+    # Signs, the point and digits sort before ':', so most text is settled without a pattern.
+    may_be_number = cell < ":"
+    return (
+        F.when(may_be_number & fits("bigint"), "bigint")
+        .when(may_be_number & fits("double"), "double")
+        .when((F.octet_length(cell) <= len("false")) & fits("boolean"), "boolean")
+        .when(cell.isNotNull(), "string")
     )
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
-from cabinvoice.sources.csv_audit import infer_schemas
+from cabinvoice.sources.csv_audit import common_type, infer_schemas
 from cabinvoice.sources.csv_records import (
     Layout,
     normalize_headers,
@@ -32,16 +32,12 @@ def read_csv(
 
 def _common_schema(pieces: DataFrame) -> StructType:
     """The columns of all files, each with the narrowest type that fits it in every file."""
-    kind = F.col("inferred_type")
-    common = (
-        F.when(F.min(kind) == F.max(kind), F.min(kind))
-        .when(F.bool_and(kind.isin("bigint", "double")), "double")
-        .otherwise("string")
-    )
+    common = common_type(F.col("inferred_type"))
     columns = (
         infer_schemas(pieces)
         .groupBy("column_name")
         .agg(F.min("position").alias("position"), common.alias("kind"))
+        .fillna({"kind": "string"})
         .orderBy("position", "column_name")
         .take(_MAX_COLUMNS + 1)
     )

@@ -43,7 +43,7 @@ def connection_options(spark: SparkSession, or_embedded: bool = False) -> dict[s
     Path(folder.path).mkdir(parents=True)
     properties = spark._jvm.java.lang.System.getProperties()
     properties.putIfAbsent("derby.stream.error.file", f"{folder.path}/derby.log")
-    return {"url": f"jdbc:derby:{folder.path}/data;create=true", "numPartitions": "1"}
+    return {"url": f"jdbc:derby:{folder.path}/data;create=true"}
 
 
 @dataclass(frozen=True)

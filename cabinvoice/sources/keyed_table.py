@@ -68,7 +68,7 @@ class KeyedTable:
         """
         snapshots, changes = self._live_folders(before)
         if matching is not None and (snapshots or changes):
-            matching = broadcast_if_small(matching.distinct())
+            matching = broadcast_if_small(matching)
 
         def scan(schema: StructType, paths: list[str]) -> DataFrame:
             if not paths:

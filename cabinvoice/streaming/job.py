@@ -1,10 +1,14 @@
 """What all the streaming jobs share."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from cabinvoice.session import overridden
+
 
 class StreamJob(ABC):
     """A stream that keeps its tables and its progress under one folder.
@@ -15,6 +19,9 @@ class StreamJob(ABC):
 
     output_mode = "append"
 
+    # Spark settings that apply to this stream only.
+    settings: Mapping[str, Any] = {}
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
@@ -34,14 +41,16 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run at an interval such as '1 minute' or, without one, until nothing is waiting."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
+        writer = (
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/progress")
             .foreachBatch(lambda batch, batch_id: self.store(batch, batch_id + 1))
             .trigger(**trigger)
-            .start()
         )
+        # A stream runs on a copy of the session, taken when it starts.
+        with overridden(self.spark, self.settings):
+            return writer.start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process everything that is waiting, stop, and return the result."""

@@ -15,12 +15,17 @@ from cabinvoice.streaming.job import StreamJob
 
 _HOURS = "hour_start timestamp, airline string, judgements long, delay_mentions long"
 
+# Rows are counted before the shuffle, so the state is small however fast they arrive. Every state
+# partition writes files in every batch, and a cluster's usual number would mostly stay empty.
+_SMALL_STATE = {"spark.sql.shuffle.partitions": 4}
+
 
 class HourlyDelays(StreamJob):
     """Judgements and delay mentions per UTC hour and airline. Late rows correct their own hour."""
 
     columns = ("judged_at", "airline", "text")
     output_mode = "update"
+    settings = _SMALL_STATE
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
@@ -53,6 +58,7 @@ class TopReasons(StreamJob):
 
     columns = ("airline", "airline_sentiment", "negativereason")
     output_mode = "complete"
+    settings = _SMALL_STATE
 
     def __init__(self, spark: SparkSession, folder: str, k: int = 5):
         super().__init__(spark, folder)

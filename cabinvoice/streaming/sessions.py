@@ -48,7 +48,8 @@ class AnnotatorSessions(StreamJob):
         self._counted.append_once(new.select("judgement_id"), f"batch-{number}")
 
     def _changes(self, spans: DataFrame, number: int) -> DataFrame:
-        stored = checkpoint(self._sessions.read(before=number, matching=spans.select("worker_id")))
+        active = spans.select("worker_id").distinct()
+        stored = checkpoint(self._sessions.read(before=number, matching=active))
         merged = merge_spans(stored.unionByName(spans), "worker_id", self._gap)
         # Sessions only ever grow, so one with the same start and size is unchanged.
         return (
