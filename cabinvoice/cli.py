@@ -99,7 +99,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("source", help="the folder to watch: CSV for ingest, otherwise Parquet")
     stream.add_argument("output", help="the folder of the job's tables and progress")
     stream.add_argument("--data", default=".", help=f"for classify and accuracy: {_DATA_HELP}")
-    stream.add_argument("--every", help="such as '1 minute'; by default catch up and stop")
+    stream.add_argument("--every", help="such as '1 minute'; by default catch up and print")
     return parser
 
 
@@ -182,6 +182,7 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
             job = _FEEDBACK_STREAMS[name](spark, options.output)
             source = watch_parquet(spark, options.source, schemas.FEEDBACK)
     job.start(source, options.every).awaitTermination()
+    job.read().show(truncate=60)
 
 
 def _deliver(result: DataFrame, options: argparse.Namespace) -> None:

@@ -88,25 +88,25 @@ def _fit_block(
 ) -> _BlockFit:
     """Refit one block. `explained` holds each block's part of a tweet's fitted value."""
     own_part = F.coalesce(F.try_element_at("explained", F.lit(block)), F.lit(0.0))
-    rows = examples.withColumns(
-        {
-            "own_words": F.filter("words", lambda word: F.pmod(F.hash(word), blocks) == block),
-            "label": F.col("residual") + own_part,
-        }
-    )
+    own_words = F.col("words")
+    if blocks > 1:
+        own_words = F.filter(own_words, lambda word: F.pmod(F.hash(word), blocks) == block)
+    rows = examples.withColumns({"own_words": own_words, "label": F.col("residual") + own_part})
     vectorizer = CountVectorizer(
         inputCol="own_words", outputCol="features", minDF=min_rows, vocabSize=2**31 - 1
     ).fit(rows)
     rows = vectorizer.transform(rows)
+    training, labels = checkpoint_with(
+        rows.select("features", "label"), size=F.count("*"), deviation=F.stddev("label")
+    )
     # MLlib averages the errors and divides its penalty by the deviation of the labels.
-    size, deviation = rows.agg(F.count("*"), F.stddev("label")).first()
     model = LinearRegression(
-        regParam=penalty * (deviation or 0) / size,
+        regParam=penalty * (labels["deviation"] or 0) / labels["size"],
         standardization=False,
         solver="l-bfgs",
         tol=3e-4,
         maxIter=500,
-    ).fit(rows)
+    ).fit(training)
 
     part = F.col("prediction") - model.intercept
     others = F.map_filter("explained", lambda number, _: number != block)

@@ -29,6 +29,8 @@ def build_session(master: str | None = None, config: dict[str, str] | None = Non
             "spark.sql.adaptive.enabled": "true",
             "spark.sql.adaptive.skewJoin.enabled": "true",
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+            # Recording every expression's call site slows down building large plans.
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
             **(config or {}),
         }
     )

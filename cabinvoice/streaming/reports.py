@@ -14,6 +14,7 @@ from cabinvoice.sources.tables import ParquetTable
 from cabinvoice.streaming.job import StreamJob
 
 _HOURS = "hour_start timestamp, airline string, judgements long, delay_mentions long"
+_RANKING = "airline string, negativereason string, reason_count long, rank long"
 
 # Rows are counted before the shuffle, so the state is small however fast they arrive. Every state
 # partition writes files in every batch, and a cluster's usual number would mostly stay empty.
@@ -63,7 +64,8 @@ class TopReasons(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, k: int = 5):
         super().__init__(spark, folder)
         self._k = k
-        self._ranking = ParquetTable(spark, f"{folder}/ranking")
+        self._ranking = ParquetTable(spark, f"{folder}/ranking", StructType.fromDDL(_RANKING))
+        self._ranking.create_if_absent(self._ranking.schema)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return reason_counts(stream)

@@ -130,6 +130,16 @@ def test_damaged_utf16_loses_only_the_damaged_units(spark, encoding):
     assert found == [brute_force.decode(content) for content in files]
 
 
+def test_damaged_utf8_is_recognised_and_repaired_as_python_does(spark):
+    # Deliberately corrupted: cut, overlong, surrogate and out-of-range sequences.
+    dice, choices = random.Random(6), b",\x00\x80\x90\xa0\xbf\xc0\xc3\xe0\xe2\xed\xf0\xf4\xf5"
+    files = [bytes(dice.choices(choices, k=dice.randrange(6))) for _ in range(4000)]
+    files += [b"\xef\xbb\xbf" + content for content in files]
+    decoding = encodings.decode(value(), encodings.detect_encoding(value()))
+    for content, decoded in zip(files, applied(spark, decoding, files, "binary")):
+        assert decoded == brute_force.decode(content), content
+
+
 def test_records_and_cells_split_as_in_the_csv_module(spark):
     texts = random_texts([",", ",", "\n", "\r\n", "\r", '"', '""', "a", " ", "\\", "😡"], 4000)
     found = applied(spark, F.transform(cells.split_records(value()), cells.split_cells), texts)

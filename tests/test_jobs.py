@@ -13,6 +13,7 @@ from cabinvoice.sources import folders
 from cabinvoice.sources.dataset import Dataset
 from cabinvoice.sources.deliveries import unpack
 from cabinvoice.sources.tables import ParquetTable
+from cabinvoice.streaming import ingest as file_stream
 from tests import brute_force
 from tests.support import Stopped, assert_same, at, feedback_of, frame, rows, stop_at_call
 
@@ -110,7 +111,7 @@ def test_a_refresh_that_keeps_being_stopped_ends_with_the_same_outputs(
     data = Dataset(spark, odd_data)
     arguments = spark, unpack(data.feedback_files()), data.gold(), classifier, str(tmp_path)
     # First after the exports are in the table but before the stream has noted it, then in a report.
-    stop_at_call(monkeypatch, folders, "write_once", call=3)
+    stop_at_call(monkeypatch, file_stream, "report_problems", call=1)
     stop_at_call(monkeypatch, ParquetTable, "replace", call=6)
     for _ in range(2):
         with pytest.raises(Exception, match="stopped in"):

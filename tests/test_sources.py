@@ -106,6 +106,16 @@ def test_a_named_load_is_completed_but_never_doubled(spark, tmp_path, monkeypatc
     assert_same(table.read(), spark.range(50))
 
 
+def test_replacing_destroys_nothing_even_when_it_fails(spark, tmp_path):
+    table = ParquetTable(spark, str(tmp_path / "numbers"))
+    table.replace(spark.range(5))
+    with pytest.raises(Exception, match="bad row"):
+        table.replace(spark.range(1).select(F.raise_error("bad row").cast("long").alias("id")))
+    assert_same(table.read(), spark.range(5))
+    table.replace(spark.range(2))
+    assert_same(spark.read.parquet(f"{table.path}.previous/*"), spark.range(5))
+
+
 @pytest.mark.parametrize("step", [1, 2, 3])
 def test_a_stopped_rewrite_is_finished_by_the_next(spark, tmp_path, monkeypatch, step):
     table = ParquetTable(spark, str(tmp_path / "numbers"))
