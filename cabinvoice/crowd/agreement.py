@@ -5,7 +5,7 @@ from itertools import permutations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabinvoice.crowd.covotes import PAIR, covotes, crowded_tweets
+from cabinvoice.crowd.covotes import PAIR, covotes
 from cabinvoice.crowd.votes import is_answer, latest_votes, ordinary_votes
 from cabinvoice.functions.labels import LABELS
 from cabinvoice.session import checkpoint
@@ -56,7 +56,7 @@ def agreement_by_pair(feedback: DataFrame) -> DataFrame:
     )
     kappa = F.try_divide(wide(shared) * agreeing - by_chance, wide(shared) * shared - by_chance)
     return (
-        covotes(crowded_tweets(votes).attach(votes))
+        covotes(votes)
         .groupBy(*PAIR)
         .agg(shared.alias("shared"), agreeing.alias("agreeing"), kappa.alias("kappa"))
     )

@@ -21,12 +21,12 @@ def crowded_tweets(votes: DataFrame) -> Lookup:
 
 
 def covotes(votes: DataFrame) -> DataFrame:
-    """(tweet_id, worker_a, answer_a, worker_b, answer_b), with worker_a below worker_b.
-
-    `votes` carries `panels` from `crowded_tweets`, null for an ordinary tweet.
-    """
+    """(tweet_id, worker_a, answer_a, worker_b, answer_b), with worker_a below worker_b."""
+    crowded = crowded_tweets(votes)
+    if crowded.table.isEmpty():
+        return uncrowded_covotes(votes)
     panels = F.coalesce("panels", F.lit(1))
-    seats = votes.select(
+    seats = crowded.attach(votes).select(
         "tweet_id",
         "worker_id",
         "answer",
@@ -35,8 +35,22 @@ def covotes(votes: DataFrame) -> DataFrame:
     )
     one = seats.toDF("tweet_id", "worker_a", "answer_a", "panel_a", "panel_b")
     other = seats.toDF("tweet_id", "worker_b", "answer_b", "panel_b", "panel_a")
+    # Adaptive execution would size the tasks by their small input rather than their large output.
+    tasks = int(votes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    meeting = ["tweet_id", "panel_a", "panel_b"]
+    return _meet(one.repartition(tasks, *meeting), other.repartition(tasks, *meeting), meeting)
+
+
+def uncrowded_covotes(votes: DataFrame) -> DataFrame:
+    """`covotes` for votes on tweets that are known to fit one panel."""
+    answers = votes.select("tweet_id", "worker_id", "answer")
+    one, other = (answers.toDF("tweet_id", f"worker_{side}", f"answer_{side}") for side in "ab")
+    return _meet(one, other, ["tweet_id"])
+
+
+def _meet(one: DataFrame, other: DataFrame, keys: list[str]) -> DataFrame:
     return (
-        one.join(other.hint("merge"), ["tweet_id", "panel_a", "panel_b"])
+        one.join(other.hint("merge"), keys)
         .where(F.col("worker_a") < F.col("worker_b"))
-        .drop("panel_a", "panel_b")
+        .select("tweet_id", "worker_a", "answer_a", "worker_b", "answer_b")
     )

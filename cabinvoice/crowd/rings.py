@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabinvoice.crowd.covotes import PAIR, covotes, crowded_tweets
+from cabinvoice.crowd.covotes import PAIR, covotes, crowded_tweets, uncrowded_covotes
 from cabinvoice.crowd.votes import ordinary_votes
 from cabinvoice.operators.components import connected_components
 from cabinvoice.operators.joins import Lookup
@@ -33,7 +33,7 @@ def find_links(votes: DataFrame, min_shared: int, min_percent: int) -> DataFrame
     """Exactly the linked pairs (worker_a, worker_b), without pairing a whole crowd."""
     crowded = crowded_tweets(votes)
     marked = crowded.attach(votes)
-    meetings = covotes(marked.where(F.col("panels").isNull()))
+    meetings = uncrowded_covotes(marked.where(F.col("panels").isNull()))
     if not crowded.table.isEmpty():
         in_crowds = checkpoint(marked.where(F.col("panels").isNotNull()))
         candidates = meetings.select(*PAIR).union(_met_in_small_crowds(in_crowds, min_shared))
@@ -53,7 +53,7 @@ def _met_in_small_crowds(in_crowds: DataFrame, min_shared: int) -> DataFrame:
     places = in_crowds.withColumn("place", F.row_number().over(by_crowd))
     set_aside = places.where(F.col("place") < min_shared)
     kept = checkpoint(in_crowds.join(set_aside, ["tweet_id", "worker_id"], "anti").drop("panels"))
-    return covotes(crowded_tweets(kept).attach(kept)).select(*PAIR)
+    return covotes(kept).select(*PAIR)
 
 
 def _meetings_of(pairs: DataFrame, votes: DataFrame) -> DataFrame:

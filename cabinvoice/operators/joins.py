@@ -65,7 +65,7 @@ class _Salt:
         return self._with_shard(table, F.explode(F.sequence(F.lit(0), F.col("_shards") - 1)))
 
     def _with_shard(self, rows: DataFrame, shard: Column) -> DataFrame:
-        marked = rows.join(F.broadcast(self._hot), self._key, "left").fillna({"_shards": 1})
+        marked = join_on(rows, F.broadcast(self._hot), [self._key], "left").fillna({"_shards": 1})
         return marked.withColumn("_shard", shard).drop("_shards")
 
 

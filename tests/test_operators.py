@@ -35,8 +35,10 @@ def test_a_small_lookup_is_broadcast(skewed):
     assert "BroadcastHashJoin" in physical_plan(Lookup(values, "key").attach(facts))
 
 
-def test_a_large_lookup_spreads_its_hot_key(skewed, tight_limits):
+@pytest.mark.parametrize("hot_key", [0, None])
+def test_a_large_lookup_spreads_its_hot_key(skewed, tight_limits, hot_key):
     facts, values = skewed
+    facts = facts.replace({0: hot_key}, subset="key")
     joined = Lookup(values, "key").attach(facts)
     assert_same(joined, facts.join(values, "key", "left"))
     assert "SortMergeJoin" in physical_plan(joined)
