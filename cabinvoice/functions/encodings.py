@@ -30,7 +30,10 @@ def detect_encoding(content: Column) -> Column:
 
 
 def decode(content: Column, encoding: Column) -> Column:
-    """A file's text without its byte-order mark. Undecodable bytes become U+FFFD."""
+    """A file's text without its byte-order mark. Undecodable bytes become U+FFFD.
+
+    The encoding is one of utf-8, utf-8-sig, utf-16le, utf-16be and windows-1252.
+    """
     windows = F.translate(
         F.decode(content, "ISO-8859-1"),
         _WINDOWS_BYTES.decode("latin-1"),

@@ -79,16 +79,10 @@ def _complaint_words(feedback: DataFrame) -> DataFrame:
 def _shares(mixtures: DataFrame, names: list[list[str]]) -> DataFrame:
     strongest = F.array_max("mixture")
     topic = F.when(strongest > 0, F.array_position("mixture", strongest) - 1).cast("int")
+    words = F.get(F.lit(names).cast("array<array<string>>"), "topic")
+    share = F.col("complaints") / F.sum("complaints").over(Window.partitionBy("airline"))
     return (
         mixtures.groupBy(topic.alias("topic"), "airline")
         .agg(F.count("*").alias("complaints"))
-        .select(
-            "topic",
-            F.get(F.lit(names).cast("array<array<string>>"), "topic").alias("words"),
-            "airline",
-            "complaints",
-            (F.col("complaints") / F.sum("complaints").over(Window.partitionBy("airline"))).alias(
-                "share"
-            ),
-        )
+        .select("topic", words.alias("words"), "airline", "complaints", share.alias("share"))
     )

@@ -12,6 +12,7 @@ from cabinvoice.statements import statement
 from cabinvoice.streaming.accuracy import RunningAccuracy
 from cabinvoice.streaming.classify import ClassifiedFeedback
 from cabinvoice.streaming.consensus import LiveConsensus
+from cabinvoice.streaming.ingest import FileIngest
 from cabinvoice.streaming.replay import watch_parquet
 from cabinvoice.streaming.reports import HourlyDelays, TopReasons
 from cabinvoice.streaming.sessions import AnnotatorSessions
@@ -82,3 +83,22 @@ def test_a_late_judgement_joins_two_sessions(spark, tmp_path):
 
     assert_same(after((1, start), (3, end)), [(1, start, start, 1, None), (1, end, end, 1, None)])
     assert_same(after((2, middle), (3, end)), [(1, start, end, 3, 1800.0)])
+
+
+def test_a_running_ingest_reports_a_refused_file_and_goes_on(spark, tmp_path):
+    exports = tmp_path / "exports"
+    exports.mkdir()
+    job = FileIngest(spark, str(tmp_path / "job"))
+    query = job.start(job.watch(str(exports)), every="200 milliseconds")
+    try:
+        # Made-up exports; the second repeats a header and the third repeats the first.
+        for file_id, content in enumerate(["text\nhello\n", "text,TEXT\na,b\n", "text\nhello\n"]):
+            (tmp_path / "upload").write_text(content)
+            (tmp_path / "upload").rename(exports / f"{file_id}__day.csv")
+            # The first wait may end on a listing that began before the file appeared.
+            query.processAllAvailable()
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_same(job.read().select("file_id", "text"), [(0, "hello"), (2, "hello")])
+    assert rows(job.problems.read()) == [(1, "1__day.csv", "header_collision", 1)]
