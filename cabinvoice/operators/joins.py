@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, StringType, StructType
 
 from cabinvoice.functions.numbers import total
 from cabinvoice.session import checkpoint, checkpoint_with
@@ -27,14 +27,25 @@ def join_on(
 
 
 def row_bytes(rows: DataFrame) -> Column:
-    """What a row takes in a broadcast: a header, a word per column and its strings."""
-    size = F.lit(8 * (len(rows.columns) + 1)).cast("long")
-    for field in rows.schema:
-        if not isinstance(field.dataType, AtomicType):
-            raise TypeError(f"Cannot measure the nested column {field.name}")
-        if isinstance(field.dataType, (StringType, BinaryType)):
-            size += F.coalesce(F.octet_length(field.name), F.lit(0))
-    return size
+    """What a row takes in a broadcast: a header, a word per value and its strings."""
+    sizes = (_value_bytes(F.col(field.name), field.dataType) for field in rows.schema)
+    return sum(sizes, F.lit(8).cast("long"))
+
+
+def _value_bytes(value: Column, kind: DataType) -> Column | int:
+    if isinstance(kind, (StringType, BinaryType)):
+        return 8 + F.coalesce(F.octet_length(value), F.lit(0))
+    if isinstance(kind, AtomicType):
+        return 8
+    if isinstance(kind, StructType):
+        return 16 + sum(_value_bytes(value[field.name], field.dataType) for field in kind)
+    if isinstance(kind, ArrayType):
+        header = F.lit(24).cast("long")
+        whole = F.aggregate(
+            value, header, lambda size, item: size + _value_bytes(item, kind.elementType)
+        )
+        return F.coalesce(whole, header)
+    raise TypeError(f"Cannot measure values of type {kind.simpleString()}")
 
 
 def _measure(table: DataFrame) -> tuple[DataFrame, bool]:
@@ -49,12 +60,15 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 
 
 class _Salt:
-    """Spreads each hot key of a table over as many shards as its rows need."""
+    """Spreads each hot key of a table over as many shards as its rows need.
 
-    def __init__(self, rows: DataFrame, key: str):
-        self._key = key
-        shards = F.ceil(F.count("*") / ROWS_PER_SHARD.get(rows.sparkSession)).alias("_shards")
-        hot = rows.groupBy(key).agg(shards).where(F.col("_shards") > 1)
+    `counts` has two columns: the key and its number of rows.
+    """
+
+    def __init__(self, counts: DataFrame):
+        self._key, count = counts.columns
+        shards = F.ceil(F.col(count) / ROWS_PER_SHARD.get(counts.sparkSession))
+        hot = counts.select(self._key, shards.alias("_shards")).where(F.col("_shards") > 1)
         self._hot = checkpoint(hot.orderBy(F.desc("_shards")).limit(_MAX_HOT_KEYS))
 
     def scatter(self, rows: DataFrame) -> DataFrame:
@@ -70,16 +84,23 @@ class _Salt:
 
 
 class Lookup:
-    """A table with one row per key, stored and measured once for joining to other rows."""
+    """A table with one row per key, stored and measured once for joining to other rows.
 
-    def __init__(self, table: DataFrame, key: str):
-        self._key = key
+    `count` may name a column that says how many of those rows have the key. Hot keys are then
+    known without reading the rows once more.
+    """
+
+    def __init__(self, table: DataFrame, key: str, count: str | None = None):
+        self._key, self._count = key, count
         self.table, self._is_small = _measure(table)
 
     def attach(self, rows: DataFrame, how: str = "left") -> DataFrame:
         if self._is_small:
             return rows.join(F.broadcast(self.table), self._key, how)
-        salt = _Salt(rows, self._key)
+        if self._count:
+            salt = _Salt(self.table.select(self._key, self._count))
+        else:
+            salt = _Salt(rows.groupBy(self._key).count())
         joined = salt.scatter(rows).join(salt.replicate(self.table), [self._key, "_shard"], how)
         return joined.drop("_shard")
 
@@ -102,7 +123,7 @@ class RepeatedJoin:
             self._salt = None
             layout = [next_key]
         else:
-            self._salt = _Salt(rows, key)
+            self._salt = _Salt(rows.groupBy(key).count())
             rows, layout = self._salt.scatter(rows), [key, "_shard"]
         # Adaptive execution leaves cached partitions alone, so their number is chosen here.
         tasks = max(spark.sparkContext.defaultParallelism, row_count // _CACHED_ROWS_PER_TASK)

@@ -19,10 +19,10 @@ class Dataset:
         return self._read("feedback", schemas.FEEDBACK)
 
     def feedback_files(self) -> DataFrame:
-        return self._spread(self._read("feedback_files", schemas.DELIVERIES), "file_id")
+        return spread(self._read("feedback_files", schemas.DELIVERIES), "file_id")
 
     def gold(self) -> DataFrame:
-        return self._spread(self._read("gold", schemas.GOLD), "row_id")
+        return spread(self._read("gold", schemas.GOLD), "row_id")
 
     def gold_files(self) -> DataFrame:
         return self._read("gold_files", schemas.DELIVERIES)
@@ -42,10 +42,11 @@ class Dataset:
     def _read(self, name: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.path(name))
 
-    def _spread(self, table: DataFrame, key: str) -> DataFrame:
-        """Give every core a share of a small table whose rows are costly to process.
 
-        A table that is large enough to occupy the cluster by itself is not shuffled.
-        """
-        cores = self.spark.sparkContext.defaultParallelism
-        return table.repartition(cores, key) if 2 * table.rdd.getNumPartitions() <= cores else table
+def spread(table: DataFrame, key: str) -> DataFrame:
+    """Give every core a share of a small table whose rows are costly to process.
+
+    A table that is large enough to occupy the cluster by itself is not shuffled.
+    """
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table.repartition(cores, key) if 2 * table.rdd.getNumPartitions() <= cores else table
