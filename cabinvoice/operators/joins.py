@@ -83,11 +83,22 @@ class _Salt:
         return marked.withColumn("_shard", shard).drop("_shards")
 
 
+def salted_join(
+    rows: DataFrame, table: DataFrame, key: str, how: str, count: str | None = None
+) -> DataFrame:
+    """Join a stored table with one row per key by a shuffle that spreads the rows' hot keys.
+
+    `count` may name a column of the table that says how many rows have the key. Hot keys are then
+    known without reading the rows once more.
+    """
+    salt = _Salt(table.select(key, count) if count else rows.groupBy(key).count())
+    return salt.scatter(rows).join(salt.replicate(table), [key, "_shard"], how).drop("_shard")
+
+
 class Lookup:
     """A table with one row per key, stored and measured once for joining to other rows.
 
-    `count` may name a column that says how many of those rows have the key. Hot keys are then
-    known without reading the rows once more.
+    It is broadcast if it is small, and otherwise joined by `salted_join` with the given `count`.
     """
 
     def __init__(self, table: DataFrame, key: str, count: str | None = None):
@@ -97,12 +108,7 @@ class Lookup:
     def attach(self, rows: DataFrame, how: str = "left") -> DataFrame:
         if self._is_small:
             return rows.join(F.broadcast(self.table), self._key, how)
-        if self._count:
-            salt = _Salt(self.table.select(self._key, self._count))
-        else:
-            salt = _Salt(rows.groupBy(self._key).count())
-        joined = salt.scatter(rows).join(salt.replicate(self.table), [self._key, "_shard"], how)
-        return joined.drop("_shard")
+        return salted_join(rows, self.table, self._key, how, self._count)
 
 
 class RepeatedJoin:
