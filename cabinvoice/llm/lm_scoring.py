@@ -20,7 +20,7 @@ from cabinvoice.llm.ragged import from_binaries, offsets_of, rows_of, to_binarie
 from cabinvoice.llm.subwords import SUBWORD_BLOCK_BYTES, SubwordEncoder
 from cabinvoice.llm.tasks import Columns, blocks, map_blocks, map_texts, store, text_or_empty
 from cabinvoice.llm.words import Words
-from cabinvoice.operators.joins import Lookup
+from cabinvoice.operators.joins import salted_join
 
 # With this, a number of common words bounds the bytes that travel with every task.
 _COMMON_WORD_BYTES = 48
@@ -166,7 +166,7 @@ def _encode(encoder: SubwordEncoder, common: pa.Table, block: pa.RecordBatch) ->
 
 def _rare_evidence(encoded: DataFrame, vocabulary: DataFrame) -> DataFrame:
     uses = encoded.select("row", F.explode("rare").alias("word"))
-    known = Lookup(vocabulary, "word").attach(uses, "inner")
+    known = salted_join(uses, vocabulary, "word", "inner")
     return known.groupBy("row").agg(
         F.count("*").alias("rare_known"),
         F.sum(F.log10(2 * F.col("count") + 1)).alias("rare_evidence"),

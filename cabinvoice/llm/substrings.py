@@ -21,7 +21,7 @@ from cabinvoice.llm.fm_index import FmIndex
 from cabinvoice.llm.ragged import offsets_of, ranges, run_offsets
 from cabinvoice.llm.tasks import Columns, map_blocks, map_groups, map_texts, store, store_with_total
 from cabinvoice.llm.words import Words, word_bounds
-from cabinvoice.operators.joins import Lookup
+from cabinvoice.operators.joins import Lookup, salted_join
 
 # Windows per passage. Short passages give a backward search many texts to advance at once.
 _PASSAGE_WINDOWS = 256
@@ -154,7 +154,7 @@ def _passages(runs: DataFrame) -> DataFrame:
     shared = anchors.where("leader < latest").select(
         "anchor", "leader", "runs", F.xxhash64("leader", "section").alias("block")
     )
-    routed = Lookup(shared, "anchor", "runs").attach(runs, "inner")
+    routed = salted_join(runs, store(shared), "anchor", "inner", "runs")
     leads = (F.col("doc_id") == F.col("leader")).alias("leads")
     stretch = F.floor(F.col("first") / _PASSAGE_WINDOWS).alias("stretch")
     return routed.groupBy("doc_id", "version", "block", leads, stretch).agg(
