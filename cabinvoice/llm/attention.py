@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from cabinvoice.llm.ragged import offsets_of, ranges, rows_of
+from cabinvoice.llm.ragged import offsets_of, ranges, rows_of, run_offsets
 
 Arrays = dict[str, np.ndarray]
 
@@ -29,8 +29,8 @@ class Architecture:
 
     context: int = 32
     width: int = 16
-    hidden: int = 32
-    classes: int = 64
+    hidden: int = 16
+    classes: int = 32
 
     def __post_init__(self) -> None:
         if min(self.context, self.width, self.hidden, self.classes) < 2:
@@ -147,12 +147,10 @@ class AttentionModel:
         d_embedded = d_hidden @ weights["own"].T + d_queries @ weights["query"].T
         d_embedded += (attention.mT @ d_attended + d_scores.mT @ queries).reshape(own.shape)
 
-        rows, row = np.unique(inputs.ravel(), return_inverse=True)
-        cells = row[:, None] * own.shape[1] + np.arange(own.shape[1])
-        d_embedding = np.bincount(cells.ravel(), d_embedded.ravel()).reshape(len(rows), -1)
+        rows, d_embedding = _sums_by_row(inputs.ravel(), d_embedded)
         distances = np.maximum(_distances(context, context), 0)
         return rows, {
-            "embedding": d_embedding.astype(own.dtype),
+            "embedding": d_embedding,
             "query": own.T @ d_queries,
             "distance": np.bincount(distances.ravel(), d_scores.sum(axis=0).ravel()),
             "own": own.T @ d_hidden,
@@ -233,3 +231,14 @@ def _exponentiated(logits: np.ndarray) -> np.ndarray:
 def _row_sums(matrix: np.ndarray) -> np.ndarray:
     """A product sums short rows several times faster than `sum` does."""
     return matrix @ np.ones(matrix.shape[1], matrix.dtype)
+
+
+def _sums_by_row(rows: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct rows, and the sum of the vectors that belong to each."""
+    in_order = np.sort(rows)
+    distinct = in_order[run_offsets(in_order)[:-1]]
+    shape = len(distinct), vectors.shape[1]
+    cells = np.empty((distinct[-1] + 1, shape[1]), np.intp)
+    cells[distinct] = np.arange(shape[0] * shape[1]).reshape(shape)
+    sums = np.bincount(cells.take(rows, axis=0).ravel(), vectors.ravel())
+    return distinct, sums.reshape(shape).astype(vectors.dtype)
