@@ -44,7 +44,10 @@ def to_binaries(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
-def from_binaries(binaries: pa.BinaryArray, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
-    parts = binaries.to_pylist()
-    lengths = [len(part) // dtype.itemsize for part in parts]
-    return np.frombuffer(b"".join(parts), dtype), offsets_of(lengths)
+def from_binaries(binaries: pa.Array, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The raw bytes of strings or binaries without nulls as values, with no copy made."""
+    binaries = binaries.cast(pa.binary())
+    _, offsets, data = binaries.buffers()
+    offsets = np.frombuffer(offsets, np.int32)[binaries.offset :][: len(binaries) + 1].astype(int)
+    values = np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]].view(dtype)
+    return values, (offsets - offsets[0]) // dtype.itemsize

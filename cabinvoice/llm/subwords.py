@@ -1,4 +1,4 @@
-"""Token ids by a byte-level BPE vocabulary, with each distinct word of a block encoded once."""
+"""Token ids by a byte-level BPE vocabulary, with each distinct word of a task encoded once."""
 
 import os
 from functools import cached_property
@@ -7,14 +7,15 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
 from cabinvoice.llm.ragged import from_binaries, from_lists, offsets_of, to_binaries, to_lists
 
-# Large blocks pay off here: the share of distinct words falls as a block grows.
-SUBWORD_BLOCK_BYTES = 12 << 20
+SUBWORD_BLOCK_BYTES = 8 << 20
 
-_WORDS_PER_CALL = 1024
+_REMEMBERED_BYTES = 32 << 20
+_WORDS_PER_CALL = 64
 
 # The byte before the last in the UTF-8 form of every white space character beyond ASCII.
 _WIDE_SPACE_BYTES = [0x80, 0x81, 0x9A, 0xC2]
@@ -30,36 +31,52 @@ class SubwordEncoder:
         path = path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
         self._definition = Path(path).read_text(encoding="utf-8")
         tokenizer = Tokenizer.from_str(self._definition)
-        splitter = tokenizer.pre_tokenizer
-        splits_words = isinstance(splitter, pre_tokenizers.ByteLevel) and splitter.use_regex
-        if tokenizer.normalizer or not splits_words or splitter.add_prefix_space:
+        if not _encodes_word_by_word(tokenizer):
             raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
         self.size: int = tokenizer.get_vocab_size()
-        # Byte-level vocabularies spell the space as Ġ.
-        spellings = map(tokenizer.id_to_token, range(self.size))
+        # Such a vocabulary spells each byte as one character, and the space as Ġ.
+        spellings = [tokenizer.id_to_token(number) for number in range(self.size)]
         self.opens_word = np.array([spelling.startswith("Ġ") for spelling in spellings])
+        self._token_bytes = np.array([len(spelling) for spelling in spellings], np.int32)
+        self._words, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.uint32()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(ids, offsets) of texts without nulls: the same ids as from encoding each text whole."""
-        data, offsets = from_binaries(texts.cast(pa.binary()), np.dtype(np.uint8))
-        cuts = _safe_cuts(data, offsets)
-        words = to_binaries(data, cuts).view(pa.string()).dictionary_encode()
+        data, offsets = from_binaries(texts, np.dtype(np.uint8))
+        is_cut = _between_tokens(data)
+        is_cut[offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        words = to_binaries(data, cuts).dictionary_encode()
         return self.encode_words(words.dictionary, words.indices, np.searchsorted(cuts, offsets))
 
     def encode_words(
         self, vocabulary: pa.Array, codes: np.ndarray | pa.Array, offsets: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """(ids, offsets) of texts that are given as lists of vocabulary entries."""
-        parts = [pa.array([], pa.list_(pa.uint32()))]
-        for start in range(0, len(vocabulary), _WORDS_PER_CALL):
-            words = vocabulary[start : start + _WORDS_PER_CALL].to_numpy(zero_copy_only=False)
-            encodings = self._tokenizer.encode_batch_fast(words.tolist(), add_special_tokens=False)
-            lists = [encoding.ids for encoding in encodings]
-            ids = np.fromiter(chain.from_iterable(lists), np.uint32)
-            parts.append(to_lists(ids, offsets_of(list(map(len, lists)))))
-        ids, word_offsets = from_lists(pa.concat_arrays(parts).take(codes))
+        if self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
+            # Common words turn up early, so the older half is worth more.
+            half = len(self._words) // 2
+            self._words, self._ids = self._words[:half], self._ids[:half]
+        vocabulary = vocabulary.cast(pa.binary())
+        places = pc.index_in(vocabulary, self._words).fill_null(-1).to_numpy().copy()
+        new = np.flatnonzero(places < 0)
+        places[new] = len(self._words) + np.arange(len(new))
+        self._words = pa.concat_arrays([self._words, vocabulary.take(new)])
+        self._ids = pa.concat_arrays([self._ids, self._tokenize(vocabulary.take(new))])
+        ids, word_offsets = from_lists(self._ids.take(places.take(codes)))
         return ids, word_offsets[offsets]
 
+    def _tokenize(self, words: pa.Array) -> pa.ListArray:
+        """Words that cannot share a token go to the tokenizer together, which is twice as fast."""
+        data, offsets = from_binaries(words, np.dtype(np.uint8))
+        is_cut = ~_between_tokens(data)[offsets]
+        is_cut[::_WORDS_PER_CALL] = True
+        runs = to_binaries(data, offsets[is_cut]).view(pa.string()).to_pylist()
+        encode = self._tokenizer.encode_batch_fast
+        lists = (encode([run], add_special_tokens=False)[0].ids for run in runs)
+        ids = np.fromiter(chain.from_iterable(lists), np.uint32)
+        return to_lists(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets))
+
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         # Spark already runs a task on every core.
@@ -70,12 +87,27 @@ class SubwordEncoder:
         return tokenizer
 
 
-def _safe_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Bytes that no token spans: where a text starts, and where white space follows a word."""
-    is_space = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = is_space[1:] & (data[:-1] > 0x20)
-    after_wide = np.flatnonzero(is_cut[1:] & (data >= 0x80)) + 1
-    is_cut[after_wide[np.isin(data[after_wide - 2], _WIDE_SPACE_BYTES)]] = False
-    is_cut[offsets] = True
-    return np.flatnonzero(is_cut)
+def _between_tokens(data: np.ndarray) -> np.ndarray:
+    """The gaps between bytes that no token spans: white space after anything else, and a comma
+    or full stop after a small letter. The two ends are not marked.
+    """
+    before, after = data[:-1], data[1:]
+    is_space = (after == 0x20) | ((after >= 0x09) & (after <= 0x0D))
+    is_stop = (after == ord(",")) | (after == ord("."))
+    is_gap = np.zeros(len(data) + 1, bool)
+    is_gap[1:-1] = is_space & (before > 0x20)
+    is_gap[1:-1] |= is_stop & (before >= ord("a")) & (before <= ord("z"))
+    after_wide = np.flatnonzero(is_gap[1:] & (data >= 0x80)) + 1
+    is_gap[after_wide[np.isin(data[after_wide - 2], _WIDE_SPACE_BYTES)]] = False
+    return is_gap
+
+
+def _encodes_word_by_word(tokenizer: Tokenizer) -> bool:
+    splitter = tokenizer.pre_tokenizer
+    if tokenizer.normalizer or not isinstance(splitter, pre_tokenizers.ByteLevel):
+        return False
+    for added in tokenizer.get_added_tokens_decoder().values():
+        spans_gap = _between_tokens(np.frombuffer(f"a{added.content}".encode(), np.uint8)).any()
+        if spans_gap or added.lstrip or added.rstrip or not added.content.isascii():
+            return False
+    return splitter.use_regex and not splitter.add_prefix_space

@@ -21,11 +21,13 @@ def encode():
 
 def test_encoding_word_by_word_equals_encoding_whole_texts(encode):
     spaces = [chr(point) for point in range(0x3001) if chr(point).isspace()]
-    parts = [*spaces, *" " * 20, *"\n" * 9, *"aé1.\0€😀", "the", "'s", "'ll", "<|endoftext|>"]
+    parts = [*spaces, *" " * 20, *"\n" * 9, *"aé1.,\0€😀", "the", "'s", "'ll", "<|endoftext|>"]
     chance = random.Random(0)
     texts = ["".join(chance.choices(parts, k=chance.randrange(12))) for _ in range(20_000)]
-    ids, offsets = SubwordEncoder().encode(pa.array(texts))
-    assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == list(map(encode, texts))
+    encoder = SubwordEncoder()
+    for block in ([""], texts[:500], texts, texts[:5]):
+        ids, offsets = encoder.encode(pa.array(block))
+        assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == list(map(encode, block))
 
 
 def test_a_tokenizer_of_another_kind_is_refused():
