@@ -72,8 +72,8 @@ _PRIOR = (
     ],
     # Layout: directly after a line, after a blank line or first, inside a code fence.
     [*[[30, 70, 0]] * 3, *[[80, 15, 5]] * 3],
-    # Ending: any other, a question mark, the end of the transcript.
-    [[98, 2, 0.001], [55, 38, 7], [75, 8, 17]] * 2,
+    # Ending: without and with a question mark, then the same for a transcript's last line.
+    [[98, 2, 0.001, 0.001], [55, 38, 3, 4], [75, 8, 15, 2]] * 2,
 )
 
 
@@ -107,7 +107,7 @@ def _describe(transcript: str) -> list[tuple[int, int, int, int, int]]:
             kind = meaning.get(_key(marker), _STRAY) if marker else _UNMARKED
             body = start + (marker.end() if kind < _STRAY else 0)
             layout = 2 if number in fenced else int(after_gap)
-            ending = 2 if start + len(text) == end else int(text.endswith("?"))
+            ending = text.endswith("?") + 2 * (start + len(text) == end)
             described.append((start, body, kind, layout, ending))
         start, after_gap = start + len(line) + 1, not text
     return described
