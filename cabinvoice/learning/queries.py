@@ -15,7 +15,8 @@ def learned_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn sentiment from the crowd, and label the experts' tweets with the saved model."""
     data, path = Dataset(spark, data_dir), new_work_folder(spark, "sentiment_model")
     text_model.train_sentiment(data.feedback()).save(path)
-    predictions, _ = text_model.evaluate(text_model.TextModel.load(path), data.gold(), GOLD_LABEL)
+    model = text_model.TextModel.load(spark, path)
+    predictions, _ = text_model.evaluate(model, data.gold(), GOLD_LABEL)
     predicted = F.col("predicted").alias("predicted_sentiment")
     return predictions.select("row_id", predicted, "confidence", GOLD_LABEL)
 

@@ -1,80 +1,130 @@
 """Predicting a label from a tweet's text with naive Bayes over words, word pairs and emoji.
 
-Training takes one pass over the distinct texts, and hashing the terms fixes the model's size
-whatever the vocabulary.
+Training takes one pass over the distinct texts. The model is two tables, so neither the number of
+terms nor the number of labels is limited. Logarithms are kept as whole millionths, which gives
+equal texts equal predictions in whatever order Spark adds them.
 """
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabinvoice.functions.labels import is_complaint, is_label, match_flag
+from cabinvoice.functions.labels import (
+    NEGATIVE,
+    NEUTRAL,
+    POSITIVE,
+    is_complaint,
+    is_label,
+    match_flag,
+)
+from cabinvoice.functions.numbers import MILLION
 from cabinvoice.functions.rules import EMOJI_POLARITY
-from cabinvoice.functions.text import clean_text, tokenize
-from cabinvoice.operators.ranking import largest_first
+from cabinvoice.functions.text import clean_text, fingerprint, tokenize
+from cabinvoice.operators.joins import Lookup
 from cabinvoice.session import checkpoint, checkpoint_with
 
 log = logging.getLogger(__name__)
 
-HASHED_TERMS = 1 << 16
+_SMOOTHING = 0.1
 
-# The model has a vector per label, so it offers only the commonest labels as answers.
-MAX_LABELS = 100
+# A term that every text has. Its evidence is each label's prior.
+_PRIOR_TERM = 0
+
+# A label for which every real term is evidence of 1, so that its sum counts a text's known terms.
+_COUNTER = -1
 
 
 @dataclass(frozen=True)
 class TextModel:
-    pipeline: PipelineModel
+    """`labels` is (label_id, label, per_term), what any known term costs under a label.
+
+    `terms` is (term, evidence), with what the term gives back to each label that it was seen with.
+    """
+
+    labels: DataFrame
+    terms: DataFrame
 
     @classmethod
-    def train(cls, examples: DataFrame, label: str) -> "TextModel":
-        """Learn `label` from `text`.
+    def train(cls, examples: DataFrame, label: str, otherwise: Sequence[str] = ()) -> "TextModel":
+        """Learn `label` from `text`. Without examples, the labels `otherwise` are equally likely
+        and the first is the answer.
 
         Repeats of a text and label weigh logarithmically, so that a test tweet which every
         annotator has seen cannot drown the others.
         """
-        distinct = examples.groupBy("text", F.col(label).alias("answer")).agg(
-            F.log1p(F.count("*")).alias("weight")
-        )
-        hashing = HashingTF(
-            inputCol="_terms", outputCol="features", numFeatures=HASHED_TERMS, binary=True
+        weight = F.log1p(F.count("*")).alias("weight")
+        distinct = examples.groupBy("text", F.col(label).alias("label")).agg(weight)
+        counts, figures = checkpoint_with(
+            _each_term(distinct).groupBy("term", "label").agg(F.sum("weight").alias("weight")),
+            size=F.count("*"),
         )
-        training = checkpoint(
-            hashing.transform(_with_terms(distinct)).select("features", "answer", "weight")
+        order = F.col("label")
+        if not figures["size"]:
+            if not otherwise:
+                raise ValueError(f"There are no examples of {label} to learn from")
+            counts = examples.sparkSession.range(_PRIOR_TERM, _PRIOR_TERM + 1).toDF("term")
+            given = F.lit(list(otherwise))
+            counts = counts.select("term", F.explode(given).alias("label"), F.lit(1).alias("weight"))
+            order = F.array_position(given, order)
+
+        is_real = F.col("term") != _PRIOR_TERM
+        mass = F.sum(F.when(is_real, F.col("weight")).otherwise(0))
+        per_term = -F.log(mass / _SMOOTHING + counts.select("term").distinct().count())
+        labels = counts.groupBy("label").agg(_points(per_term).alias("per_term")).orderBy(order)
+        labels = Lookup(labels.withColumn("label_id", F.monotonically_increasing_id()), "label")
+
+        gain = F.when(is_real, F.log1p(F.col("weight") / _SMOOTHING)).otherwise(F.log("weight"))
+        evidence = F.collect_list(F.struct("label_id", _points(gain).alias("points")))
+        counted = F.struct(
+            F.lit(_COUNTER).cast("long").alias("label_id"), is_real.cast("long").alias("points")
         )
-        totals = training.groupBy("answer").count().orderBy(largest_first("count", "answer"))
-        answers = [row.answer for row in totals.take(MAX_LABELS)]
-        if not answers:
-            raise ValueError(f"There are no examples of {label} to learn from")
-        index = F.array_position(F.lit(answers), F.col("answer")) - 1
-        indexed = training.withColumn("label", index).where(F.col("label") >= 0)
-        bayes = NaiveBayes(weightCol="weight", smoothing=0.1).fit(indexed)
-        naming = IndexToString(inputCol="prediction", outputCol="predicted", labels=answers)
-        return cls(PipelineModel([hashing, bayes, naming]))
+        terms = labels.attach(counts).groupBy("term")
+        return cls(labels.table, terms.agg(F.array_append(evidence, counted).alias("evidence")))
 
     @classmethod
-    def load(cls, path: str) -> "TextModel":
-        return cls(PipelineModel.load(path))
+    def load(cls, spark: SparkSession, path: str) -> "TextModel":
+        return cls(spark.read.parquet(f"{path}/labels"), spark.read.parquet(f"{path}/terms"))
 
     def save(self, path: str) -> None:
         """Save to a path that does not exist yet."""
-        self.pipeline.save(path)
+        self.labels.write.parquet(f"{path}/labels")
+        self.terms.write.parquet(f"{path}/terms")
 
     def predict(self, tweets: DataFrame) -> DataFrame:
         """Add `predicted` and `confidence`, the model's probability for it."""
-        confidence = F.array_max(vector_to_array("probability")).alias("confidence")
-        predictions = self.pipeline.transform(_with_terms(tweets))
-        return predictions.select(*tweets.columns, "predicted", confidence)
+        texts = tweets.select("text").fillna("").groupBy("text").agg(F.count("*").alias("_rows"))
+        digest = fingerprint(F.col("text"))
+        known = Lookup(self.terms, "term").attach(_each_term(texts.withColumn("_digest", digest)))
+        votes = known.select("_digest", "_rows", F.inline("evidence"))
+        sums = votes.groupBy("_digest", "_rows", "label_id").agg(F.sum("points").alias("points"))
+        tally = F.sort_array(F.collect_list(F.struct("label_id", "label", "points", "per_term")))
+        tallies = Lookup(self.labels, "label_id").attach(sums).groupBy("_digest", "_rows")
+
+        terms_known, options = F.col("tally")[0]["points"], F.slice("tally", 2, F.size("tally"))
+        scores = F.transform(options, lambda one: one["points"] + terms_known * one["per_term"])
+        odds = F.transform("scores", lambda score: F.exp((score - F.col("best")) / MILLION))
+        winner = F.get("tally", F.array_position("scores", F.col("best")).cast("int"))
+        answers = (
+            tallies.agg(tally.alias("tally"))
+            .withColumn("scores", scores)
+            .withColumn("best", F.array_max("scores"))
+            .select(
+                "_digest",
+                "_rows",
+                winner["label"].alias("predicted"),
+                (1 / F.aggregate(odds, F.lit(0.0), lambda a, b: a + b)).alias("confidence"),
+            )
+        )
+        answered = Lookup(answers, "_digest", "_rows").attach(tweets.withColumn("_digest", digest))
+        return answered.drop("_digest", "_rows")
 
 
 def train_sentiment(feedback: DataFrame) -> TextModel:
-    return TextModel.train(feedback.where(is_label("airline_sentiment")), "airline_sentiment")
+    labelled = feedback.where(is_label("airline_sentiment"))
+    return TextModel.train(labelled, "airline_sentiment", otherwise=(NEUTRAL, NEGATIVE, POSITIVE))
 
 
 def train_reasons(feedback: DataFrame) -> TextModel:
@@ -90,14 +140,20 @@ def evaluate(model: TextModel, tweets: DataFrame, truth: str) -> tuple[DataFrame
     return predictions, figures["accuracy"]
 
 
-def _with_terms(tweets: DataFrame) -> DataFrame:
-    """Add `_terms`. They are integers already, which reach MLlib far faster than strings."""
+def _points(logarithm: Column) -> Column:
+    return F.rint(logarithm * MILLION).cast("long")
+
+
+def _each_term(tweets: DataFrame) -> DataFrame:
+    """Replace `text` by one row for each of its distinct terms, as 64-bit hashes."""
     emoji = F.filter(F.lit(list(EMOJI_POLARITY)), lambda symbol: F.contains("text", symbol))
-    singles = F.transform(F.concat("_tokens", emoji), lambda term: F.hash(term))
+    singles = F.transform(F.concat("_tokens", emoji), lambda term: F.xxhash64(term))
     following = F.slice("_tokens", 2, F.size("_tokens"))
-    pairs = F.zip_with("_tokens", following, lambda one, other: F.hash(one, F.lit(" "), other))
+    pairs = F.zip_with("_tokens", following, lambda one, other: F.xxhash64(one, F.lit(" "), other))
+    terms = F.array_distinct(F.concat(singles, pairs, F.array(F.lit(_PRIOR_TERM).cast("long"))))
     return (
         tweets.withColumn("_cleaned", clean_text(F.col("text")))
         .withColumn("_tokens", tokenize("_cleaned"))
-        .withColumn("_terms", F.concat(singles, pairs))
+        .withColumn("term", F.explode_outer(terms))
+        .drop("text", "_cleaned", "_tokens")
     )

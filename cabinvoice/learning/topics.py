@@ -1,88 +1,94 @@
-"""Recurring themes in complaints, found by latent Dirichlet allocation."""
+"""Recurring themes in complaints, found as a mixture of word distributions.
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
+A tweet is too short to mix themes, so each has one (Nigam et al., "Text Classification from Labeled
+and Unlabeled Documents using EM", 2000). Every round of the fit reads every complaint. Words are
+hashed into buckets, which bounds the model without leaving any word out.
+"""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabinvoice.functions.labels import is_complaint
 from cabinvoice.functions.text import FUSED_WORDS, strip_urls
-from cabinvoice.session import checkpoint, checkpoint_with
-
-# A word takes part if this share of the complaints use it, up to a fixed number of words.
-MIN_WORD_SHARE = 0.002
-MAX_WORDS = 1 << 14
-
-# Online LDA learns from one mini-batch per update. Together they make at least one full pass.
-_UPDATES = 20
-_MIN_BATCH = 2_000
+from cabinvoice.learning.mixture import Mixture
+from cabinvoice.session import checkpoint
+from cabinvoice.settings import TOPIC_BUCKETS
 
 # Words of three letters or more that are not part of a handle or an HTML entity.
 _WORD = r"(?<![@&\p{L}\p{N}_])\p{L}[\p{L}']{2,}+"
 
 
 def complaint_topics(
-    feedback: DataFrame, topics: int = 12, shown_words: int = 8, seed: int = 0
+    feedback: DataFrame, topics: int = 12, shown_words: int = 8, seed: int = 0, rounds: int = 15
 ) -> DataFrame:
     """(topic, words, airline, complaints, share): the complaints that each theme leads.
 
     Each distinct text counts once per airline, so neither test tweets nor repeated judgements
-    shape the themes. Complaints without any common word have a null topic, and each airline's
-    shares add up to 1.
+    shape the themes. Only complaints without any usable word have a null topic, and each
+    airline's shares add up to 1.
     """
-    complaints, figures = checkpoint_with(_complaint_words(feedback), size=F.count("*"))
-    vectorizer = CountVectorizer(
-        inputCol="words",
-        outputCol="features",
-        binary=True,
-        vocabSize=MAX_WORDS,
-        minDF=max(2, int(MIN_WORD_SHARE * figures["size"])),
-    ).fit(complaints)
-    vocabulary = vectorizer.vocabulary
-    if vocabulary:
-        vectors = checkpoint(vectorizer.transform(complaints).drop("words"))
-        # A flat prior keeps short texts from locking on to whichever topic they start nearest to.
-        model = LDA(
-            k=topics,
-            seed=seed,
-            maxIter=_UPDATES,
-            subsamplingRate=min(1, max(1 / _UPDATES, _MIN_BATCH / figures["size"])),
-            learningOffset=1,
-            docConcentration=[1.0],
-            optimizeDocConcentration=False,
-        ).fit(vectors)
-        described = sorted(model.describeTopics(shown_words).collect())
-        names = [[vocabulary[index] for index in topic.termIndices] for topic in described]
-        mixtures = model.transform(vectors).select(
-            "airline", vector_to_array("topicDistribution").alias("mixture")
-        )
-    else:
-        names = []
-        mixtures = complaints.select("airline", F.lit([0.0]).alias("mixture"))
-    return _shares(mixtures, names)
+    buckets = TOPIC_BUCKETS.get(feedback.sparkSession)
+    hashed = F.transform("words", lambda word: F.pmod(F.hash(word), F.lit(buckets)))
+    complaints = checkpoint(_complaint_words(feedback).withColumn("buckets", hashed))
+    model = Mixture.random(buckets, topics, seed)
+    for _ in range(rounds):
+        model = _refit(model, complaints)
+
+    @F.arrow_udf("int")
+    def likeliest(texts: pa.Array) -> pa.Array:
+        return pa.array(model.memberships(texts).argmax(axis=1), pa.int32())
+
+    topic = F.when(F.size("words") > 0, likeliest("buckets")).alias("topic")
+    assigned = checkpoint(complaints.select(topic, "airline", "words"))
+    share = F.col("complaints") / F.sum("complaints").over(Window.partitionBy("airline"))
+    return (
+        assigned.groupBy("topic", "airline")
+        .agg(F.count("*").alias("complaints"))
+        .join(F.broadcast(_typical_words(assigned, shown_words)), "topic", "left")
+        .select("topic", "words", "airline", "complaints", share.alias("share"))
+    )
 
 
 def _complaint_words(feedback: DataFrame) -> DataFrame:
     texts = feedback.where(is_complaint()).select("airline", "text").dropna(subset="text")
     plain = F.replace(F.lower(strip_urls(F.col("text"))), F.lit("’"), F.lit("'"))
-    words = texts.distinct().select(
-        "airline", F.regexp_extract_all(plain, F.lit(_WORD), 0).alias("all_words")
-    )
-    stop_words = [*StopWordsRemover.loadDefaultStopWords("english"), *FUSED_WORDS]
-    remover = StopWordsRemover(
-        inputCol="all_words", outputCol="words", stopWords=stop_words, caseSensitive=True
-    )
-    return remover.transform(words).drop("all_words")
+    stop_words = " ".join([*StopWordsRemover.loadDefaultStopWords("english"), *FUSED_WORDS])
+    words = F.regexp_extract_all(plain, F.lit(_WORD), 0)
+    usable = F.array_except(words, F.split(F.lit(stop_words), " "))
+    return texts.distinct().select("airline", usable.alias("words"))
 
 
-def _shares(mixtures: DataFrame, names: list[list[str]]) -> DataFrame:
-    strongest = F.array_max("mixture")
-    topic = F.when(strongest > 0, F.array_position("mixture", strongest) - 1).cast("int")
-    words = F.get(F.lit(names).cast("array<array<string>>"), "topic")
-    share = F.col("complaints") / F.sum("complaints").over(Window.partitionBy("airline"))
+def _refit(model: Mixture, complaints: DataFrame) -> Mixture:
+    """One round of expectation maximisation. At most one row per bucket is gathered."""
+    topics = [f"topic_{number}" for number in range(model.topics)]
+
+    def expected_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = model.expected_counts(batch["buckets"] for batch in batches)
+        used = np.flatnonzero(counts.any(axis=1))
+        yield pa.record_batch([used, *counts[used].T], ["bucket", *topics])
+
+    schema = ", ".join(["bucket long", *(f"{name} double" for name in topics)])
+    per_task = complaints.select("buckets").mapInArrow(expected_counts, schema)
+    used, *counts = map(np.asarray, per_task.groupBy("bucket").sum(*topics).toArrow().columns)
+    return model.refitted(used, np.column_stack(counts))
+
+
+def _typical_words(assigned: DataFrame, shown_words: int) -> DataFrame:
+    """One row per topic, with the words that are both common in it and rare elsewhere."""
+    uses = assigned.select("topic", F.explode("words").alias("word"))
+    typicality = F.col("count") ** 2 / F.sum("count").over(Window.partitionBy("word"))
+    most_typical = Window.partitionBy("topic").orderBy(F.desc("typicality"), "word")
     return (
-        mixtures.groupBy(topic.alias("topic"), "airline")
-        .agg(F.count("*").alias("complaints"))
-        .select("topic", words.alias("words"), "airline", "complaints", share.alias("share"))
+        uses.groupBy("topic", "word")
+        .count()
+        .withColumn("typicality", typicality)
+        .withColumn("place", F.row_number().over(most_typical))
+        .where(F.col("place") <= shown_words)
+        .groupBy("topic")
+        .agg(F.sort_array(F.collect_list(F.struct("place", "word")))["word"].alias("words"))
     )

@@ -1,66 +1,81 @@
 """Learning a lexicon from the experts' labels by ridge regression on the words of each tweet.
 
-MLlib holds a model's coefficients in one vector. A vocabulary too large for that is hashed into
-blocks, and each block in turn is fitted to what the others leave unexplained (block coordinate
-descent) until the loss stops falling. No word is left out either way.
+The normal equations are solved by conjugate gradients with a diagonal preconditioner. The vectors
+are columns of a table with one row per word, so only a few sums leave the executors, whatever the
+size of the vocabulary. Centring the words and labels takes care of the intercept.
 """
 
-import math
-from functools import reduce
-from typing import NamedTuple
-
-import pyarrow as pa
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabinvoice.functions.labels import is_label, sign_of_label
+from cabinvoice.operators.joins import RepeatedJoin
 from cabinvoice.sentiment.classifier import with_tokens
 from cabinvoice.sentiment.evaluation import GOLD_LABEL
 from cabinvoice.session import checkpoint, checkpoint_with
-from cabinvoice.settings import MODEL_BLOCK_WORDS
-
-# Blocks are refitted until a sweep over all of them lowers the loss by less than this share.
-_SETTLED = 1e-4
-
-
-class _BlockFit(NamedTuple):
-    polarities: DataFrame
-    intercept: float
-    squared_polarities: float
-    examples: DataFrame
 
 
-def learn_word_polarity(gold: DataFrame, min_rows: int = 5, penalty: float = 10.0) -> DataFrame:
+def learn_word_polarity(
+    gold: DataFrame, min_rows: int = 5, penalty: float = 10.0, tolerance: float = 0.01
+) -> DataFrame:
     """(word, row_count, polarity, intercept) for the words of at least `min_rows` labelled tweets.
 
-    The labels count as -1, 0 and 1. The fit minimises the squared errors plus `penalty` times the
-    squared polarities.
+    The labels count as -1, 0 and 1. The loss is the squared errors plus `penalty` times the squared
+    polarities. It exceeds the least possible by at most the squared residual over `penalty`, and
+    the fit stops once that proves it to be within the share `tolerance`.
     """
+    if penalty <= 0 or tolerance <= 0:
+        raise ValueError(f"Penalty and tolerance must be positive, not {penalty} and {tolerance}")
     examples = checkpoint(
         with_tokens(gold.where(is_label(GOLD_LABEL))).select(
+            F.monotonically_increasing_id().alias("example"),
             F.array_distinct("tokens").alias("words"),
-            sign_of_label(F.col(GOLD_LABEL)).cast("double").alias("residual"),
-            F.create_map().cast("map<int,double>").alias("explained"),
+            sign_of_label(F.col(GOLD_LABEL)).cast("double").alias("target"),
         )
     )
-    vocabulary, figures = checkpoint_with(
-        examples.select(F.explode("words").alias("word"))
-        .groupBy("word")
-        .agg(F.count("*").alias("row_count"))
-        .where(F.col("row_count") >= min_rows),
-        size=F.count("*"),
+    size, mean, variance = examples.agg(F.count("*"), F.avg("target"), F.var_pop("target")).first()
+    uses = examples.select("example", "target", F.explode("words").alias("word"))
+    row_count, polarity, residual, direction, curvature = map(
+        F.col, ("row_count", "polarity", "residual", "direction", "curvature")
     )
-    blocks = math.ceil(figures["size"] / MODEL_BLOCK_WORDS.get(gold.sparkSession))
-    if not blocks:
-        return vocabulary.withColumns({"polarity": F.lit(0.0), "intercept": F.lit(0.0)})
-    if blocks == 1:
-        fits = [_fit_block(examples, 0, 1, min_rows, penalty)]
-    else:
-        fits = _descend(examples, blocks, min_rows, penalty)
-    polarities = reduce(DataFrame.union, [fit.polarities for fit in fits])
-    return vocabulary.join(polarities, "word").withColumn("intercept", F.lit(fits[-1].intercept))
+    words, sums = checkpoint_with(
+        uses.groupBy("word")
+        .agg(F.count("*").alias("row_count"), F.sum(F.col("target") - mean).alias("residual"))
+        .where(row_count >= min_rows)
+        .withColumn("curvature", row_count * (1 - row_count / max(size, 1)) + penalty)
+        .withColumns({"polarity": F.lit(0.0), "direction": residual / curvature}),
+        squared=F.sum(residual**2),
+        lean=F.sum(row_count * direction),
+    )
+    intercept, loss = mean or 0.0, size * (variance or 0.0)
+    excess, lean = (sums["squared"] or 0.0) / penalty, sums["lean"]
+
+    with RepeatedJoin(uses.drop("target"), "word", "example", numbers_per_key=1) as per_use:
+        while excess > tolerance * (loss - excess):
+            bent = F.col("product") - row_count * lean / size + penalty * direction
+            words, sums = checkpoint_with(
+                words.join(_products(per_use, words), "word").withColumn("product", bent),
+                along=F.sum(direction * F.col("product")),
+                **{
+                    f"{name}{number}": F.sum(value)
+                    for name, scale in (("plain", F.lit(1)), ("scaled", curvature))
+                    for number, value in enumerate(_expansion(scale))
+                },
+                lean0=F.sum(row_count * residual / curvature),
+                lean1=F.sum(-row_count * F.col("product") / curvature),
+            )
+            step = sums["scaled0"] / sums["along"]
+            keep = _after(step, sums, "scaled") / sums["scaled0"]
+            intercept, loss = intercept - step * lean / size, loss - step * sums["scaled0"]
+            excess = _after(step, sums, "plain") / penalty
+            lean = _after(step, sums, "lean") + keep * lean
+            words = (
+                words.withColumn("polarity", polarity + step * direction)
+                .withColumn("residual", residual - step * F.col("product"))
+                .withColumn("direction", residual / curvature + keep * direction)
+                .drop("product")
+            )
+    return words.select("word", "row_count", "polarity", F.lit(intercept).alias("intercept"))
 
 
 def as_lexicon(learned: DataFrame) -> DataFrame:
@@ -68,56 +83,21 @@ def as_lexicon(learned: DataFrame) -> DataFrame:
     return learned.select("word", F.col("polarity").alias("score"))
 
 
-def _descend(examples: DataFrame, blocks: int, min_rows: int, penalty: float) -> list[_BlockFit]:
-    previous_loss = math.inf
-    while True:
-        fits = []
-        for block in range(blocks):
-            fit = _fit_block(examples, block, blocks, min_rows, penalty)
-            errors = F.sum((F.col("residual") - fit.intercept) ** 2)
-            examples, figures = checkpoint_with(fit.examples, errors=errors)
-            fits.append(fit._replace(polarities=checkpoint(fit.polarities), examples=examples))
-        loss = figures["errors"] + penalty * sum(fit.squared_polarities for fit in fits)
-        if previous_loss - loss <= _SETTLED * loss:
-            return fits
-        previous_loss = loss
-
-
-def _fit_block(
-    examples: DataFrame, block: int, blocks: int, min_rows: int, penalty: float
-) -> _BlockFit:
-    """Refit one block. `explained` holds each block's part of a tweet's fitted value."""
-    own_part = F.coalesce(F.try_element_at("explained", F.lit(block)), F.lit(0.0))
-    own_words = F.col("words")
-    if blocks > 1:
-        own_words = F.filter(own_words, lambda word: F.pmod(F.hash(word), blocks) == block)
-    rows = examples.withColumns({"own_words": own_words, "label": F.col("residual") + own_part})
-    vectorizer = CountVectorizer(
-        inputCol="own_words", outputCol="features", minDF=min_rows, vocabSize=2**31 - 1
-    ).fit(rows)
-    rows = vectorizer.transform(rows)
-    training, labels = checkpoint_with(
-        rows.select("features", "label"), size=F.count("*"), deviation=F.stddev("label")
-    )
-    # MLlib averages the errors and divides its penalty by the deviation of the labels.
-    model = LinearRegression(
-        regParam=penalty * (labels["deviation"] or 0) / labels["size"],
-        standardization=False,
-        solver="l-bfgs",
-        tol=3e-4,
-        maxIter=500,
-    ).fit(training)
-
-    part = F.col("prediction") - model.intercept
-    others = F.map_filter("explained", lambda number, _: number != block)
-    polarities = pa.table({"word": vectorizer.vocabulary, "polarity": model.coefficients.toArray()})
-    return _BlockFit(
-        polarities=examples.sparkSession.createDataFrame(polarities),
-        intercept=model.intercept,
-        squared_polarities=float(model.coefficients.dot(model.coefficients)),
-        examples=model.transform(rows).select(
-            "words",
-            (F.col("label") - part).alias("residual"),
-            F.map_concat(others, F.create_map(F.lit(block), part)).alias("explained"),
-        ),
-    )
+def _products(per_use: RepeatedJoin, words: DataFrame) -> DataFrame:
+    """Per word, the sum over its tweets of all their words' directions."""
+    fitted = F.sum("direction").over(Window.partitionBy("example")).alias("fitted")
+    uses = per_use.join(words.select("word", "direction")).select("word", fitted)
+    return uses.groupBy("word").agg(F.sum("fitted").alias("product"))
+
+
+def _expansion(scale: Column) -> list[Column]:
+    """The next residual's square over `scale`, by powers of the step that is yet to be chosen.
+
+    Summing these along with the product saves a second pass in every iteration.
+    """
+    residual, product = F.col("residual"), F.col("product")
+    return [residual**2 / scale, -2 * residual * product / scale, product**2 / scale]
+
+
+def _after(step: float, sums: dict[str, float], name: str) -> float:
+    return sum(sums.get(f"{name}{power}", 0) * step**power for power in range(3))

@@ -1,4 +1,4 @@
-"""Size limits that choose between execution strategies. None of them changes a result."""
+"""Sizes that shape the work. None drops a row, and only TOPIC_BUCKETS affects a result."""
 
 from dataclasses import dataclass
 
@@ -28,5 +28,11 @@ PANEL_VOTERS = Limit("spark.cabinvoice.panelVoters", 200)
 # A CSV file longer than this is cut at record boundaries and parsed by several tasks.
 CSV_PIECE_BYTES = Limit("spark.cabinvoice.csvPieceBytes", 8 * 1024 * 1024)
 
-# A vocabulary larger than this is fitted block by block.
-MODEL_BLOCK_WORDS = Limit("spark.cabinvoice.modelBlockWords", 1_000_000)
+# A keyed table is partitioned into parts of about so many rows.
+ROWS_PER_PART = Limit("spark.cabinvoice.rowsPerPart", 1_000_000)
+
+# The topic model hashes all words into so many buckets.
+TOPIC_BUCKETS = Limit("spark.cabinvoice.topicBuckets", 1 << 16)
+
+# The partitions of a counting stream's state. Its checkpoint keeps the number that it began with.
+STATE_PARTITIONS = Limit("spark.cabinvoice.statePartitions", 4)

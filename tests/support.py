@@ -33,7 +33,7 @@ TIGHT_LIMITS = {
     settings.ROWS_PER_SHARD.key: 10,
     settings.PANEL_VOTERS.key: 3,
     settings.CSV_PIECE_BYTES.key: 1500,
-    settings.MODEL_BLOCK_WORDS.key: 30,
+    settings.ROWS_PER_PART.key: 100,
     "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.adaptive.coalescePartitions.enabled": False,
 }

@@ -16,7 +16,8 @@ def test_a_saved_model_predicts_the_same(spark, tmp_path):
     model.save(str(tmp_path / "model"))
     predicted = rows(model.predict(tweets))
     assert [row[1] for row in predicted[:2]] == ["positive", "negative"]
-    assert_same(text_model.TextModel.load(str(tmp_path / "model")).predict(tweets), predicted)
+    loaded = text_model.TextModel.load(spark, str(tmp_path / "model"))
+    assert_same(loaded.predict(tweets), predicted)
 
 
 def test_training_needs_examples(spark):
@@ -24,6 +25,22 @@ def test_training_needs_examples(spark):
         text_model.train_reasons(feedback_of(spark, [{"airline_sentiment": "negative"}]))
 
 
+def test_without_examples_every_sentiment_is_equally_likely(spark):
+    model = text_model.train_sentiment(feedback_of(spark, []))
+    predicted = model.predict(frame(spark, "text string", [("lovely",), (None,)]))
+    assert_same(predicted, [("lovely", "neutral", 1 / 3), (None, "neutral", 1 / 3)])
+
+
+def test_every_one_of_many_reasons_can_be_predicted(spark):
+    records = [
+        {"airline_sentiment": "negative", "negativereason": f"reason {n}", "text": f"my fault{n}"}
+        for n in range(150)
+    ]
+    feedback = feedback_of(spark, records * 3)
+    model = text_model.train_reasons(feedback)
+    assert text_model.evaluate(model, feedback, "negativereason")[1] == 1
+
+
 def test_the_learned_lexicon_drives_the_classifier(spark):
     tweets = [("roomy seat", "positive"), ("cramped seat", "negative")] * 10
     gold = frame(spark, schemas.GOLD, [(n, *tweet) for n, tweet in enumerate(tweets)])
@@ -52,3 +69,11 @@ def test_topics_separate_unrelated_complaints(spark):
     found = topics.complaint_topics(feedback_of(spark, records), topics=2, shown_words=3)
     described = [(airline, sorted(words), share) for _, words, airline, _, share in rows(found)]
     assert_same(described, [(a, sorted(text.split()), 1.0) for a, text in themes.items()])
+
+
+def test_a_word_in_one_complaint_of_two_thousand_takes_part(spark):
+    texts = [f"suitcase missing {n}" for n in range(1998)] + ["hovercraft", "so 1 2"]
+    feedback = feedback_of(spark, [{"airline_sentiment": "negative", "text": t} for t in texts])
+    found = rows(topics.complaint_topics(feedback, topics=2, rounds=3))
+    assert [complaints for topic, _, _, complaints, _ in found if topic is None] == [1]
+    assert any("hovercraft" in (words or []) for _, words, *_ in found)
