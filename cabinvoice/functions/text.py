@@ -66,5 +66,5 @@ def tokenize(cleaned: str) -> Column:
 
 
 def fingerprint(text: Column) -> Column:
-    """A 128-bit digest that stands in for a text in shuffles. Null counts as the empty text."""
-    return F.unhex(F.md5(F.coalesce(text, F.lit(""))))
+    """A SHA-256 digest that stands in for a text in shuffles. Null counts as the empty text."""
+    return F.unhex(F.sha2(F.coalesce(text, F.lit("")), 256))

@@ -93,9 +93,11 @@ class Classifier:
         Each distinct text is scored once, however many rows repeat it.
         """
         digest = fingerprint(F.col("text"))
-        texts = rows.select("text").fillna("").distinct().withColumn("_digest", digest)
-        scores = Lookup(self.score(texts).select("_digest", "points", "hits"), "_digest")
-        return _with_outcome(scores.attach(rows.withColumn("_digest", digest)).drop("_digest"))
+        texts = rows.select("text").fillna("").groupBy("text").agg(F.count("*").alias("_rows"))
+        scored = self.score(texts.withColumn("_digest", digest))
+        scores = Lookup(scored.select("_digest", "_rows", "points", "hits"), "_digest", "_rows")
+        attached = scores.attach(rows.withColumn("_digest", digest))
+        return _with_outcome(attached.drop("_digest", "_rows"))
 
 
 def _with_outcome(scored: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """The lexicon and the classifier against hand-worked results. All tweets are made up."""
 
+import hashlib
+
 import pytest
 
 from cabinvoice import schemas
@@ -72,3 +74,25 @@ def test_a_sample_estimates_the_accuracy(spark, classifier):
     assert row_count == 3000
     assert 900 < drawn < 1100
     assert accuracy == pytest.approx(2 / 3, abs=0.05)
+
+
+def test_texts_with_the_same_md5_are_scored_apart(spark):
+    # A published collision of two printable texts.
+    twin = "TEXTCOLLBYfGiJUETHQ4h{}cKSMd5zYpgqf1YRDhkmxHkhPWptrkoyz28wnI9V0aHeAuaKnak"
+    texts = [twin.format(letter) for letter in "AE"]
+    assert len({hashlib.md5(text.encode()).digest() for text in texts}) == 1
+    lexicon = frame(spark, "word string, score double", [(text.lower(), 0.5) for text in texts])
+    found = Classifier(lexicon).classify(frame(spark, "text string", zip(texts)))
+    assert rows(found.select("score", "hits")) == [(0.5, 1)] * 2
+
+
+def test_the_salted_path_reads_the_texts_only_twice(spark, classifier, tight_limits):
+    passes = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        passes.add(1)
+        yield from batches
+
+    tweets = frame(spark, "text string", [("good",)] * 50 + [("bad",)]).coalesce(1)
+    assert len(rows(classifier.classify(tweets.mapInArrow(counted, tweets.schema)))) == 51
+    assert passes.value == 2
