@@ -1,6 +1,7 @@
 """Finding mentions of delays in raw tweets."""
 
 import re
+import string
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -20,23 +21,36 @@ DELAY_KEYWORDS = (
 )
 
 
+def checked_keywords(keywords: Sequence[str]) -> list[str]:
+    """The distinct keywords with A-Z in lower case, as all searches compare them."""
+    if isinstance(keywords, str):
+        raise TypeError("Give keywords as a list, or a regular expression as `pattern`")
+    if not keywords or not all(keywords):
+        raise ValueError("Give at least one keyword, and no empty one")
+    return list(dict.fromkeys(keyword.encode().lower().decode() for keyword in keywords))
+
+
 def keyword_pattern(keywords: Sequence[str]) -> str:
     """A Java pattern that captures the longest of the literal `keywords`, ignoring ASCII case.
 
     It opens with a look-ahead at the keywords' first letters. That rejects most positions before
     any alternative is tried, and makes a scan about three times as fast.
     """
-    if not keywords:
-        raise ValueError("Give at least one keyword")
+    keywords = checked_keywords(keywords)
     leading = list(zip(*keywords))[:3]
     opening = "".join(f"[{re.escape(''.join(sorted(set(letters))))}]" for letters in leading)
     longest_first = sorted(keywords, key=len, reverse=True)
     return f"(?i)(?={opening})({'|'.join(map(re.escape, longest_first))})"
 
 
-def mentions(text: Column, keywords: Sequence[str] = DELAY_KEYWORDS) -> Column:
-    """Whether the text contains any keyword; null for null text."""
-    return text.rlike(keyword_pattern(keywords))
+def mentions(
+    text: Column, keywords: Sequence[str] = DELAY_KEYWORDS, pattern: str | None = None
+) -> Column:
+    """Whether the text contains any keyword, or a match of the Java `pattern` if there is one.
+
+    ASCII case is ignored, and null text gives null.
+    """
+    return text.rlike(keyword_pattern(keywords) if pattern is None else f"(?i){pattern}")
 
 
 def mentions_whole_word(text: Column, keyword: str) -> Column:
@@ -51,4 +65,5 @@ def keyword_occurrences(text: Column, keywords: Sequence[str] = DELAY_KEYWORDS)
     A text contains a keyword exactly if this much shorter string does.
     """
     occurrences = F.regexp_extract_all(text, F.lit(f"(?={keyword_pattern(keywords)})"), 1)
-    return F.lower(F.concat_ws("\n", occurrences))
+    lines = F.concat_ws("\n", occurrences)
+    return F.translate(lines, string.ascii_uppercase, string.ascii_lowercase)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cabinvoice.functions.delays import (
     DELAY_KEYWORDS,
+    checked_keywords,
     keyword_occurrences,
     mentions,
     mentions_whole_word,
@@ -16,32 +17,43 @@ from cabinvoice.functions.numbers import total
 from cabinvoice.operators.ranking import largest_first
 from cabinvoice.session import checkpoint
 
-# Literal, lower-case text.
+# Literal text. Where a regular expression is given as `pattern`, it takes their place.
 Keywords = Sequence[str]
 
 
-def delay_rows(feedback: DataFrame, keywords: Keywords = DELAY_KEYWORDS) -> DataFrame:
-    return feedback.where(mentions(F.col("text"), keywords))
+def delay_rows(
+    feedback: DataFrame, keywords: Keywords = DELAY_KEYWORDS, pattern: str | None = None
+) -> DataFrame:
+    return feedback.where(mentions(F.col("text"), keywords, pattern))
 
 
-def delays_by_airline(feedback: DataFrame, keywords: Keywords = DELAY_KEYWORDS) -> DataFrame:
+def delays_by_airline(
+    feedback: DataFrame, keywords: Keywords = DELAY_KEYWORDS, pattern: str | None = None
+) -> DataFrame:
     """(airline, count), most mentions first."""
-    return _by_airline(delay_rows(feedback, keywords), F.count("*"))
+    return _by_airline(delay_rows(feedback, keywords, pattern), F.count("*"))
 
 
-def delays_by_location(feedback: DataFrame, keywords: Keywords = DELAY_KEYWORDS) -> DataFrame:
+def delays_by_location(
+    feedback: DataFrame, keywords: Keywords = DELAY_KEYWORDS, pattern: str | None = None
+) -> DataFrame:
     """(location, count) by the annotator's country, most mentions first."""
-    return _by_location(delay_rows(feedback, keywords), F.count("*"))
+    return _by_location(delay_rows(feedback, keywords, pattern), F.count("*"))
 
 
-def delays_total(feedback: DataFrame, keywords: Keywords = DELAY_KEYWORDS) -> DataFrame:
+def delays_total(
+    feedback: DataFrame, keywords: Keywords = DELAY_KEYWORDS, pattern: str | None = None
+) -> DataFrame:
     """One row with total_delays."""
-    return _in_all(delay_rows(feedback, keywords), F.count("*"))
+    return _in_all(delay_rows(feedback, keywords, pattern), F.count("*"))
 
 
-def delay_reports(feedback: DataFrame, keywords: Keywords = DELAY_KEYWORDS) -> dict[str, DataFrame]:
+def delay_reports(
+    feedback: DataFrame, keywords: Keywords = DELAY_KEYWORDS, pattern: str | None = None
+) -> dict[str, DataFrame]:
     """The three reports above by name, from a single search of the texts."""
-    counts = checkpoint(delay_rows(feedback, keywords).groupBy("airline", "country").count())
+    rows = delay_rows(feedback, keywords, pattern)
+    counts = checkpoint(rows.groupBy("airline", "country").count())
     return {
         "delays_by_airline": _by_airline(counts, total("count")),
         "delays_by_location": _by_location(counts, total("count")),
@@ -65,7 +77,8 @@ def _in_all(rows: DataFrame, count: Column) -> DataFrame:
 
 def delay_mentions(feedback: DataFrame, keywords: Keywords = DELAY_KEYWORDS) -> DataFrame:
     """The judgements behind the counts, with the keywords that their text contains."""
-    hits = F.array(*[F.when(F.col("found").contains(word), word) for word in sorted(set(keywords))])
+    words = sorted(checked_keywords(keywords))
+    hits = F.array(*[F.when(F.col("found").contains(word), word) for word in words])
     found = F.array_compact(hits).alias("keywords")
     return _searched(feedback, keywords).select("judgement_id", "airline", "country", "text", found)
 
@@ -83,7 +96,7 @@ def keyword_audit(feedback: DataFrame, keywords: Keywords = DELAY_KEYWORDS) -> D
             F.count_if(matches & is_complaint()).alias("negative_matches"),
         )
 
-    audits = F.array(*map(figures, keywords)).alias("audits")
+    audits = F.array(*map(figures, checked_keywords(keywords))).alias("audits")
     return _searched(feedback, keywords).agg(audits).select(F.inline("audits"))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cabinvoice import schemas
 from cabinvoice.catalog import all_queries
-from cabinvoice.plans import complaints, drilldown, estimates, results, trust
+from cabinvoice.plans import complaints, delays, drilldown, estimates, results, trust
 from tests.support import assert_same, feedback_of, frame, physical_plan, rows
 
 COMPLAINT = {"airline_sentiment": "negative"}
@@ -120,3 +120,25 @@ def test_scoring_cleans_once_in_the_jvm_and_shuffles_no_text(spark, data_root, c
     assert "text" not in shuffled and "word#" not in shuffled
     assert plan.count("https?://") == 1
     assert "BroadcastHashJoin" in plan and "Python" not in plan
+
+
+@pytest.fixture
+def cancellations(spark):
+    texts = ["CANCELLED again", "canceled", "late", None]
+    return feedback_of(spark, [{"airline": "Alder", "country": "NOR", "text": t} for t in texts])
+
+
+def test_the_delay_reports_take_a_pattern(cancellations):
+    own = {"feedback": cancellations, "pattern": "cancell?ed"}
+    assert rows(delays.delays_by_airline(**own)) == [("Alder", 2)]
+    assert rows(delays.delays_by_location(**own)) == [("NOR", 2)]
+    assert rows(delays.delays_total(**own)) == [(2,)]
+
+
+def test_keywords_in_any_case_agree_across_the_delay_reports(cancellations):
+    own = cancellations, ["Cancelled"]
+    assert rows(delays.delays_total(*own)) == [(1,)]
+    assert rows(delays.keyword_audit(*own)) == [("cancelled", 1, 1, 0)]
+    assert rows(delays.delay_mentions(*own).select("keywords")) == [(["cancelled"],)]
+    with pytest.raises(TypeError, match="pattern"):
+        delays.delays_total(cancellations, "delay|late")
