@@ -1,13 +1,19 @@
 """Groups of annotators whose answers are so alike that they may be copying one another."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabinvoice.crowd.covotes import PAIR, covotes, crowded_tweets, uncrowded_covotes
 from cabinvoice.crowd.votes import ordinary_votes
 from cabinvoice.operators.components import connected_components
-from cabinvoice.operators.joins import Lookup
+from cabinvoice.operators.joins import Lookup, salted_join
 from cabinvoice.session import checkpoint
+from cabinvoice.settings import PANEL_VOTERS
+
+# A block of so few annotators is paired rather than split again.
+_SMALL_BLOCK = 16
 
 
 def annotator_rings(feedback: DataFrame, min_shared: int = 20, min_percent: int = 95) -> DataFrame:
@@ -30,50 +36,84 @@ def annotator_rings(feedback: DataFrame, min_shared: int = 20, min_percent: int
 
 
 def find_links(votes: DataFrame, min_shared: int, min_percent: int) -> DataFrame:
-    """Exactly the linked pairs (worker_a, worker_b), without pairing a whole crowd."""
+    """Exactly the linked pairs (worker_a, worker_b).
+
+    All voters of an ordinary tweet meet. In crowds, only `alike_in_crowds` are compared.
+    """
+    if min_shared < 1 or not 1 <= min_percent <= 100:
+        raise ValueError("A link needs at least one shared tweet and 1 to 100 percent agreement")
+    busy = votes.groupBy("worker_id").count().where(F.col("count") >= min_shared)
+    votes = Lookup(busy, "worker_id", "count").attach(votes, "inner").drop("count")
     crowded = crowded_tweets(votes)
     marked = crowded.attach(votes)
     meetings = uncrowded_covotes(marked.where(F.col("panels").isNull()))
     if not crowded.table.isEmpty():
         in_crowds = checkpoint(marked.where(F.col("panels").isNotNull()))
-        candidates = meetings.select(*PAIR).union(_met_in_small_crowds(in_crowds, min_shared))
-        meetings = meetings.unionByName(_meetings_of(candidates.distinct(), in_crowds))
+        alike = alike_in_crowds(in_crowds, (min_shared * min_percent + 99) // 100)
+        candidates = meetings.select(*PAIR).union(alike).distinct()
+        meetings = meetings.unionByName(_meetings_of(candidates, in_crowds))
     shared, agreeing = F.count("*"), F.count_if(F.col("answer_a") == F.col("answer_b"))
     is_link = (shared >= min_shared) & (agreeing * 100 >= shared * min_percent)
     return meetings.groupBy(*PAIR).agg(is_link.alias("is_link")).where("is_link").select(*PAIR)
 
 
-def _met_in_small_crowds(in_crowds: DataFrame, min_shared: int) -> DataFrame:
-    """Pairs that could share `min_shared` tweets among the crowded ones alone.
+def alike_in_crowds(in_crowds: DataFrame, min_equal: int) -> DataFrame:
+    """Candidate pairs, among them all that gave `min_equal` equal answers on crowded tweets.
 
-    This is prefix filtering: everyone sets aside their `min_shared - 1` most crowded tweets. Two
-    annotators with `min_shared` tweets in common have both kept the least crowded of them.
+    This is prefix filtering, repeated. With everyone's votes in one order, a pair's first equal
+    vote comes early enough to leave room for the others, so annotators form a block for each such
+    vote. A large block is split by the next equal vote as long as that lowers its number of pairs.
     """
-    by_crowd = Window.partitionBy("worker_id").orderBy(F.desc("panels"), "tweet_id")
-    places = in_crowds.withColumn("place", F.row_number().over(by_crowd))
-    set_aside = places.where(F.col("place") < min_shared)
-    kept = checkpoint(in_crowds.join(set_aside, ["tweet_id", "worker_id"], "anti").drop("panels"))
-    return covotes(kept).select(*PAIR)
+    largest_first = Window.partitionBy("worker_id").orderBy(F.desc("panels"), "tweet_id")
+    vote = F.xxhash64("tweet_id", "answer").alias("vote")
+    left = F.row_number().over(largest_first).alias("left")
+    votes = checkpoint(in_crowds.select("worker_id", left, vote))
+    members = votes.where(F.col("left") >= min_equal).withColumnRenamed("vote", "block")
+
+    settled = []
+    for needed in range(min_equal - 1, 0, -1):
+        sizes = members.groupBy("block").count().where(F.col("count") > _SMALL_BLOCK)
+        large = Lookup(sizes, "block", "count")
+        if large.table.isEmpty():
+            break
+        later = F.explode(F.sequence(F.lit(needed), F.col("left") - 1))
+        steps = large.attach(members, "inner").withColumn("left", later)
+        steps = checkpoint(steps.join(votes, ["worker_id", "left"]))
+        parts = steps.groupBy("block", "count", "vote").agg(F.count("*").alias("size"))
+        costs = parts.groupBy("block", "count").agg(F.sum(F.pow("size", 2)).alias("cost"))
+        split = Lookup(costs.where(F.col("cost") <= F.pow("count", 2)), "block", "count")
+        settled.append(split.attach(members).where(F.isnull("cost")).select("block", "worker_id"))
+        finer = F.xxhash64("block", "vote").alias("block")
+        members = checkpoint(split.attach(steps, "inner").select("worker_id", "left", finer))
+
+    blocks = reduce(DataFrame.union, settled, members.select("block", "worker_id"))
+    seats = checkpoint(blocks.toDF("tweet_id", "worker_id").withColumn("answer", F.lit(0)))
+    return covotes(seats).select(*PAIR)
 
 
 def _meetings_of(pairs: DataFrame, votes: DataFrame) -> DataFrame:
     """The tweets that given pairs have in common, walking the shorter of their lists of votes.
 
-    The two answers may come in either order.
+    The two answers may come in either order. A long list is walked in stretches, and a stretch
+    with many pairs is shared among tasks.
     """
     lengths = votes.groupBy("worker_id").count()
     for worker in PAIR:
         pairs = Lookup(lengths.toDF(worker, f"{worker}_votes"), worker).attach(pairs, "inner")
     a_is_shorter = F.col("worker_a_votes") <= F.col("worker_b_votes")
     a, b = map(F.col, PAIR)
-    roles = pairs.select(
+    per_stretch = PANEL_VOTERS.get(votes.sparkSession)
+    stretches = F.ceil(F.least("worker_a_votes", "worker_b_votes") / per_stretch)
+    walker = F.when(a_is_shorter, a).otherwise(b).alias("walker")
+    roles = pairs.withColumn("stretch", F.explode(F.sequence(F.lit(0), stretches - 1))).select(
         *PAIR,
-        F.when(a_is_shorter, a).otherwise(b).alias("walker"),
+        F.struct(walker, "stretch").alias("walk"),
         F.when(a_is_shorter, b).otherwise(a).alias("partner"),
     )
-    answers = votes.select("worker_id", "tweet_id", "answer")
-    return (
-        roles.join(answers.toDF("walker", "tweet_id", "answer_a"), "walker")
-        .join(answers.toDF("partner", "tweet_id", "answer_b"), ["partner", "tweet_id"])
-        .drop("walker", "partner")
-    )
+    stretch = F.pmod(F.xxhash64("tweet_id"), F.ceil(F.col("count") / per_stretch)).alias("stretch")
+    walk = F.struct(F.col("worker_id").alias("walker"), stretch).alias("walk")
+    measured = Lookup(lengths, "worker_id", "count").attach(votes)
+    walked = measured.select(walk, "tweet_id", F.col("answer").alias("answer_a"))
+    theirs = votes.select("worker_id", "tweet_id", "answer").toDF("partner", "tweet_id", "answer_b")
+    met = salted_join(checkpoint(roles), walked, "walk", "inner")
+    return met.join(theirs, ["partner", "tweet_id"]).drop("walk", "partner")

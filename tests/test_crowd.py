@@ -4,6 +4,7 @@ import random
 from collections import Counter, defaultdict
 from itertools import combinations
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from cabinvoice import settings
@@ -61,3 +62,14 @@ def test_links_are_found_without_pairing_a_whole_crowd(spark):
     crowd = spark.range(100_000).select(F.lit(0).cast("long"), "id", F.lit(1))
     copied = [(tweet, worker, 1) for tweet in range(1, 20) for worker in (7, 8)]
     assert rows(rings.find_links(frame(spark, VOTES, copied).union(crowd), 20, 95)) == [(7, 8)]
+
+
+def test_a_crowd_that_answers_at_random_gives_few_candidates(spark):
+    answers = np.random.default_rng(0).integers(3, size=(2000, 20))
+    answers[1:4] = answers[0]
+    answers[2, 0], answers[3, 19] = (answers[0, [0, 19]] + 1) % 3
+    votes = [(tweet, worker, int(answer)) for (worker, tweet), answer in np.ndenumerate(answers)]
+    votes = frame(spark, VOTES, votes)
+    candidates = rings.alike_in_crowds(votes.withColumn("panels", F.lit(10)), 19)
+    assert candidates.count() < 0.05 * 1_999_000
+    assert_same(rings.find_links(votes, 20, 95), [(0, 1), (0, 2), (0, 3), (1, 2), (1, 3)])
