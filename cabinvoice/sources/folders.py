@@ -7,11 +7,13 @@ clear, so neither a failed job nor a mistyped path can destroy data.
 import re
 import time
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
 _FINISHED = "_SUCCESS"
+_FILES_PER_THREAD, _MAX_THREADS = 16, 32
 
 
 def _locate(spark: SparkSession, path: str):
@@ -33,6 +35,18 @@ def literal(path: str) -> str:
     return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with the scheme and authority under which Spark would open it."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def resolved(spark: SparkSession, path: str) -> str:
+    """Where an existing path really lies, behind any mount point, with its scheme."""
+    file_system, location = _locate(spark, path)
+    return qualified(spark, file_system.resolvePath(location).toString())
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _locate(spark, path)
     return file_system.exists(location)
@@ -66,13 +80,37 @@ def finished_subfolders(spark: SparkSession, folder: str) -> list[str]:
     return sorted(marker.getParent().getName() for marker in markers)
 
 
+def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]:
+    parts = _glob(spark, f"{literal(folder)}/{column}=*")
+    return [part.getName().partition("=")[2] for part in parts]
+
+
+def count_data_files(spark: SparkSession, folder: str) -> int:
+    file_system, pattern = _locate(spark, f"{literal(folder)}/part-*")
+    return len(file_system.globStatus(pattern))
+
+
+def listed_files(scan: DataFrame) -> DataFrame:
+    """(path) of the files that Spark has listed for a scan, also the empty ones that it skips."""
+    spark = scan.sparkSession
+    as_sequence = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray
+    paths = as_sequence(scan._jdf.inputFiles())
+    strings = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(paths, strings).toDF(), spark).toDF("path")
+
+
 def move_data_files(spark: SparkSession, folder: str, new_folder: str) -> None:
     """Move the files that a Spark job wrote into another folder, leaving its markers behind."""
     (file_system, target), path_in = _locate(spark, new_folder), _path_class(spark)
-    for file in _glob(spark, f"{literal(folder)}/part-*"):
+
+    def move(file) -> None:
         if not file_system.rename(file, path_in(target, file.getName())):
             raise OSError(f"Could not move {file} to {new_folder}")
 
+    files = _glob(spark, f"{literal(folder)}/part-*")
+    with ThreadPoolExecutor(min(len(files) // _FILES_PER_THREAD + 1, _MAX_THREADS)) as pool:
+        list(pool.map(move, files))
+
 
 def set_aside(spark: SparkSession, folder: str) -> None:
     """Free a path by moving what is there, if anything, into PATH.previous."""
@@ -93,8 +131,9 @@ def publish(spark: SparkSession, folder: str, write: Callable[[str], None]) -> N
     rename(spark, staged, folder)
 
 
-def write_once(rows: DataFrame, folder: str) -> None:
+def write_once(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
     """Write a Parquet folder unless an earlier attempt finished it. A broken attempt is redone."""
     if not is_finished(rows.sparkSession, folder):
         set_aside(rows.sparkSession, folder)
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.partitionBy(*partition_by).parquet(folder)

@@ -1,27 +1,41 @@
 """A Parquet table that takes upserts and deletes batch by batch."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cabinvoice.operators.joins import broadcast_if_small, join_on
 from cabinvoice.session import checkpoint
+from cabinvoice.settings import ROWS_PER_PART
 from cabinvoice.sources import folders
 from cabinvoice.sources.tables import no_rows
 
 DELETED = "_deleted"
 
+_PART = "part"
+_CHANGES, _SNAPSHOT = "changes", "snapshot_of_"
+
+
+class _State(NamedTuple):
+    """The number of parts, the current folder of each that has one, and the changes since."""
+
+    parts: int
+    snapshots: dict[int, str]
+    changes: list[str]
+
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """One row per key, stored as a snapshot plus one folder of changed rows per later version.
+    """One row per key, stored as snapshots plus one folder of changed rows per later version.
 
-    A batch writes only what it changes, and writing a version twice changes nothing, so a
-    replayed batch is harmless. After `snapshot_every` versions the changes are folded into a new
-    snapshot; older folders are then no longer read and can be left to a retention policy.
+    Snapshots are partitioned by a hash of the keys, or of those in `spread_by`. A batch reads only
+    the parts that hold its keys and writes only what it changes. Writing a version twice changes
+    nothing, so a replayed batch is harmless. After `snapshot_every` versions the parts that they
+    touched are written anew; a folder that is superseded in this way is no longer read.
     Null is a key like any other. The table takes one writer at a time.
     """
 
@@ -30,6 +44,7 @@ class KeyedTable:
     schema: StructType
     keys: Sequence[str]
     snapshot_every: int = 16
+    spread_by: Sequence[str] = ()
 
     def version(self) -> int | None:
         """The latest version written to the end, or None for a new table."""
@@ -41,17 +56,19 @@ class KeyedTable:
     def initialize(self, rows: DataFrame) -> None:
         """Store the first rows as version 0, unless the table has been started already."""
         if self.version() is None:
-            folders.write_once(rows.select(*self.schema.names), self._folder(0, "snapshot"))
+            rows = checkpoint(rows.select(*self.schema.names, F.lit(False).alias(DELETED)))
+            self._write_snapshot(rows, 0, self._parts_for(rows))
 
     def upsert(self, changes: DataFrame, version: int) -> None:
         """Insert or replace one row per key; rows whose optional `_deleted` is true delete it."""
         deleted = F.col(DELETED) if DELETED in changes.columns else F.lit(False)
         marks = deleted.alias(DELETED), F.lit(version).cast("long").alias("_version")
         folders.write_once(
-            changes.select(*self.schema.names, *marks), self._folder(version, "changes")
+            changes.select(*self.schema.names, *marks), self._folder(version, _CHANGES)
         )
-        if len(self._live_folders(version + 1)[1]) >= self.snapshot_every:
-            folders.write_once(self.read(version + 1), self._folder(version, "snapshot"))
+        state = self._state(version + 1)
+        if len(state.changes) >= self.snapshot_every:
+            self._compact(state, version)
 
     def plus(self, amounts: DataFrame, version: int) -> DataFrame:
         """The keys in `amounts`, with its other columns added to their values before `version`."""
@@ -63,32 +80,69 @@ class KeyedTable:
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or those that were current `before` a version.
 
-        `matching` holds values of some or all key columns. It is applied ahead of any shuffle,
-        so a small batch looks its rows up in a scan.
+        `matching` holds values of the key columns, or at least of `spread_by`. Only their parts
+        are read, and they are applied ahead of any shuffle.
         """
-        snapshots, changes = self._live_folders(before)
-        if matching is not None and (snapshots or changes):
+        state = self._state(before)
+        wanted = state.snapshots.keys()
+        if matching is not None and (state.snapshots or state.changes):
             matching = broadcast_if_small(matching)
-
-        def scan(schema: StructType, paths: list[str]) -> DataFrame:
-            if not paths:
-                return no_rows(self.spark, schema)
-            rows = self.spark.read.schema(schema).parquet(*map(folders.literal, paths))
-            return rows if matching is None else join_on(rows, matching, matching.columns, "semi")
-
-        snapshot = scan(self.schema, snapshots)
-        if not changes:
+            wanted = self._touched(matching, state.parts)
+        return self._rows(state, wanted, matching).where(~F.col(DELETED)).drop(DELETED)
+
+    def _rows(
+        self, state: _State, parts: Collection[int], matching: DataFrame | None = None
+    ) -> DataFrame:
+        """The standing rows of some parts, overlaid with the latest change of every key."""
+        paths = [folder for part, folder in state.snapshots.items() if part in parts]
+        snapshot = self._scan(paths, matching).where(~F.col(DELETED)).drop("_version")
+        if not state.changes:
             return snapshot
-        logged = StructType([*self.schema]).add(DELETED, "boolean").add("_version", "long")
-        log = scan(logged, changes)
+        log = self._scan(state.changes, matching)
         values = [name for name in self.schema.names if name not in self.keys]
         latest = (
             log.groupBy(*self.keys)
             .agg(F.max_by(F.struct(*values, DELETED), "_version").alias("_latest"))
             .select(*self.keys, "_latest.*")
         )
-        unchanged = join_on(snapshot, log.select(*self.keys), self.keys, "anti")
-        return unchanged.unionByName(latest.where(~F.col(DELETED)).drop(DELETED))
+        return join_on(snapshot, log.select(*self.keys), self.keys, "anti").unionByName(latest)
+
+    def _scan(self, paths: list[str], matching: DataFrame | None = None) -> DataFrame:
+        schema = StructType([*self.schema]).add(DELETED, "boolean").add("_version", "long")
+        if not paths:
+            return no_rows(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
+        rows = reader.parquet(*map(folders.literal, paths))
+        return rows if matching is None else join_on(rows, matching, matching.columns, "semi")
+
+    def _compact(self, state: _State, version: int) -> None:
+        """Fold the changes into the parts that they touch, or split all once those are too large.
+
+        The changes' deletions stay in the new snapshot, so that a part they emptied has a folder.
+        """
+        touched = self._touched(self._scan(state.changes), state.parts)
+        rows, parts = self._rows(state, touched), state.parts
+        if self._parts_for(rows) > 2 * len(touched):
+            whole = self._rows(state, state.snapshots.keys())
+            if (needed := self._parts_for(whole)) >= 2 * parts:
+                rows, parts = whole, needed
+        self._write_snapshot(rows, version, parts)
+
+    def _write_snapshot(self, rows: DataFrame, version: int, parts: int) -> None:
+        rows = rows.withColumn(_PART, self._part(parts)).repartition(_PART)
+        folders.write_once(rows, self._folder(version, f"{_SNAPSHOT}{parts}"), [_PART])
+
+    def _parts_for(self, rows: DataFrame) -> int:
+        return rows.count() // ROWS_PER_PART.get(self.spark) + 1
+
+    def _part(self, parts: int) -> Column:
+        keys = (F.col(key).cast(self.schema[key].dataType) for key in self.spread_by or self.keys)
+        return F.pmod(F.xxhash64(*keys), F.lit(parts))
+
+    def _touched(self, keys: DataFrame, parts: int) -> set[int]:
+        if parts == 1:
+            return {0}
+        return {part for (part,) in keys.select(self._part(parts)).distinct().collect()}
 
     def _folder(self, version: int, kind: str) -> str:
         return f"{self.path}/{version:010d}-{kind}"
@@ -97,14 +151,19 @@ class KeyedTable:
         names = folders.finished_subfolders(self.spark, self.path)
         return [(int(number), kind) for number, kind in (name.split("-") for name in names)]
 
-    def _live_folders(self, before: int | None) -> tuple[list[str], list[str]]:
-        """The latest snapshot, if there is one, and the changes made since."""
-        snapshots, changes = [], []
-        for number, kind in self._folders():
-            if before is not None and number >= before:
+    def _state(self, before: int | None) -> _State:
+        """Found by walking back until every part has its latest snapshot."""
+        parts, snapshots, changes = 0, {}, []
+        for number, kind in reversed(self._folders()):
+            folder = self._folder(number, kind)
+            if (before is not None and number >= before) or (parts and kind == _CHANGES):
+                continue
+            if kind == _CHANGES:
+                changes.append(folder)
+                continue
+            parts = parts or int(kind.removeprefix(_SNAPSHOT))
+            if kind != f"{_SNAPSHOT}{parts}" or len(snapshots) == parts:
                 break
-            if kind == "snapshot":
-                snapshots, changes = [self._folder(number, kind)], []
-            else:
-                changes.append(self._folder(number, kind))
-        return snapshots, changes
+            for part in folders.partition_values(self.spark, folder, _PART):
+                snapshots.setdefault(int(part), f"{folder}/{_PART}={part}")
+        return _State(parts or 1, snapshots, changes)

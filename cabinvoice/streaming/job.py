@@ -19,13 +19,14 @@ class StreamJob(ABC):
 
     output_mode = "append"
 
-    # Spark settings that apply to this stream only.
-    settings: Mapping[str, Any] = {}
-
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
 
+    def settings(self) -> Mapping[str, Any]:
+        """Spark settings that apply to this stream only."""
+        return {}
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the job that Spark runs incrementally, with state of its own."""
         return stream
@@ -49,7 +50,7 @@ class StreamJob(ABC):
             .trigger(**trigger)
         )
         # A stream runs on a copy of the session, taken when it starts.
-        with overridden(self.spark, self.settings):
+        with overridden(self.spark, self.settings()):
             return writer.start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:

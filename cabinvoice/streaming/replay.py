@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from cabinvoice.operators.batches import BACKLOG_BATCHES
 from cabinvoice.session import new_work_folder
+from cabinvoice.sources import folders
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
@@ -41,7 +42,7 @@ def replay(table: DataFrame, batches: int = BACKLOG_BATCHES) -> DataFrame:
     per_core = math.ceil(per_batch / spark.sparkContext.defaultParallelism)
     per_file = min(per_batch, max(per_core, _MIN_ROWS_PER_FILE))
     table.write.option("maxRecordsPerFile", per_file).parquet(folder)
-    files = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
+    files = folders.count_data_files(spark, folder)
     # An even share of the files, but never so many that the last batch would be left without.
     files_per_batch = min(math.ceil(files / batches), (files - 1) // max(1, batches - 1))
     return watch_parquet(spark, folder, table.schema, max(1, files_per_batch))

@@ -1,5 +1,8 @@
 """Live versions of the delay and complaint reports."""
 
+from collections.abc import Mapping
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -9,6 +12,7 @@ from cabinvoice.functions.times import utc_hour
 from cabinvoice.operators.ranking import rank_top_k
 from cabinvoice.plans.complaints import reason_counts
 from cabinvoice.session import checkpoint
+from cabinvoice.settings import STATE_PARTITIONS
 from cabinvoice.sources.keyed_table import KeyedTable
 from cabinvoice.sources.tables import ParquetTable
 from cabinvoice.streaming.job import StreamJob
@@ -16,17 +20,21 @@ from cabinvoice.streaming.job import StreamJob
 _HOURS = "hour_start timestamp, airline string, judgements long, delay_mentions long"
 _RANKING = "airline string, negativereason string, reason_count long, rank long"
 
-# Rows are counted before the shuffle, so the state is small however fast they arrive. Every state
-# partition writes files in every batch, and a cluster's usual number would mostly stay empty.
-_SMALL_STATE = {"spark.sql.shuffle.partitions": 4}
+
+class _CountingJob(StreamJob):
+    """Rows are counted before the shuffle, so the state is small however fast they arrive."""
+
+    def settings(self) -> Mapping[str, Any]:
+        # Each state partition writes files in every batch, and a cluster's usual number would
+        # mostly stay empty.
+        return {"spark.sql.shuffle.partitions": STATE_PARTITIONS.get(self.spark)}
 
 
-class HourlyDelays(StreamJob):
+class HourlyDelays(_CountingJob):
     """Judgements and delay mentions per UTC hour and airline. Late rows correct their own hour."""
 
     columns = ("judged_at", "airline", "text")
     output_mode = "update"
-    settings = _SMALL_STATE
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
@@ -51,7 +59,7 @@ class HourlyDelays(StreamJob):
         return self._hours.read()
 
 
-class TopReasons(StreamJob):
+class TopReasons(_CountingJob):
     """Republishes each airline's commonest reasons to FOLDER/ranking after every batch.
 
     All reasons keep their count in the stream's state, so one that drops out can return.
@@ -59,7 +67,6 @@ class TopReasons(StreamJob):
 
     columns = ("airline", "airline_sentiment", "negativereason")
     output_mode = "complete"
-    settings = _SMALL_STATE
 
     def __init__(self, spark: SparkSession, folder: str, k: int = 5):
         super().__init__(spark, folder)

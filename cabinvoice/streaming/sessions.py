@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from cabinvoice import schemas
 from cabinvoice.functions.numbers import MILLION
+from cabinvoice.functions.times import microseconds
 from cabinvoice.operators.arrivals import first_arrivals
 from cabinvoice.operators.sessions import merge_spans, spans_of
 from cabinvoice.session import checkpoint
@@ -33,7 +34,9 @@ class AnnotatorSessions(StreamJob):
         super().__init__(spark, folder)
         self._gap = gap
         schema = StructType.fromDDL(_SESSIONS)
-        self._sessions = KeyedTable(spark, f"{folder}/sessions", schema, _KEY)
+        self._sessions = KeyedTable(
+            spark, f"{folder}/sessions", schema, _KEY, spread_by=["worker_id"]
+        )
         self._counted = ParquetTable(spark, f"{folder}/counted", _IDS)
         self._counted.create_if_absent(_IDS)
 
@@ -48,8 +51,11 @@ class AnnotatorSessions(StreamJob):
         self._counted.append_once(new.select("judgement_id"), f"batch-{number}")
 
     def _changes(self, spans: DataFrame, number: int) -> DataFrame:
-        active = spans.select("worker_id").distinct()
-        stored = checkpoint(self._sessions.read(before=number, matching=active))
+        reach = F.unix_micros(F.min("session_start")) - microseconds(self._gap)
+        active = checkpoint(spans.groupBy("worker_id").agg(reach.alias("reach")))
+        stored = self._sessions.read(before=number, matching=active.select("worker_id"))
+        within_reach = F.unix_micros("session_end") >= F.col("reach")
+        stored = checkpoint(stored.join(active, "worker_id").where(within_reach).drop("reach"))
         merged = merge_spans(stored.unionByName(spans), "worker_id", self._gap)
         # Sessions only ever grow, so one with the same start and size is unchanged.
         return (
