@@ -10,15 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabinvoice import catalog, schemas
-from cabinvoice.jobs import ingest, refresh, scoring
-from cabinvoice.plans import drilldown, results
+from cabinvoice.jobs import ingest, labelled_export, refresh, scoring
+from cabinvoice.plans import drilldown, overview, results
 from cabinvoice.sentiment.classifier import Classifier
 from cabinvoice.session import build_session
+from cabinvoice.sources.addresses import read_as, table_at
 from cabinvoice.sources.csv_audit import file_shapes
-from cabinvoice.sources.dataset import Dataset
+from cabinvoice.sources.dataset import TABLE_PREFIX, Dataset
 from cabinvoice.sources.deliveries import pieces_of_folder
-from cabinvoice.sources.jdbc import JdbcTable, connection_options
-from cabinvoice.sources.tables import CatalogTable, ParquetTable, Table
 from cabinvoice.streaming.accuracy import RunningAccuracy
 from cabinvoice.streaming.classify import ClassifiedFeedback
 from cabinvoice.streaming.consensus import LiveConsensus
@@ -64,13 +63,28 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("statement")
     sql.add_argument("--param", type=_pair, action="append", default=[], metavar="NAME=VALUE")
     for asking in (query, sql):
-        asking.add_argument("--data", required=True, help=_DATA_HELP)
+        asking.add_argument("--data", default=".", help=_DATA_HELP)
+        asking.add_argument(
+            "--table",
+            type=_pair,
+            action="append",
+            default=[],
+            metavar="NAME=TABLE",
+            help=f"read an input such as feedback from {_TABLE_HELP}",
+        )
+    reports, export = command("reports", _reports), command("export", _export)
+    for reading in (reports, export):
+        reading.add_argument("table", help=f"the feedback: {_TABLE_HELP}")
+    reports.add_argument("--pattern", help="a regular expression for delays, instead of keywords")
+    export.add_argument("folder", help="the folder of CSV files to replace")
+    for asking in (query, sql, reports):
         asking.add_argument("--output", help=f"replace this table: {_TABLE_HELP}")
         asking.add_argument("--rows", type=int, default=20, help="how many rows to print")
 
     inspect, load = command("inspect", _inspect), command("ingest", _ingest)
     for reading in (inspect, load):
         reading.add_argument("exports", help="a CSV file or a folder of them")
+        reading.add_argument("--encoding", help="such as UTF-8 or latin-1; by default detected")
     inspect.add_argument("--rows", type=int, default=20, help="how many files to print")
     load.add_argument("table", help=_TABLE_HELP)
     load.add_argument(
@@ -112,46 +126,67 @@ def _list_queries() -> None:
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a named query."""
+    _redirect_inputs(spark, options)
     _deliver(catalog.all_queries()[options.name](spark, options.data), options)
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run your own SQL over the table `feedback`, with :name parameters."""
+    _redirect_inputs(spark, options)
     parameters = {name: _value(text) for name, text in options.param}
     feedback = Dataset(spark, options.data).feedback()
     _deliver(drilldown.run_sql(feedback, options.statement, parameters), options)
 
 
+def _redirect_inputs(spark: SparkSession, options: argparse.Namespace) -> None:
+    for name, address in options.table:
+        spark.conf.set(TABLE_PREFIX + name, address)
+
+
+def _reports(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Answer the dashboard's ten feedback reports from a stored table."""
+    feedback = read_as(table_at(spark, options.table), schemas.FEEDBACK)
+    _deliver(overview.feedback_reports(feedback, options.pattern), options)
+
+
+def _export(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write each voted tweet with its label as CSV files that `score --files` reads."""
+    feedback = read_as(table_at(spark, options.table), schemas.FEEDBACK)
+    exported = labelled_export.export_labelled_tweets(feedback, options.folder)
+    print(f"Exported {exported.count()} tweets")
+
+
 def _inspect(spark: SparkSession, options: argparse.Namespace) -> None:
     """Show the encoding, size and faults of CSV exports without loading them, worst first."""
-    shapes = file_shapes(pieces_of_folder(spark, options.exports))
+    shapes = file_shapes(pieces_of_folder(spark, options.exports, options.encoding))
     shapes.orderBy("status", F.desc("wide_records"), "file_name").show(options.rows, 60)
 
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load CSV exports of judgements into the feedback table."""
-    table = _table(spark, options.table)
+    table = table_at(spark, options.table)
     if options.merge:
-        unidentified = _table(spark, options.merge)
-        added = ingest.merge_new_judgements(spark, options.exports, table, unidentified)
+        aside = table_at(spark, options.merge)
+        added = ingest.merge_new_judgements(spark, options.exports, table, aside, options.encoding)
         print(f"Added {added.count()} judgements")
     else:
-        ingest.ingest_feedback(spark, options.exports, table).show(truncate=False)
+        ingest.ingest_feedback(spark, options.exports, table, options.encoding).show(truncate=False)
 
 
 def _score(spark: SparkSession, options: argparse.Namespace) -> None:
     """Classify the expert-labelled tweets and replace the results table."""
-    data, table = Dataset(spark, options.data), _table(spark, options.table)
+    data, table = Dataset(spark, options.data), table_at(spark, options.table)
     classifier = Classifier.of(data, options.emoji)
     if options.files:
-        scoring.score_files(spark, options.files, classifier, table)
+        _, left_out = scoring.score_files(spark, options.files, classifier, table)
+        left_out.show(truncate=False)
     else:
         scoring.score_and_store(data.gold(), classifier, table)
 
 
 def _page(spark: SparkSession, options: argparse.Namespace) -> None:
     """Print one page of a results table."""
-    stored = _table(spark, options.table).read()
+    stored = table_at(spark, options.table).read()
     results.results_page(stored, options.page, options.per_page).show(options.per_page, 60)
 
 
@@ -187,20 +222,11 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
     if options.output:
-        _table(result.sparkSession, options.output).replace(result)
+        table_at(result.sparkSession, options.output).replace(result)
     else:
         result.show(options.rows, 60)
 
 
-def _table(spark: SparkSession, address: str) -> Table:
-    kind, _, name = address.partition(":")
-    if kind == "catalog":
-        return CatalogTable(spark, name)
-    if kind == "database":
-        return JdbcTable(spark, name, connection_options(spark))
-    return ParquetTable(spark, address)
-
-
 def _pair(text: str) -> tuple[str, str]:
     name, equals, value = text.partition("=")
     if not equals:

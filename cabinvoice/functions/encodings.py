@@ -14,6 +14,38 @@ BYTE_ORDER_MARKS = {
 # Windows-1252 differs from ISO-8859-1, which Spark can decode, in these bytes only.
 _WINDOWS_BYTES = bytes(range(0x80, 0xA0))
 
+# Python's names of the encodings that can be decoded, and ours.
+_SUPPORTED = {
+    "ascii": "utf-8",
+    "utf-8": "utf-8",
+    "utf-8-sig": "utf-8-sig",
+    "utf-16-le": "utf-16le",
+    "utf-16-be": "utf-16be",
+    "cp1252": "windows-1252",
+    "iso8859-1": "iso-8859-1",
+}
+
+# Stands in for the encoding of a file that is not text at all.
+COMPRESSED = "compressed"
+
+# The first bytes of gzip, zip, bzip2, xz, zstd and lz4 files, in hexadecimal.
+_COMPRESSION_MARKS = "1F8B08|504B0304|425A683.3141|FD377A585A00|28B52FFD|04224D18"
+
+
+def encoding_name(spelling: str) -> str:
+    """Our name for an encoding in any usual spelling, such as UTF-8, cp1252 or latin-1."""
+    try:
+        return _SUPPORTED[codecs.lookup(spelling).name]
+    except LookupError:
+        known = ", ".join(dict.fromkeys(_SUPPORTED.values()))
+        raise ValueError(f"Cannot read the encoding {spelling!r}; choose from {known}") from None
+
+
+def unless_compressed(first_bytes: Column, encoding: Column) -> Column:
+    """The encoding, or COMPRESSED if the content says so, whatever the file is called."""
+    opening = F.hex(F.substring(first_bytes, 1, 6))
+    return F.when(opening.rlike(f"^(?:{_COMPRESSION_MARKS})"), COMPRESSED).otherwise(encoding)
+
 
 def choose_encoding(first_bytes: Column, is_utf8: Column) -> Column:
     """A byte-order mark decides; without one a file is UTF-8 if it can be, else Windows-1252."""
@@ -32,7 +64,7 @@ def detect_encoding(content: Column) -> Column:
 def decode(content: Column, encoding: Column) -> Column:
     """A file's text without its byte-order mark. Undecodable bytes become U+FFFD.
 
-    The encoding is one of utf-8, utf-8-sig, utf-16le, utf-16be and windows-1252.
+    The encoding is spelled as `encoding_name` does. Compressed content has no text.
     """
     windows = F.translate(
         F.decode(content, "ISO-8859-1"),
@@ -43,6 +75,8 @@ def decode(content: Column, encoding: Column) -> Column:
     return (
         F.when(encoding.isin("utf-8", "utf-8-sig"), utf8)
         .when(encoding == "windows-1252", windows)
+        .when(encoding == "iso-8859-1", F.decode(content, "ISO-8859-1"))
+        .when(encoding == COMPRESSED, "")
         .when(encoding == "utf-16le", _decode_utf16(content, "utf-16le"))
         .when(encoding == "utf-16be", _decode_utf16(content, "utf-16be"))
         .otherwise(F.raise_error(F.concat(F.lit("Unsupported encoding: "), encoding)))

@@ -1,25 +1,15 @@
 """Loading CSV exports of judgements into the feedback table."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabinvoice import schemas
 from cabinvoice.operators.arrivals import first_arrivals
-from cabinvoice.session import cached, checkpoint, checkpoint_with
-from cabinvoice.sources.csv_records import (
-    FEEDBACK_EXPORT,
-    ORIGIN,
-    WIDE_RECORD,
-    ParsedRecords,
-    parse_records,
-)
+from cabinvoice.session import checkpoint
+from cabinvoice.sources.csv_records import FEEDBACK_EXPORT, ORIGIN, parse_records, report_problems
 from cabinvoice.sources.deliveries import pieces_of_folder
 from cabinvoice.sources.tables import Table
 
-log = logging.getLogger(__name__)
-
 
 def ingest_feedback(
     spark: SparkSession, path: str, target: Table, encoding: str | None = None
@@ -29,45 +19,31 @@ def ingest_feedback(
     Loading the same files again doubles their rows; `merge_new_judgements` does not.
     Returns the refused files and over-wide records as (file_id, file_name, problem, records).
     """
-    parsed = parse_records(pieces_of_folder(spark, path, encoding), FEEDBACK_EXPORT)
+    parsed = parse_records(pieces_of_folder(spark, path, encoding), FEEDBACK_EXPORT).staged()
     target.create_if_absent(schemas.FEEDBACK)
-    with cached(parsed.records):
-        target.append(parsed.accepted())
-        return report_problems(parsed)
-
-
-def report_problems(parsed: ParsedRecords) -> DataFrame:
-    """Log how much of a load was left out, and return the details per file."""
-    is_wide = F.col("problem") == WIDE_RECORD
-    problems, figures = checkpoint_with(
-        parsed.problems(),
-        files=F.count_if(~is_wide),
-        records=F.sum(F.when(is_wide, F.col("records")).otherwise(0)),
-    )
-    if any(figures.values()):
-        log.warning("Refused %(files)d files and left out %(records)d over-wide records", figures)
-    return problems
+    target.append(parsed.accepted())
+    return report_problems(parsed)
 
 
 def merge_new_judgements(
-    spark: SparkSession, path: str, target: Table, unidentified: Table
+    spark: SparkSession, path: str, target: Table, unidentified: Table, encoding: str | None = None
 ) -> DataFrame:
     """Add the judgements under `path` that the table lacks, and return them with their file_id.
 
     Of several records with one id, the first in the file with the lowest file_id is taken. Records
-    without an id go to `unidentified`. Both tables only receive rows that they do not hold, so the
-    job can be stopped and run again at any point.
+    without an id go to `unidentified`, where they are known by their file and their values, as
+    often as the file has them. Both tables only receive rows that they do not hold, so the job can
+    be stopped and run again at any point.
     """
-    parsed = parse_records(pieces_of_folder(spark, path), FEEDBACK_EXPORT)
+    parsed = parse_records(pieces_of_folder(spark, path, encoding), FEEDBACK_EXPORT).staged()
     target.create_if_absent(schemas.FEEDBACK)
-    with cached(parsed.records):
-        records, has_id = parsed.accepted(*ORIGIN), F.col("judgement_id").isNotNull()
-        new = first_arrivals(records.where(has_id), target.read(), "judgement_id", ORIGIN)
-        added = checkpoint(new.select(*schemas.FEEDBACK.names, "file_id"))
-        target.append(added.drop("file_id"))
-
-        without_id = records.where(~has_id)
-        unidentified.create_if_absent(without_id.schema)
-        unidentified.append(without_id.join(unidentified.read(), list(ORIGIN), "anti"))
-        report_problems(parsed)
+    records, has_id = parsed.accepted(*ORIGIN), F.col("judgement_id").isNotNull()
+    new = first_arrivals(records.where(has_id), target.read(), "judgement_id", ORIGIN)
+    added = checkpoint(new.select(*schemas.FEEDBACK.names, "file_id"))
+    target.append(added.drop("file_id"))
+
+    without_id = parsed.accepted("file_id", "file_name").where(~has_id)
+    unidentified.create_if_absent(without_id.schema)
+    unidentified.append(without_id.exceptAll(unidentified.read().select(without_id.columns)))
+    report_problems(parsed)
     return added

@@ -1,21 +1,27 @@
 """The batch jobs over a folder of tables. Each run writes to a new place in the shared folder."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabinvoice import schemas
-from cabinvoice.jobs import exports, ingest, quality, refresh, scoring
+from cabinvoice.jobs import exports, ingest, labelled_export, quality, refresh, scoring
 from cabinvoice.jobs.daily_summary import DailySummary
 from cabinvoice.jobs.live_results import LiveResults
 from cabinvoice.operators.batches import split_in_order
-from cabinvoice.plans import results
+from cabinvoice.plans import overview, results
 from cabinvoice.sentiment.classifier import Classifier
 from cabinvoice.session import new_work_folder
+from cabinvoice.sources.addresses import read_as, table_at
 from cabinvoice.sources.csv_records import FEEDBACK_EXPORT, parse_records
 from cabinvoice.sources.dataset import Dataset
 from cabinvoice.sources.deliveries import pieces_of_archive, unpack
 from cabinvoice.sources.jdbc import JdbcTable, connection_options
-from cabinvoice.sources.tables import work_table
+from cabinvoice.sources.tables import CatalogTable, work_table
+
+# The usual delay keywords, with both spellings of "cancelled".
+_DELAYS_AND_CANCELLATIONS = "delay|waiting|postponed|cancell?ed|late|rescheduled|held|deferred"
 
 
 def ingest_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,10 +90,37 @@ def score_and_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_gold_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify the tweets of the delivered labelled files into a results table."""
-    data = Dataset(spark, data_dir)
-    table = work_table(spark, "sentiment_results")
-    scoring.score_files(spark, unpack(data.gold_files()), Classifier.of(data), table)
-    return table.read()
+    return _scored_files(spark, data_dir)[0].drop("row_id")
+
+
+def score_files_to_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the delivered labelled files, and page the results in the order of their records."""
+    stored, accuracy = _scored_files(spark, data_dir)
+    return results.all_pages(stored, results.PAGE_SIZE, "file_id").select(
+        *("page", "position", "file_id", "tweet_text", "predicted_sentiment", "actual_sentiment"),
+        *("correct", "total_pages", F.lit(accuracy).alias("overall_accuracy")),
+    )
+
+
+def _scored_files(spark: SparkSession, data_dir: str) -> tuple[DataFrame, float]:
+    data, table = Dataset(spark, data_dir), work_table(spark, "sentiment_results")
+    figures, _ = scoring.score_files(spark, unpack(data.gold_files()), Classifier.of(data), table)
+    return table.read(), figures.overall_accuracy
+
+
+def export_labelled_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export each voted tweet with its known or crowd label as CSV, for the scoring job."""
+    folder = new_work_folder(spark, "labelled_tweets")
+    return labelled_export.export_labelled_tweets(Dataset(spark, data_dir).feedback(), folder)
+
+
+def stored_table_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enter the feedback in the catalog, and answer ten reports from that name alone."""
+    name = f"feedback_{uuid.uuid4().hex}"
+    location = Dataset(spark, data_dir).path("feedback")
+    CatalogTable(spark, name, location).create_if_absent(schemas.FEEDBACK)
+    feedback = read_as(table_at(spark, f"catalog:{name}"), schemas.FEEDBACK)
+    return overview.feedback_reports(feedback, _DELAYS_AND_CANCELLATIONS)
 
 
 def upsert_sentiment_results(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,18 +135,25 @@ def upsert_sentiment_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentiment_results_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first page of the stored results."""
-    return results.results_page(score_and_store(spark, data_dir))
+    return results.results_page(_stored_results(spark, data_dir))
 
 
 def overall_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The percentage of the stored results that agree with the experts."""
-    return results.overall_accuracy(score_and_store(spark, data_dir))
+    return results.overall_accuracy(_stored_results(spark, data_dir))
+
+
+def _stored_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    data = Dataset(spark, data_dir)
+    table = work_table(spark, "sentiment_results", schemas.SENTIMENT_RESULTS)
+    table.replace(scoring.sentiment_results(data.gold(), Classifier.of(data)))
+    return table.read()
 
 
 def results_page_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export all the results in numbered pages."""
     pages = work_table(spark, "result_pages")
-    exports.export_pages(score_and_store(spark, data_dir), pages)
+    exports.export_pages(_stored_results(spark, data_dir), pages)
     return pages.read()
 
 

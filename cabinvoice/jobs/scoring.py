@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cabinvoice.functions.labels import match_flag
-from cabinvoice.jobs.ingest import report_problems
+from cabinvoice.operators.paging import number_rows
 from cabinvoice.plans.results import overall_accuracy
 from cabinvoice.sentiment.classifier import Classifier
-from cabinvoice.session import cached
-from cabinvoice.sources.csv_records import LABELLED_TWEETS, parse_records
-from cabinvoice.sources.deliveries import pieces_of_folder
+from cabinvoice.sources.csv_records import LABELLED_TWEETS, ORIGIN, parse_records, report_problems
+from cabinvoice.sources.deliveries import empty_files, pieces_of_folder
 from cabinvoice.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -40,13 +39,19 @@ def score_and_store(gold: DataFrame, classifier: Classifier, target: Table) -> R
     return _report_accuracy(target)
 
 
-def score_files(spark: SparkSession, path: str, classifier: Classifier, target: Table) -> Row:
-    """`score_and_store` for the labelled UTF-8 CSV files under `path`, keyed by file_id only."""
-    parsed = parse_records(pieces_of_folder(spark, path, "utf-8"), LABELLED_TWEETS)
-    with cached(parsed.records):
-        target.replace(grade(classifier.classify(parsed.accepted("file_id")), "file_id"))
-        report_problems(parsed)
-    return _report_accuracy(target)
+def score_files(
+    spark: SparkSession, path: str, classifier: Classifier, target: Table
+) -> tuple[Row, DataFrame]:
+    """`score_and_store` for the labelled UTF-8 CSV files under `path`.
+
+    The results keep their file_id, and row_id numbers them from 1 by file and record. Returns the
+    accuracy, and all that was left out as (file_id, file_name, problem, records).
+    """
+    parsed = parse_records(pieces_of_folder(spark, path, "utf-8"), LABELLED_TWEETS).staged()
+    numbered = number_rows(parsed.accepted(*ORIGIN), ORIGIN).rows
+    tweets = numbered.withColumnRenamed("position", "row_id")
+    target.replace(grade(classifier.classify(tweets), "row_id", "file_id"))
+    return _report_accuracy(target), report_problems(parsed, empty_files(spark, path))
 
 
 def _report_accuracy(results: Table) -> Row:

@@ -28,8 +28,8 @@ def results_page(results: DataFrame, page: int = 1, per_page: int = PAGE_SIZE) -
     return rows.select("row_id", *_shown_columns(), total_pages)
 
 
-def all_pages(results: DataFrame, per_page: int = PAGE_SIZE) -> DataFrame:
-    """Every result with its page and its position on that page."""
+def all_pages(results: DataFrame, per_page: int = PAGE_SIZE, *kept: str) -> DataFrame:
+    """Every result with its page and its position on that page, and any `kept` columns."""
     rows, row_count = number_rows(results, ["row_id"])
     return rows.select(
         "row_id",
@@ -37,6 +37,7 @@ def all_pages(results: DataFrame, per_page: int = PAGE_SIZE) -> DataFrame:
         ((F.col("position") - 1) % per_page + 1).alias("position"),
         page_of(F.lit(row_count).cast("long"), per_page).alias("total_pages"),
         *_shown_columns(),
+        *kept,
     )
 
 

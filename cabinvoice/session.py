@@ -87,16 +87,6 @@ def overridden(spark: SparkSession, settings: Mapping[str, Any]) -> Iterator[Non
                 spark.conf.set(key, value)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` cached for the actions inside the block."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def run_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], at_once: int = 6
 ) -> list[Result]:

@@ -9,6 +9,7 @@ from cabinvoice.sources.csv_records import (
     Layout,
     explode_records,
     normalize_headers,
+    unreadable,
     with_header,
 )
 
@@ -20,9 +21,7 @@ def file_shapes(pieces: DataFrame, layout: Layout = FEEDBACK_EXPORT) -> DataFram
     files = with_header(pieces).select(
         *identity,
         "_text",
-        F.when(F.col("header").isNull(), "empty")
-        .otherwise(F.coalesce(refusal, F.lit("ok")))
-        .alias("status"),
+        F.coalesce(unreadable(), refusal, F.lit("ok")).alias("status"),
         F.coalesce(F.array_size("header"), F.lit(0)).cast("long").alias("column_count"),
     )
     width = F.array_size("cells")

@@ -1,5 +1,6 @@
 """Parsing pieces of CSV files, each under its own header and in its own encoding."""
 
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -15,8 +16,11 @@ from cabinvoice.functions.cells import (
     split_cells,
     split_records,
 )
-from cabinvoice.functions.encodings import decode
+from cabinvoice.functions.encodings import COMPRESSED, decode
 from cabinvoice.functions.text import strip_lower
+from cabinvoice.session import checkpoint_with, new_work_folder
+
+log = logging.getLogger(__name__)
 
 # The labelling platform's spellings of the feedback table's columns.
 FEEDBACK_HEADER_ALIASES = {
@@ -33,6 +37,7 @@ ORIGIN = ("file_id", "file_name", "start", "record")
 HEADER_COLLISION = "header_collision"
 MISSING_COLUMN = "missing_column"
 WIDE_RECORD = "wide_record"
+EMPTY = "empty"
 
 
 def normalize_headers(header: Column, aliases: Mapping[str, str] | None = None) -> Column:
@@ -94,6 +99,11 @@ def with_header(pieces: DataFrame) -> DataFrame:
     )
 
 
+def unreadable() -> Column:
+    """Why a file has no header, after `with_header`; null if it has one."""
+    return F.when(F.col("encoding") == COMPRESSED, COMPRESSED).when(F.isnull("header"), EMPTY)
+
+
 def explode_records(headed: DataFrame) -> DataFrame:
     """One row per record with its raw `cells`; `record` counts from 0, the header, in each piece.
 
@@ -126,21 +136,43 @@ class ParsedRecords:
     records: DataFrame
     names: Sequence[str]
 
+    def staged(self) -> "ParsedRecords":
+        """The records parsed once into the shared folder, with the rejected ones set apart."""
+        spark = self.records.sparkSession
+        folder = new_work_folder(spark, "load")
+        self.records.write.partitionBy("rejected").parquet(folder)
+        return ParsedRecords(spark.read.schema(self.records.schema).parquet(folder), self.names)
+
     def accepted(self, *origin: str) -> DataFrame:
         """The sound records in the layout's columns, after any chosen columns of ORIGIN."""
-        is_sound = (F.col("record") > 0) & F.col("problem").isNull()
+        is_sound = (F.col("record") > 0) & ~F.col("rejected")
         values = [F.col(f"_{at}").alias(name) for at, name in enumerate(self.names)]
         return self.records.where(is_sound).select(*origin, *values)
 
     def problems(self) -> DataFrame:
         """(file_id, file_name, problem, records): what was left out of which file, and why."""
         return (
-            self.records.where(F.col("problem").isNotNull())
+            self.records.where("rejected")
             .groupBy("file_id", "file_name", "problem")
             .agg(F.count_if(F.col("record") > 0).alias("records"))
         )
 
 
+def report_problems(parsed: ParsedRecords, empty_files: DataFrame | None = None) -> DataFrame:
+    """Log how much of a load was left out, and return `problems` with any `empty_files` added."""
+    problems, is_wide = parsed.problems(), F.col("problem") == WIDE_RECORD
+    if empty_files is not None:
+        problems = problems.union(empty_files.select("*", F.lit(EMPTY), F.lit(0)))
+    problems, figures = checkpoint_with(
+        problems,
+        files=F.count_if(~is_wide),
+        records=F.sum(F.when(is_wide, F.col("records")).otherwise(0)),
+    )
+    if any(figures.values()):
+        log.warning("Refused %(files)d files and left out %(records)d over-wide records", figures)
+    return problems
+
+
 def parse_records(pieces: DataFrame, layout: Layout) -> ParsedRecords:
     """Put cells into the layout's columns by header name.
 
@@ -158,7 +190,7 @@ def parse_records(pieces: DataFrame, layout: Layout) -> ParsedRecords:
             "_text",
             F.size("names").alias("width"),
             places.alias("places"),
-            layout.refusal(F.col("names")).alias("refusal"),
+            F.coalesce(unreadable(), layout.refusal(F.col("names"))).alias("refusal"),
         )
     )
     too_wide = F.when(F.size("cells") > F.col("width"), WIDE_RECORD)
@@ -171,4 +203,5 @@ def parse_records(pieces: DataFrame, layout: Layout) -> ParsedRecords:
         parse_cell(F.col("cells")[at], field.dataType.simpleString()).alias(f"_{at}")
         for at, field in enumerate(layout.schema)
     ]
-    return ParsedRecords(placed.select(*ORIGIN, "problem", *typed), layout.schema.names)
+    rejected = F.col("problem").isNotNull().alias("rejected")
+    return ParsedRecords(placed.select(*ORIGIN, "problem", *typed, rejected), layout.schema.names)

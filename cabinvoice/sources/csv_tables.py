@@ -4,30 +4,54 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
+from cabinvoice.sources import folders
 from cabinvoice.sources.csv_audit import common_type, infer_schemas
 from cabinvoice.sources.csv_records import (
     Layout,
     normalize_headers,
     parse_records,
     refuse_any_repeat,
+    report_problems,
 )
-from cabinvoice.sources.deliveries import pieces_of_folder
+from cabinvoice.sources.deliveries import empty_files, pieces_of_folder
+from cabinvoice.sources.tables import Table
 
 # So many different headers mean that the files have none, and are not one table.
 _MAX_COLUMNS = 1000
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType | None = None, encoding: str | None = None
+    spark: SparkSession,
+    path: str,
+    schema: StructType | None = None,
+    encoding: str | None = None,
+    problems: Table | None = None,
 ) -> DataFrame:
     """The records under `path`, in columns named by their stripped, lower-cased headers.
 
     Types are inferred and encodings detected unless they are given. Missing-value words are null.
-    Over-wide records and files with two equal headers are left out; `file_shapes` shows them.
+    Over-wide records are left out, as are files that are empty, compressed or have two equal
+    headers. They are counted in the log, and listed per file in the table `problems` if given.
     """
     pieces = pieces_of_folder(spark, path, encoding)
     layout = Layout(schema or _common_schema(pieces), normalize_headers, refuse_any_repeat)
-    return parse_records(pieces, layout).accepted()
+    parsed = parse_records(pieces, layout).staged()
+    left_out = report_problems(parsed, empty_files(spark, path))
+    if problems is not None:
+        problems.replace(left_out)
+    return parsed.accepted()
+
+
+def replace_csv(rows: DataFrame, folder: str) -> None:
+    """Replace a folder with UTF-8 CSV files in which every string keeps all its characters."""
+    writer = rows.write.options(
+        header=True,
+        escape='"',
+        quoteAll=True,
+        ignoreLeadingWhiteSpace=False,
+        ignoreTrailingWhiteSpace=False,
+    )
+    folders.publish(rows.sparkSession, folder, writer.csv)
 
 
 def _common_schema(pieces: DataFrame) -> StructType:

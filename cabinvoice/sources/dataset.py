@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cabinvoice import schemas
+from cabinvoice.sources.addresses import read_as, table_at
+
+# A Spark setting under this prefix gives the address of an input table that lies elsewhere.
+TABLE_PREFIX = "spark.cabinvoice.table."
 
 
 @dataclass(frozen=True)
@@ -40,6 +44,8 @@ class Dataset:
         return f"{self.folder}/{name}.parquet"
 
     def _read(self, name: str, schema: StructType) -> DataFrame:
+        if address := self.spark.conf.get(TABLE_PREFIX + name, None):
+            return read_as(table_at(self.spark, address), schema)
         return self.spark.read.schema(schema).parquet(self.path(name))
 
 

@@ -1,97 +1,121 @@
 """Delivered CSV files, from a folder or from an archive table, as pieces ready for parsing.
 
 A piece is a row (file_id, file_name, start, encoding, content). Its content is a complete CSV
-file of bounded size: a whole delivery, or the header of a large one with the records from byte
-`start` on.
+file: a whole delivery, or the header of a large one with the records from byte `start` on.
 """
 
+import logging
 from functools import partial
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from cabinvoice.functions.encodings import detect_encoding
+from cabinvoice.functions.encodings import (
+    COMPRESSED,
+    detect_encoding,
+    encoding_name,
+    unless_compressed,
+)
 from cabinvoice.functions.numbers import total
 from cabinvoice.session import new_work_folder
 from cabinvoice.settings import CSV_PIECE_BYTES
 from cabinvoice.sources import file_tasks, folders
 from cabinvoice.sources.large_files import cut_into_pieces, tasks_for
 
-_TINY_FILE_BYTES = 1 << 20
+log = logging.getLogger(__name__)
 
 
 def unpack(archive: DataFrame, folder: str | None = None) -> str:
     """Write an archive's files into a folder, by default a new one, and return its path."""
-    folder = folder or new_work_folder(archive.sparkSession, "deliveries")
-    folders.create(archive.sparkSession, folder)
+    spark = archive.sparkSession
+    folder = folder or new_work_folder(spark, "deliveries")
+    folders.create(spark, folder)
+    address = folders.resolved(spark, folder)
+    if not file_tasks.can_open(address):
+        raise ValueError(f"Cannot unpack into {address}, because pyarrow cannot open it")
     files = archive.select("file_id", "file_name", "content")
-    written = files.mapInArrow(partial(file_tasks.write_files, folder), "file_id long")
+    written = files.mapInArrow(partial(file_tasks.write_files, address), "file_id long")
     written.write.format("noop").mode("append").save()
     return folder
 
 
 def scan_files(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    """One row per non-empty file under `path`. Files too large to read whole have null content.
+    """One row per non-empty file under `path`. A file that `is_large` has null content.
 
-    A name of the form ID__NAME gives the file_id; any other file is known by a hash of its path.
+    Large files are read in ranges by pyarrow. Where only Spark can open the path, none counts as
+    large, and each is read whole by one task.
     """
-    files = reader.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    is_small = F.col("length") <= CSV_PIECE_BYTES.get(files.sparkSession)
-    both = files.where(is_small).unionByName(
-        files.where(~is_small).drop("content"), allowMissingColumns=True
-    )
-    name = F.substring_index("path", "/", -1)
-    stated_id = F.regexp_extract(name, r"^(-?\d+)__", 1).try_cast("long")
-    return both.select(
-        F.coalesce(stated_id, F.xxhash64("path")).alias("file_id"),
-        name.alias("file_name"),
-        "path",
-        "length",
-        "content",
+    files = _binary_files(reader, path)
+    spark = files.sparkSession
+    is_large = F.col("length") > CSV_PIECE_BYTES.get(spark)
+    if not file_tasks.can_open(folders.qualified(spark, path)):
+        log.info("Only Spark can open %s, so large files there are not cut into pieces", path)
+        is_large = F.lit(False)
+    both = files.where(~is_large).unionByName(
+        files.where(is_large).drop("content"), allowMissingColumns=True
     )
+    return both.select(*_identity(), "path", "length", is_large.alias("is_large"), "content")
+
+
+def empty_files(spark: SparkSession, path: str) -> DataFrame:
+    """(file_id, file_name) of the files under `path` that have no bytes, and so no pieces."""
+    files = _binary_files(spark.read, path)
+    unescaped = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
+    as_scanned = F.regexp_replace(unescaped, "^([^:]+):///", "$1:/").alias("path")
+    listed = folders.listed_files(files).select(as_scanned)
+    return listed.join(files.select("path"), "path", "anti").select(*_identity())
 
 
 def pieces_of_files(files: DataFrame) -> DataFrame:
     """The pieces of the files that `scan_files` lists.
 
     Spark gives a task only a few dozen files however small they are, and every task would write
-    a tiny file of its own. Many small files are therefore regrouped by the bytes that they hold.
+    a tiny file of its own. Tasks are therefore merged by the bytes that they read, with no shuffle.
     """
-    piece_bytes = CSV_PIECE_BYTES.get(files.sparkSession)
-    is_small = F.col("length") <= piece_bytes
-    sizes = [total(F.when(kind, F.col("length"))) for kind in (is_small, ~is_small)]
-    small_bytes, large_bytes, small_files = files.agg(*sizes, F.count_if(is_small)).first()
-    small = files.where(is_small)
-    if small_bytes < small_files * _TINY_FILE_BYTES:
-        small = small.repartition(tasks_for(files.sparkSession, small_bytes), "path")
-    pieces = _whole(small)
+    spark, is_large = files.sparkSession, F.col("is_large")
+    sizes = [total(F.when(kind, F.col("length"))) for kind in (~is_large, is_large)]
+    small_bytes, large_bytes = files.agg(*sizes).first()
+    pieces = _whole(files.where(~is_large).coalesce(tasks_for(spark, small_bytes)))
     if large_bytes:
-        large = files.where(~is_small).drop("content")
-        return pieces.unionByName(cut_into_pieces(large, piece_bytes, large_bytes))
+        large = files.where(is_large).drop("content")
+        return pieces.unionByName(cut_into_pieces(large, CSV_PIECE_BYTES.get(spark), large_bytes))
     return pieces
 
 
 def pieces_of_folder(spark: SparkSession, path: str, encoding: str | None = None) -> DataFrame:
     """The pieces of all files under `path`, in their detected encodings unless one is given."""
-    pieces = pieces_of_files(scan_files(spark.read, path))
-    return pieces.withColumn("encoding", F.lit(encoding)) if encoding else pieces
+    given = F.lit(encoding_name(encoding)) if encoding else F.col("encoding")
+    chosen = F.when(F.col("encoding") == COMPRESSED, COMPRESSED).otherwise(given)
+    return pieces_of_files(scan_files(spark.read, path)).withColumn("encoding", chosen)
 
 
 def pieces_of_archive(archive: DataFrame) -> DataFrame:
-    """The pieces of an archive's files, empty ones included. Only large files are unpacked."""
-    is_large = F.length("content") > CSV_PIECE_BYTES.get(archive.sparkSession)
-    pieces, large = _whole(archive.where(~is_large)), archive.where(is_large)
-    if large.count():
-        return pieces.unionByName(pieces_of_folder(archive.sparkSession, unpack(large)))
-    return pieces
+    """An archive's files as pieces, empty ones included, in a single scan.
+
+    A file is one cell, which one task reads in any case. To have many tasks parse a very large
+    one, `unpack` it and use `pieces_of_folder`.
+    """
+    return _whole(archive)
+
+
+def _binary_files(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    return reader.format("binaryFile").option("recursiveFileLookup", True).load(path)
+
+
+def _identity() -> list[Column]:
+    """A name of the form ID__NAME gives the file_id; any other file has a hash of its path."""
+    name = F.substring_index("path", "/", -1)
+    stated_id = F.regexp_extract(name, r"^(-?\d+)__", 1).try_cast("long")
+    return [F.coalesce(stated_id, F.xxhash64("path")).alias("file_id"), name.alias("file_name")]
 
 
 def _whole(files: DataFrame) -> DataFrame:
+    content = F.col("content")
     return files.select(
         "file_id",
         "file_name",
         F.lit(0).cast("long").alias("start"),
-        detect_encoding(F.col("content")).alias("encoding"),
-        "content",
+        unless_compressed(content, detect_encoding(content)).alias("encoding"),
+        content,
     )

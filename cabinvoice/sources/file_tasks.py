@@ -31,13 +31,23 @@ _HEADER = re.compile(rb"(?:\r?\n)*+" + _TO_RECORD_END)
 
 
 def _locate(address: str) -> tuple[fs.FileSystem, str]:
-    """Open a path as Spark spells it: perhaps with a scheme, but never escaped."""
-    scheme, authority, path = re.fullmatch(r"(?s)(?:(\w+):(//[^/]*)?)?(.*)", address).groups("")
-    if scheme in ("", "file"):
+    """Open a path as Spark spells it in full: with a scheme, but never escaped."""
+    scheme, authority, path = re.fullmatch(r"(?s)([\w+.-]+):(//[^/]*)?(.*)", address).groups("")
+    if scheme == "file":
         return fs.LocalFileSystem(), path
     return fs.FileSystem.from_uri(f"{scheme.replace('s3a', 's3')}:{authority}{quote(path)}")
 
 
+def can_open(address: str) -> bool:
+    """Whether pyarrow reaches a path that Spark does. It has its own drivers and credentials."""
+    try:
+        file_system, path = _locate(address)
+        is_local = isinstance(file_system, fs.LocalFileSystem)
+        return is_local or file_system.get_file_info(path).type != fs.FileType.NotFound
+    except (OSError, pa.ArrowException):
+        return False
+
+
 def write_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Write each (file_id, file_name, content) as FILEID__NAME.
 
@@ -60,10 +70,10 @@ class _CsvFile:
     def __init__(self, stream: pa.NativeFile):
         self._stream = stream
         self.size = stream.size()
-        self.first_bytes = self.read(0, 3)
+        self.first_bytes = self.read(0, 8)
         self._unit = np.dtype(_UTF16_UNITS.get(self.first_bytes[:2], "u1"))
         self.width = self._unit.itemsize
-        self.text_start = 2 if self.width == 2 else 3 if self.first_bytes == codecs.BOM_UTF8 else 0
+        self.text_start = 2 if self.width == 2 else 3 * self.first_bytes.startswith(codecs.BOM_UTF8)
 
     def read(self, start: int, end: int) -> bytes:
         return self._stream.read_at(min(end, self.size) - start, start) if start < end else b""

@@ -11,6 +11,7 @@ from urllib.parse import urlsplit
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cabinvoice.session import is_single_process, new_work_folder
@@ -121,7 +122,7 @@ class JdbcTable:
 
     def _write(self, rows: DataFrame, table: str, mode: str) -> None:
         if self._is_derby:
-            rows = _swap_doubles(rows, _NOT_FINITE, _STAND_INS)
+            rows = _swap_doubles(_refusing_stand_ins(rows), _NOT_FINITE, _STAND_INS)
         options = {"batchsize": 10_000, "numPartitions": 32, **self.options, "dbtable": table}
         rows.write.format("jdbc").options(**options).mode(mode).save()
 
@@ -163,5 +164,14 @@ class JdbcTable:
             connection.close()
 
 
+def _refusing_stand_ins(rows: DataFrame) -> DataFrame:
+    """Fail on a real value that would be read back as NaN or infinity."""
+    for name in (name for name, kind in rows.dtypes if kind == "double"):
+        refusal = F.raise_error(f"Derby cannot hold the most extreme doubles, which {name} has")
+        value = F.col(name)
+        rows = rows.withColumn(name, F.when(value.isin(_STAND_INS), refusal).otherwise(value))
+    return rows
+
+
 def _swap_doubles(rows: DataFrame, old: list[float], new: list[float]) -> DataFrame:
     return rows.replace(old, new, subset=[name for name, kind in rows.dtypes if kind == "double"])

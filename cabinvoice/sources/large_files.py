@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from cabinvoice.functions.encodings import choose_encoding
+from cabinvoice.functions.encodings import choose_encoding, unless_compressed
 from cabinvoice.sources import file_tasks
 
 _BYTES_PER_TASK = 64 << 20
@@ -60,7 +60,7 @@ def _record_ranges(probes: DataFrame) -> DataFrame:
     start = F.when(starts_inside, F.col("start_if_inside")).otherwise(F.col("start_if_outside"))
     encoding = choose_encoding(F.col("first_bytes"), F.bool_and("is_utf8").over(of_file))
     return (
-        probes.withColumn("encoding", encoding)
+        probes.withColumn("encoding", unless_compressed(F.col("first_bytes"), encoding))
         .withColumn("stretch", F.count_if(settles).over(in_order))
         .withColumn("ends_inside", F.count_if("open_if_outside").over(since_settled) % 2 == 1)
         .select("file_id", "file_name", "path", "length", "encoding", start.alias("start"))

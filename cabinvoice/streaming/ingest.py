@@ -4,9 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cabinvoice import schemas
-from cabinvoice.jobs.ingest import report_problems
-from cabinvoice.session import cached
-from cabinvoice.sources.csv_records import FEEDBACK_EXPORT, parse_records
+from cabinvoice.sources.csv_records import FEEDBACK_EXPORT, parse_records, report_problems
 from cabinvoice.sources.deliveries import pieces_of_files, scan_files
 from cabinvoice.sources.tables import ParquetTable
 from cabinvoice.streaming.job import StreamJob
@@ -30,10 +28,9 @@ class FileIngest(StreamJob):
         return scan_files(file_stream(self.spark, _BINARY_FILE, files_per_batch), exports)
 
     def store(self, batch: DataFrame, number: int) -> None:
-        parsed = parse_records(pieces_of_files(batch), FEEDBACK_EXPORT)
-        with cached(parsed.records):
-            self.table.append_once(parsed.accepted("file_id"), f"batch-{number}")
-            self.problems.append_once(report_problems(parsed), f"batch-{number}")
+        parsed = parse_records(pieces_of_files(batch), FEEDBACK_EXPORT).staged()
+        self.table.append_once(parsed.accepted("file_id"), f"batch-{number}")
+        self.problems.append_once(report_problems(parsed), f"batch-{number}")
 
     def read(self) -> DataFrame:
         return self.table.read()

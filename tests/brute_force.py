@@ -8,6 +8,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from datetime import UTC, datetime
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -165,14 +166,16 @@ def incremental_report_counts(data_dir: str) -> list[tuple]:
 
 
 def score_gold_files(data_dir: str) -> list[tuple]:
-    tweets = []
-    for file in records_of(data_dir, "gold_files"):
+    tweets, file_ids = [], []
+    for file in sorted(records_of(data_dir, "gold_files"), key=lambda file: file["file_id"]):
         header, records = parse(file["content"].decode("utf-8-sig", "replace"))
         if header.count("text") == header.count("airline_sentiment_gold") == 1:
             for cells in fitting(header, records):
-                tweets.append(dict(zip(header, cells)) | {"row_id": file["file_id"]})
+                tweets.append(dict(zip(header, cells)) | {"row_id": len(tweets)})
+                file_ids.append(file["file_id"])
     gold: pa.Table = arrow_table(schemas.GOLD, tweets)
-    return rows(database(data_dir, gold=gold).sql(statement("score_and_store")))
+    scored = sorted(rows(database(data_dir, gold=gold).sql(statement("score_and_store"))))
+    return [(file_ids[place], *result) for place, *result in scored]
 
 
 def refresh_dashboard(data_dir: str) -> list[tuple]:
@@ -202,3 +205,13 @@ def latent_tweet_labels(data_dir: str) -> list[tuple]:
         (int(tweet_id), int(count), LABELS[np.argmax(p >= p.max() - 1e-9)], float(p.max()))
         for tweet_id, count, p in zip(tweet_ids, np.bincount(tweet), belief)
     ]
+
+
+def score_files_to_pages(data_dir: str) -> list[tuple]:
+    results = score_gold_files(data_dir)
+    pages = (len(results) + 19) // 20
+    accuracy = round(Fraction(100 * sum(row[-1] for row in results), len(results) or 1), 2)
+    return [
+        (place // 20 + 1, place % 20 + 1, *result, pages, float(accuracy))
+        for place, result in enumerate(results)
+    ]

@@ -5,12 +5,12 @@ from pathlib import Path
 
 import pytest
 
-from cabinvoice import cli, schemas
-from cabinvoice.jobs import exports, ingest, quality, refresh, scoring
+from cabinvoice import cli, schemas, settings
+from cabinvoice.jobs import exports, ingest, labelled_export, quality, refresh, scoring
 from cabinvoice.jobs.daily_summary import DailySummary
 from cabinvoice.jobs.live_results import LiveResults
 from cabinvoice.sources import folders
-from cabinvoice.sources.dataset import Dataset
+from cabinvoice.sources.dataset import TABLE_PREFIX, Dataset
 from cabinvoice.sources.deliveries import unpack
 from cabinvoice.sources.tables import ParquetTable
 from cabinvoice.streaming import ingest as file_stream
@@ -130,3 +130,54 @@ def test_the_command_line_loads_and_answers(spark, tmp_path, deliveries, monkeyp
     printed = capsys.readouterr().out
     assert all(word in printed for word in ("header_collision", "FIRST", "delays_by_airline"))
     assert rows(stored(spark, tmp_path, "shape").read()) == [(5, 15)]
+
+
+def test_rows_without_an_id_survive_new_piece_sizes_and_reused_names(spark, tmp_path, configure):
+    export = tmp_path / "export.csv"
+    table, aside = stored(spark, tmp_path, "feedback"), stored(spark, tmp_path, "aside")
+    for piece_bytes, records in [(10**6, "same\n" * 30), (40, "same\n" * 30), (10**6, "new\n")]:
+        configure(settings.CSV_PIECE_BYTES.key, piece_bytes)
+        export.write_text("text\n" + records)
+        ingest.merge_new_judgements(spark, str(export), table, aside)
+    assert_same(aside.read().groupBy("text").count(), [("same", 30), ("new", 1)])
+
+
+def test_exported_texts_read_back_unchanged(spark, tmp_path):
+    texts = [" pad ", 'a,"b"', '"', "back\\", '\\"', "one\r\ntwo\rthree\n", "\0😡\ufeff", "é" * 70_000]
+    vote = {"worker_id": 1, "airline_sentiment": "neutral"}
+    feedback = feedback_of(spark, [vote | {"tweet_id": n, "text": t} for n, t in enumerate(texts)])
+    exported = labelled_export.export_labelled_tweets(feedback, str(tmp_path / "out [1]"))
+    assert_same(exported.select("tweet_id", "text"), list(enumerate(texts)))
+
+
+@pytest.fixture
+def command(spark, monkeypatch, capsys):
+    """Run the command line in the tests' session, and return what it printed."""
+
+    def run(*arguments) -> str:
+        cli.main(list(map(str, arguments)))
+        return capsys.readouterr().out
+
+    monkeypatch.setattr(cli, "build_session", lambda *_: spark)
+    yield run
+    spark.conf.unset(TABLE_PREFIX + "feedback")
+
+
+def test_scored_files_can_be_paged(tmp_path, odd_data, command):
+    (tmp_path / "gold.csv").write_text("text,airline_sentiment_gold\nzulu,neutral\nalfa,neutral\n")
+    command("score", tmp_path / "results", "--files", tmp_path / "gold.csv", "--data", odd_data)
+    page = command("page", tmp_path / "results", "--page", 2, "--per-page", 1)
+    assert "alfa" in page and "zulu" not in page
+
+
+def test_a_catalog_table_is_loaded_in_given_encodings_and_answers(tmp_path, command):
+    export, table = tmp_path / "export.csv", "catalog:loaded_by_hand"
+    export.write_bytes("text\nlate €".encode())
+    for encoding in ("UTF-8", "cp1252", "latin-1"):
+        command("ingest", export, table, "--encoding", encoding)
+    with pytest.raises(ValueError, match="choose from"):
+        command("ingest", export, table, "--encoding", "koi8-r")
+    texts = command("sql", "SELECT text FROM feedback", "--table", f"feedback={table}")
+    assert all(text in texts for text in ("late €", "late â‚¬", "late â\x82¬"))
+    assert " 3|" in command("query", "delays_total", "--table", f"feedback={table}")
+    assert " 3.0|" in command("reports", table, "--pattern", "LATE?")

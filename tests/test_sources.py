@@ -1,21 +1,24 @@
 """Reading CSV folders and storing tables. All file contents are made up."""
 
+import gzip
 import random
+import re
+import sys
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cabinvoice import settings
-from cabinvoice.sources import folders
-from cabinvoice.sources.csv_records import scan_records
+from cabinvoice import schemas, settings
+from cabinvoice.sources import folders, jdbc
+from cabinvoice.sources.csv_records import FEEDBACK_EXPORT, parse_records, scan_records
 from cabinvoice.sources.csv_tables import read_csv
-from cabinvoice.sources.deliveries import pieces_of_folder
+from cabinvoice.sources.deliveries import pieces_of_folder, unpack
 from cabinvoice.sources.jdbc import OPTION_PREFIX, JdbcTable, connection_options
 from cabinvoice.sources.keyed_table import KeyedTable
 from cabinvoice.sources.tables import CatalogTable, ParquetTable
 from tests import brute_force
-from tests.support import Stopped, assert_same, frame, rows, stop_at_call
+from tests.support import Stopped, assert_same, frame, physical_plan, rows, stop_at_call
 
 NOTES = "id long, note string, amount double"
 SOME_NOTES = [(1, "", 0.1), (1, "", 0.1), (None, None, None), (9, " é😡\n" * 9000, float("nan"))]
@@ -145,3 +148,76 @@ def test_a_keyed_table_follows_a_dictionary_through_snapshots_and_replays(spark,
         assert_same(table.read(before=version), earlier)
     (tmp_path / "0000000006-changes").mkdir()
     assert table.version() == 5
+
+
+def test_a_small_batch_reads_and_compacts_only_the_parts_that_it_touches(spark, tmp_path, configure):
+    configure(settings.ROWS_PER_PART.key, 100)
+    schema = StructType.fromDDL("key long, value long")
+    table = KeyedTable(spark, str(tmp_path), schema, ["key"], snapshot_every=1)
+    table.initialize(spark.range(5000).selectExpr("id AS key", "0L AS value"))
+    batch = spark.range(10).selectExpr("id AS key", "1L AS value")
+    assert len(table.read().inputFiles()) == 51
+    assert len(table.read(matching=batch.select("key")).inputFiles()) <= 10
+    table.upsert(table.plus(batch, 1), 1)
+    assert 0 < len(list(tmp_path.glob("*1-snapshot*/*/*.parquet"))) <= 10
+    assert_same(table.read().groupBy("value").count(), [(0, 4990), (1, 10)])
+
+
+def test_a_keyed_table_splits_as_it_grows_and_forgets_emptied_parts(spark, tmp_path, configure):
+    configure(settings.ROWS_PER_PART.key, 5)
+    table = KeyedTable(spark, str(tmp_path), spark.range(0).schema, ["id"], snapshot_every=1)
+    table.upsert(spark.range(3), 1)
+    table.upsert(spark.range(3, 40), 2)
+    assert len(table.read().inputFiles()) > 4
+    table.upsert(spark.range(1, 40).withColumn("_deleted", F.lit(True)), 3)
+    assert rows(table.read()) == [(0,)]
+
+
+def test_reading_reports_all_that_it_leaves_out(spark, tmp_path, configure):
+    configure(settings.CSV_PIECE_BYTES.key, 500)
+    many = "\n".join(map(str, ["n", *range(5000)])).encode()
+    contents = [b"n\n1\n2,wide\n", b"", b"\n\n", b"n,N\n3,4\n", *map(gzip.compress, [b"n\n5", many])]
+    (tmp_path / "in").mkdir()
+    for file_id, content in enumerate(contents):
+        (tmp_path / "in" / f"{file_id}__a +%.csv").write_bytes(content)
+    problems = ParquetTable(spark, str(tmp_path / "problems"))
+    table = read_csv(spark, str(tmp_path / "in"), encoding="UTF-8", problems=problems)
+    assert rows(table) == [(1,)]
+    expected = ["wide_record", "empty", "empty", "header_collision", "compressed", "compressed"]
+    assert_same(problems.read().select("file_id", "problem"), list(enumerate(expected)))
+
+
+def test_parsing_shuffles_no_content_and_caches_nothing(spark, tmp_path):
+    for number in range(40):
+        (tmp_path / f"{number}.csv").write_text("text\nhello\n")
+    parsed = parse_records(pieces_of_folder(spark, str(tmp_path)), FEEDBACK_EXPORT)
+    assert "Exchange" not in physical_plan(parsed.records)
+    plan = physical_plan(parsed.staged().problems())
+    assert re.search("PartitionFilters: .*rejected", plan) and "InMemoryRelation" not in plan
+
+
+def test_files_of_any_size_load_from_a_store_that_only_spark_opens(spark, tmp_path, configure):
+    configure(settings.CSV_PIECE_BYTES.key, 100)
+    hadoop = spark._jsc.hadoopConfiguration()
+    hadoop.set("fs.viewfs.mounttable.sample.link./deliveries", tmp_path.as_uri())
+    files = [(1, "small.csv", None, b"n\n1\n"), (2, "large.csv", None, b"n\n" + b"2\n" * 500)]
+    archive, usual = frame(spark, schemas.DELIVERIES, files), hadoop.get("fs.defaultFS")
+    hadoop.set("fs.defaultFS", "viewfs://sample/")
+    try:
+        folder = unpack(archive, "/deliveries/today")
+        assert scan_records(pieces_of_folder(spark, folder)).count() == 501
+    finally:
+        hadoop.set("fs.defaultFS", usual)
+    assert (tmp_path / "today" / "2__large.csv").exists()
+
+
+def test_a_store_that_tasks_cannot_write_is_refused_at_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(folders, "resolved", lambda *_: "unheard://of/place")
+    with pytest.raises(ValueError, match="Cannot unpack into unheard"):
+        unpack(frame(spark, schemas.DELIVERIES, []), str(tmp_path))
+
+
+def test_doubles_that_stand_for_others_in_derby_are_refused(spark):
+    extreme = frame(spark, NOTES, [(1, "", sys.float_info.max)])
+    with pytest.raises(Exception, match="most extreme doubles"):
+        rows(jdbc._refusing_stand_ins(extreme))
