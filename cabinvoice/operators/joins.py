@@ -86,7 +86,7 @@ class _Salt:
 def salted_join(
     rows: DataFrame, table: DataFrame, key: str, how: str, count: str | None = None
 ) -> DataFrame:
-    """Join a stored table with one row per key by a shuffle that spreads the rows' hot keys.
+    """Join a stored table with few rows per key by a shuffle that spreads the rows' hot keys.
 
     `count` may name a column of the table that says how many rows have the key. Hot keys are then
     known without reading the rows once more.
