@@ -1,7 +1,7 @@
 """Preparing a text corpus for training language models.
 
 Nothing else in cabinvoice depends on this package. Its code travels with the tasks that run it,
-so executors need numpy, pandas, pyarrow, xxhash and tokenizers, but not cabinvoice itself.
+so executors need numpy, pandas, pyarrow, xxhash, tiktoken and tokenizers, but not cabinvoice.
 """
 
 import sys

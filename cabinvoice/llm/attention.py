@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from cabinvoice.llm.ragged import offsets_of, ranges, rows_of, run_offsets
+from cabinvoice.llm.ragged import offsets_of, ranges, run_offsets
 
 Arrays = dict[str, np.ndarray]
 
@@ -38,7 +38,10 @@ class Architecture:
 
 
 class _Activations(NamedTuple):
+    """Laid out as numpy computes fastest: `odds` has a row per class and a column per token."""
+
     embedded: np.ndarray
+    keys: np.ndarray
     queries: np.ndarray
     attention: np.ndarray
     attended: np.ndarray
@@ -109,10 +112,10 @@ class AttentionModel:
         chances = np.empty(targets.shape, np.float32)
         for batch in _batches(len(inputs), stride):
             odds = self._forward(inputs[batch], stride).odds
-            right = odds[np.arange(len(odds)), targets[batch].ravel()]
-            chances[batch] = (right / _row_sums(odds)).reshape(-1, stride)
+            right = odds.take(_cells(targets[batch]))
+            chances[batch] = (right / odds.sum(axis=0)).reshape(-1, stride)
         scores = np.log10(chances[targets >= 0]) + self.log10_in_class.take(ids)
-        return np.bincount(rows_of(offsets), scores)
+        return np.add.reduceat(scores, offsets[:-1])
 
     def learn(self, ids: np.ndarray, offsets: np.ndarray, rate: float) -> None:
         """One pass of Adagrad over the texts' windows in shuffled order."""
@@ -120,32 +123,41 @@ class AttentionModel:
         inputs, targets = self._windows(ids, offsets, context)
         order = np.random.default_rng(0).permutation(len(inputs))
         for batch in _batches(len(inputs), context):
-            rows, gradients = self.gradients(inputs[order[batch]], targets[order[batch]])
+            chosen = order[batch]
+            rows, gradients = self.gradients(inputs.take(chosen, 0), targets.take(chosen, 0))
             for name, gradient in gradients.items():
-                part = rows if name == "embedding" else slice(None)
-                self.squares[name][part] = squares = self.squares[name][part] + gradient**2
-                self.weights[name][part] -= rate * gradient / np.sqrt(squares)
+                weights, squares = self.weights[name], self.squares[name]
+                if name == "embedding":
+                    used = weights.take(rows, 0), squares.take(rows, 0)
+                    _adagrad(*used, gradient, rate)
+                    for table, part in zip((weights, squares), used):
+                        _as_records(table)[rows] = _as_records(part)
+                else:
+                    _adagrad(weights, squares, gradient, rate)
 
     def gradients(self, inputs: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, Arrays]:
         """The embedding rows in use, and the gradients of whole windows' summed cross-entropy."""
         weights, (windows, context) = self.weights, inputs.shape
-        embedded, queries, attention, attended, hidden, odds = self._forward(inputs, context)
+        embedded, keys, queries, attention, attended, hidden, odds = self._forward(inputs, context)
         own = embedded.reshape(windows * context, -1)
         scored = targets.ravel() >= 0
 
-        d_logits = np.multiply(odds, (scored / _row_sums(odds))[:, None], out=odds)
-        d_logits[np.arange(len(odds)), targets.ravel()] -= scored
-        d_hidden = d_logits @ weights["output"].T
+        d_logits = np.multiply(odds, scored / odds.sum(axis=0), out=odds)
+        d_logits.ravel()[_cells(targets)] -= scored
+        back = {name: weights[name].T.copy() for name in ("output", "value", "own", "query")}
+        d_hidden = d_logits.T @ back["output"]
         d_hidden *= hidden > 0
-        d_attended = d_hidden @ weights["value"].T
+        d_attended = d_hidden @ back["value"]
         expected = _row_sums(d_attended * attended).reshape(windows, context, 1)
         d_attended = d_attended.reshape(embedded.shape)
-        d_scores = d_attended @ embedded.mT
+        d_scores = d_attended @ keys
         d_scores -= expected
         d_scores *= attention
         d_queries = (d_scores @ embedded).reshape(own.shape)
-        d_embedded = d_hidden @ weights["own"].T + d_queries @ weights["query"].T
-        d_embedded += (attention.mT @ d_attended + d_scores.mT @ queries).reshape(own.shape)
+        d_embedded = d_hidden @ back["own"]
+        d_embedded += d_queries @ back["query"]
+        d_embedded += (attention.mT @ d_attended).reshape(own.shape)
+        d_embedded += (d_scores.mT @ queries).reshape(own.shape)
 
         rows, d_embedding = _sums_by_row(inputs.ravel(), d_embedded)
         distances = np.maximum(_distances(context, context), 0)
@@ -155,8 +167,8 @@ class AttentionModel:
             "distance": np.bincount(distances.ravel(), d_scores.sum(axis=0).ravel()),
             "own": own.T @ d_hidden,
             "value": attended.T @ d_hidden,
-            "output": hidden.T @ d_logits,
-            "bias": _row_sums(d_logits.T),
+            "output": (d_logits @ hidden).T,
+            "bias": _row_sums(d_logits),
         }
 
     def _forward(self, inputs: np.ndarray, stride: int) -> _Activations:
@@ -167,7 +179,8 @@ class AttentionModel:
         queries = (own @ weights["query"]).reshape(windows, stride, -1)
 
         distances = _distances(context, stride)
-        attention = _exponentiated(queries @ embedded.mT)
+        keys = embedded.mT.copy()
+        attention = _exponentiated(queries @ keys)
         attention *= np.exp(weights["distance"][distances]) * (distances >= 0)
         if stride < context:
             padded = np.flatnonzero(inputs[:, 0] == 0)
@@ -177,9 +190,10 @@ class AttentionModel:
 
         hidden = own @ weights["own"]
         hidden += attended @ weights["value"]
-        logits = np.maximum(hidden, 0, out=hidden) @ weights["output"]
-        logits += weights["bias"]
-        return _Activations(embedded, queries, attention, attended, hidden, _exponentiated(logits))
+        logits = weights["output"].T @ hidden.clip(0, np.inf, out=hidden).T
+        logits += weights["bias"][:, None]
+        odds = _exponentiated(logits)
+        return _Activations(embedded, keys, queries, attention, attended, hidden, odds)
 
     def _windows(
         self, ids: np.ndarray, offsets: np.ndarray, stride: int
@@ -242,3 +256,18 @@ def _sums_by_row(rows: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.
     cells[distinct] = np.arange(shape[0] * shape[1]).reshape(shape)
     sums = np.bincount(cells.take(rows, axis=0).ravel(), vectors.ravel())
     return distinct, sums.reshape(shape).astype(vectors.dtype)
+
+
+def _cells(targets: np.ndarray) -> np.ndarray:
+    """Where each token's own class lies in the flattened odds."""
+    return targets.ravel() * targets.size + np.arange(targets.size)
+
+
+def _adagrad(weights: np.ndarray, squares: np.ndarray, gradient: np.ndarray, rate: float) -> None:
+    squares += gradient * gradient
+    weights -= rate * gradient / np.sqrt(squares)
+
+
+def _as_records(matrix: np.ndarray) -> np.ndarray:
+    """A view with each row as one value, which is copied in one step."""
+    return matrix.view(f"V{matrix.strides[0]}").ravel()

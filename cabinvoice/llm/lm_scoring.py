@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cabinvoice.llm.attention import Architecture, AttentionModel
 from cabinvoice.llm.ragged import from_binaries, offsets_of, rows_of, to_binaries, to_lists
-from cabinvoice.llm.subwords import SUBWORD_BLOCK_BYTES, SubwordEncoder
+from cabinvoice.llm.subwords import SUBWORD_BLOCK_BYTES, RankEncoder
 from cabinvoice.llm.tasks import Columns, blocks, map_blocks, map_texts, store, text_or_empty
 from cabinvoice.llm.words import Words
 from cabinvoice.operators.joins import salted_join
@@ -60,14 +60,14 @@ def score_documents(
     The weights, and so `score`, depend a little on how the rows are partitioned.
 
     At most `common_words` counts travel with the tasks and the rest is joined; this changes no
-    result.
+    result. `tokenizer_path` names the `tiktoken` file of the subwords.
     """
     held_out = F.coalesce(held_out, F.lit(False)).alias("held_out")
     texts = documents.select("doc_id", held_out, text_or_empty("text"))
     vocabulary = _count_words(texts.where("NOT held_out"))
     common, distinct_words, train_words = _common_words(vocabulary, common_words)
 
-    encoder = SubwordEncoder(tokenizer_path)
+    encoder = RankEncoder(tokenizer_path)
     encoded = map_blocks(
         texts,
         partial(_encode, encoder, common),
@@ -132,12 +132,12 @@ def _common_words(vocabulary: DataFrame, limit: int) -> tuple[pa.Table, int, int
     return common.toArrow(), distinct_words, sum(uses for _, _, uses in histogram)
 
 
-def _id_type(encoder: SubwordEncoder) -> np.dtype:
+def _id_type(encoder: RankEncoder) -> np.dtype:
     """Wide enough for the tokenizer's ids and one more, which ends a text."""
     return np.min_scalar_type(encoder.size)
 
 
-def _encode(encoder: SubwordEncoder, common: pa.Table, block: pa.RecordBatch) -> Columns:
+def _encode(encoder: RankEncoder, common: pa.Table, block: pa.RecordBatch) -> Columns:
     """Subword ids, and the baseline as far as the common words go.
 
     A word's evidence is log10(2c + 1): how much likelier its count c makes it than an unseen word.
@@ -173,7 +173,7 @@ def _rare_evidence(encoded: DataFrame, vocabulary: DataFrame) -> DataFrame:
     )
 
 
-def _count_ids(examples: DataFrame, encoder: SubwordEncoder) -> np.ndarray:
+def _count_ids(examples: DataFrame, encoder: RankEncoder) -> np.ndarray:
     """How often each id occurs; the tokenizer bounds their number."""
     id_type = _id_type(encoder)
 
@@ -189,7 +189,7 @@ def _count_ids(examples: DataFrame, encoder: SubwordEncoder) -> np.ndarray:
 
 
 def _train(
-    examples: DataFrame, counts: np.ndarray, encoder: SubwordEncoder, training: Training
+    examples: DataFrame, counts: np.ndarray, encoder: RankEncoder, training: Training
 ) -> AttentionModel:
     opens_word = np.append(encoder.opens_word, True)
     model = AttentionModel.untrained(counts, opens_word, training.architecture)

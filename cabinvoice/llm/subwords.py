@@ -1,6 +1,8 @@
 """Token ids by a byte-level BPE vocabulary, with each distinct word of a task encoded once."""
 
+import base64
 import os
+from abc import ABC, abstractmethod
 from functools import cached_property
 from itertools import chain
 from pathlib import Path
@@ -8,6 +10,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 from tokenizers import Tokenizer, pre_tokenizers
 
 from cabinvoice.llm.ragged import from_binaries, from_lists, offsets_of, to_binaries, to_lists
@@ -17,29 +20,28 @@ SUBWORD_BLOCK_BYTES = 8 << 20
 _REMEMBERED_BYTES = 32 << 20
 _WORDS_PER_CALL = 64
 
+# How byte-level BPE splits a text before it merges bytes.
+_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
 # The byte before the last in the UTF-8 form of every white space character beyond ASCII.
 _WIDE_SPACE_BYTES = [0x80, 0x81, 0x9A, 0xC2]
 
 
-class SubwordEncoder:
-    """A `tokenizers` file, by default byte_bpe_50k.json in the folder TOKENIZER_DIR.
+class WordEncoder(ABC):
+    """Encodes texts by their distinct words, and remembers a bounded number of those.
 
-    The file is read where the job is submitted and travels with the tasks.
+    The vocabulary is read where the job is submitted and travels with the tasks.
     """
 
-    def __init__(self, path: str | None = None):
-        path = path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-        self._definition = Path(path).read_text(encoding="utf-8")
-        tokenizer = Tokenizer.from_str(self._definition)
-        if not _encodes_word_by_word(tokenizer):
-            raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
-        self.size: int = tokenizer.get_vocab_size()
-        # Such a vocabulary spells each byte as one character, and the space as Ġ.
-        spellings = [tokenizer.id_to_token(number) for number in range(self.size)]
-        self.opens_word = np.array([spelling.startswith("Ġ") for spelling in spellings])
-        self._token_bytes = np.array([len(spelling) for spelling in spellings], np.int32)
+    def __init__(self, token_bytes: list[int]):
+        self.size = len(token_bytes)
+        self._token_bytes = np.array(token_bytes, np.int32)
         self._words, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.uint32()))
 
+    @abstractmethod
+    def encode_one(self, text: str) -> list[int]:
+        """The ids of a single text."""
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(ids, offsets) of texts without nulls: the same ids as from encoding each text whole."""
         data, offsets = from_binaries(texts, np.dtype(np.uint8))
@@ -72,11 +74,25 @@ class SubwordEncoder:
         is_cut = ~_between_tokens(data)[offsets]
         is_cut[::_WORDS_PER_CALL] = True
         runs = to_binaries(data, offsets[is_cut]).view(pa.string()).to_pylist()
-        encode = self._tokenizer.encode_batch_fast
-        lists = (encode([run], add_special_tokens=False)[0].ids for run in runs)
-        ids = np.fromiter(chain.from_iterable(lists), np.uint32)
+        ids = np.fromiter(chain.from_iterable(map(self.encode_one, runs)), np.uint32)
         return to_lists(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets))
 
+
+class SubwordEncoder(WordEncoder):
+    """A `tokenizers` file, by default byte_bpe_50k.json in the folder TOKENIZER_DIR."""
+
+    def __init__(self, path: str | None = None):
+        self._definition = _read(path, "byte_bpe_50k.json")
+        tokenizer = Tokenizer.from_str(self._definition)
+        if not _encodes_word_by_word(tokenizer):
+            raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
+        # Such a vocabulary spells each byte as one character.
+        spellings = map(tokenizer.id_to_token, range(tokenizer.get_vocab_size()))
+        super().__init__(list(map(len, spellings)))
+
+    def encode_one(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         # Spark already runs a task on every core.
@@ -87,6 +103,31 @@ class SubwordEncoder:
         return tokenizer
 
 
+class RankEncoder(WordEncoder):
+    """A `tiktoken` file, by default byte_bpe_50k.tiktoken in the folder TOKENIZER_DIR.
+
+    It has no special tokens, and is several times faster than a `SubwordEncoder`.
+    """
+
+    def __init__(self, path: str | None = None):
+        entries = map(str.split, _read(path, "byte_bpe_50k.tiktoken").splitlines())
+        self._ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
+        tokens = sorted(self._ranks, key=self._ranks.get)
+        super().__init__(list(map(len, tokens)))
+        self.opens_word = np.array([token.startswith(b" ") for token in tokens])
+
+    def encode_one(self, text: str) -> list[int]:
+        return self._encoding.encode_ordinary(text)
+
+    @cached_property
+    def _encoding(self) -> tiktoken.Encoding:
+        return tiktoken.Encoding("", pat_str=_PIECES, mergeable_ranks=self._ranks, special_tokens={})
+
+
+def _read(path: str | None, default_name: str) -> str:
+    return Path(path or Path(os.environ["TOKENIZER_DIR"], default_name)).read_text(encoding="utf-8")
+
+
 def _between_tokens(data: np.ndarray) -> np.ndarray:
     """The gaps between bytes that no token spans: white space after anything else, and a comma
     or full stop after a small letter. The two ends are not marked.

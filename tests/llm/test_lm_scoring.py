@@ -53,7 +53,7 @@ def test_the_model_prefers_the_word_order_that_it_was_taught(spark):
 
 def test_without_training_rows_nothing_is_known(spark):
     found = rows(score_documents(documents_of(spark, [(1, "a b")]), F.lit(True)))
-    assert found == [(1, True, 3, 0, 0, 0.0, pytest.approx(-3 * math.log10(50_258)), 3)]
+    assert found == [(1, True, 3, 0, 0, 0.0, pytest.approx(-3 * math.log10(50_257)), 3)]
     assert rows(score_documents(documents_of(spark, []), F.lit(False))) == []
 
 
