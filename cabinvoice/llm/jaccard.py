@@ -25,7 +25,7 @@ from cabinvoice.llm.ragged import from_lists, offsets_of, ranges, to_lists
 from cabinvoice.llm.shingles import count_unshared, shingle_sets
 from cabinvoice.llm.tasks import Columns, map_blocks, map_groups, store, store_with_total
 from cabinvoice.operators.components import connected_components
-from cabinvoice.operators.joins import Lookup, broadcast_if_small
+from cabinvoice.operators.joins import Lookup, broadcast_if_small, salted_join
 
 
 def jaccard_components(
@@ -131,16 +131,16 @@ def _block_members(sets: DataFrame, percent: int) -> DataFrame:
     """(leader, set_id, doc_id, size), such that any two similar sets have a leader in common."""
     size = F.size("shingles").cast("long").alias("size")
     postings = sets.select("set_id", size, F.explode("shingles").alias("shingle"))
-    frequencies = Lookup(postings.groupBy("shingle").count().where("count > 1"), "shingle", "count")
+    frequencies = store(postings.groupBy("shingle").count().where("count > 1"))
     # A partner shares `percent` of a set, so not only shingles that come before that many.
     commonest_first = Window.partitionBy("set_id").orderBy(F.desc("count"), "shingle")
     place = F.row_number().over(commonest_first).cast("long")
-    ranked = frequencies.attach(postings, "inner").withColumn("place", place)
+    ranked = salted_join(postings, frequencies, "shingle", "inner", "count").withColumn("place", place)
     rare = ranked.where(100 * F.col("place") >= percent * F.col("size"))
     rare = store(rare.select("set_id", "shingle"))
 
     leaders = rare.groupBy("shingle").agg(F.min("set_id").alias("leader"), F.count("*").alias("n"))
-    led = Lookup(leaders.where("n > 1"), "shingle", "n").attach(rare, "inner")
+    led = salted_join(rare, store(leaders.where("n > 1")), "shingle", "inner", "n")
     members = led.select("leader", "set_id").distinct()
     return store(members.join(sets.select("set_id", "doc_id", size), "set_id"))
 
