@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabinvoice.llm.ragged import from_lists, rows_of, run_offsets, to_lists
+from cabinvoice.llm.ragged import from_lists, offsets_of, rows_of, run_offsets, to_lists
 from cabinvoice.llm.tasks import Columns, map_blocks, map_texts, store, text_or_empty
 
 UNDETERMINED = "und"
@@ -27,6 +27,11 @@ _GRAM_BITS = 20
 
 # Small enough for the processor's cache, and for a text's number to fit beside an n-gram's hash.
 _BLOCK_BYTES = 128 << 10
+_PASSAGES_AT_ONCE = 48
+
+# Presence ignores how often an n-gram occurs, so a long text is judged passage by passage.
+# Otherwise a short quotation would count as much as all the rest.
+_PASSAGE_CHARACTERS = 1000
 
 
 def spectra(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -155,13 +160,18 @@ def _predict(
     texts = block.to_pylist()
     if not languages:
         return {"lang_pred": [UNDETERMINED] * len(texts), "score": np.zeros(len(texts))}
-    grams, offsets = spectra(texts)
-    presence, rows = landmarks.presence(grams, offsets)
-    # A text's own norm scales all its answers alike, so it is left out.
-    answers = presence.astype(float) @ weights[rows].astype(float)
+    starts = [range(0, len(text) or 1, _PASSAGE_CHARACTERS) for text in texts]
+    passages = [text[at : at + _PASSAGE_CHARACTERS] for text, own in zip(texts, starts) for at in own]
+    figures = np.concatenate(
+        [
+            _score_passages(landmarks, weights, passages[at : at + _PASSAGES_AT_ONCE])
+            for at in range(0, len(passages), _PASSAGES_AT_ONCE)
+        ]
+    )
+    totals = np.add.reduceat(figures, offsets_of(list(map(len, starts)))[:-1])
+    known, answers = totals[:, 1] / np.maximum(totals[:, 0], 1), totals[:, 2:]
     support = np.maximum(answers, 0)
     share = support.max(axis=1) / np.maximum(support.sum(axis=1), 1e-12)
-    known = presence @ (rows > 0).astype(np.float32) / np.diff(offsets)
     has_letter = np.array([any(map(str.isalpha, text)) for text in texts])
     best = np.array(languages, object)[answers.argmax(axis=1)]
     return {
@@ -170,6 +180,19 @@ def _predict(
     }
 
 
+def _score_passages(landmarks: _Landmarks, weights: np.ndarray, passages: list[str]) -> np.ndarray:
+    """Per passage: its n-grams that are not blank, the known ones among them, and the answers of
+    the regressions, weighted by the first.
+    """
+    grams, offsets = spectra(passages)
+    presence, rows = landmarks.presence(grams, offsets)
+    products = presence.astype(float) @ np.column_stack([rows > 0, weights[rows]]).astype(float)
+    sizes = np.diff(offsets)
+    # Every passage has one blank n-gram of each length.
+    telling, known = sizes - _LONGEST_GRAM, products[:, 0] - _LONGEST_GRAM
+    return np.column_stack([telling, known, products[:, 1:] * (telling / np.sqrt(sizes))[:, None]])
+
+
 def _draw_examples(labelled: DataFrame, count: int) -> DataFrame:
     """(place, lang, text) of at most `count` rows, with the languages taking turns."""
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))

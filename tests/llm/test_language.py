@@ -35,6 +35,11 @@ def test_held_out_texts_are_identified(spark, model):
     assert all(0.25 < score <= 1 for _, score in found)
 
 
+def test_a_long_text_outweighs_a_quotation_in_it(spark, model):
+    text = " ".join(prose(1, 5, SYLLABLES["aa"]) * 600 + prose(2, 100, SYLLABLES["cc"]))
+    assert rows(model.identify(documents_of(spark, [(1, text)])).select("lang_pred")) == [("aa",)]
+
+
 def test_odd_texts(spark, model):
     late = "1 " * 200_000 + samples([0], 30)[2][0]
     texts = [None, "", "12 + 3 = 15 😀", "Ни одного знакомого слова", late, late, late.upper()]
