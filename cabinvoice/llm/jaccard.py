@@ -27,6 +27,9 @@ from cabinvoice.llm.tasks import Columns, map_blocks, map_groups, store, store_w
 from cabinvoice.operators.components import connected_components
 from cabinvoice.operators.joins import Lookup, broadcast_if_small, salted_join
 
+# Where a tile's sets are all nearly similar, its work grows with the square of their number.
+_SETS_PER_TILE = 256
+
 
 def jaccard_components(
     documents: DataFrame, shingle_words: int = 5, percent: int = 75, tile_shingles: int = 500_000
@@ -152,8 +155,9 @@ def _tiled(members: DataFrame, tile_shingles: int) -> DataFrame:
 
 
 def _tile_counts(members: DataFrame, tile_shingles: int, name: str) -> DataFrame:
-    tiles = F.least(F.ceil(F.sum("size") / tile_shingles), F.count("*"))
-    return members.groupBy("leader").agg(tiles.alias(name), F.count("*").alias("members"))
+    count = F.count("*")
+    needed = F.ceil(F.greatest(F.sum("size") / tile_shingles, count / _SETS_PER_TILE))
+    return members.groupBy("leader").agg(F.least(needed, count).alias(name), count.alias("members"))
 
 
 def _one_of(count: str) -> Column:
