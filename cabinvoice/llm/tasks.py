@@ -1,13 +1,14 @@
 """Running numpy and Arrow code on bounded portions of a DataFrame, and storing the results."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from itertools import pairwise
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -25,6 +26,9 @@ _ROW_BYTES = 256
 
 _RELEASE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+# Spark's default of 64 MB is held several times over, in the JVM's buffers and in Python.
+_BATCH_BYTES_KEY, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+
 
 def store(rows: DataFrame) -> DataFrame:
     """Checkpoint `rows` in the shared folder, and let Spark release the shuffles behind them."""
@@ -66,13 +70,14 @@ def map_blocks(
     column: str = "text",
 ) -> DataFrame:
     """The rows that `function` makes of each block of about `size` bytes of `column`."""
+    _bound_batches()
     layout = _arrow_schema(schema)
 
     def each_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, column, size):
             yield _to_batch(function(block), layout)
 
-    return rows.mapInArrow(each_block, schema)
+    return rows.mapInArrow(_releasing(each_block), schema)
 
 
 def map_texts(
@@ -82,13 +87,15 @@ def map_texts(
     size: int = BLOCK_BYTES,
 ) -> Column:
     """A struct per row, which `function` computes from blocks of a text and further columns."""
+    _bound_batches()
     layout = _arrow_schema(schema)
 
     def each_text(*arrays: pa.Array) -> pa.Array:
-        results = [
-            _to_batch(function(*(array[start:end] for array in arrays)), layout)
-            for start, end in block_bounds(arrays[0], size)
-        ]
+        with _returned_memory():
+            results = [
+                _to_batch(function(*(array[start:end] for array in arrays)), layout)
+                for start, end in block_bounds(arrays[0], size)
+            ]
         return pa.concat_batches(results).to_struct_array()
 
     return F.arrow_udf(each_text, StructType.fromDDL(schema))(*columns)
@@ -101,6 +108,7 @@ def map_groups(
 
     Unlike with `applyInArrow`, small groups share Arrow batches and so cost little each.
     """
+    _bound_batches()
     layout = _arrow_schema(schema)
 
     def each_group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,7 +122,8 @@ def map_groups(
         if results:
             yield pa.concat_batches(results)
 
-    return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(each_group, schema)
+    in_order = rows.repartition(*keys).sortWithinPartitions(*keys)
+    return in_order.mapInArrow(_releasing(each_group), schema)
 
 
 def _sorted_groups(
@@ -134,6 +143,37 @@ def _sorted_groups(
         yield pa.concat_batches(parts)
 
 
+def _bound_batches() -> None:
+    """Keep Arrow batches small for the rest of the session, unless it has its own limit."""
+    conf = SparkSession.active().conf
+    if conf.get(_BATCH_BYTES_KEY, None) is None:
+        conf.set(_BATCH_BYTES_KEY, _BATCH_BYTES)
+
+
+def _releasing(task: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with _returned_memory():
+            yield from task(batches)
+
+    return run
+
+
+@contextmanager
+def _returned_memory() -> Iterator[None]:
+    """Let Arrow and numpy share one allocator, and hand back what is free at the end.
+
+    Python workers outlive their tasks, and while idle would keep all that they ever used.
+    """
+    usual, system = pa.default_memory_pool(), pa.system_memory_pool()
+    pa.set_memory_pool(system)
+    try:
+        yield
+    finally:
+        pa.set_memory_pool(usual)
+        usual.release_unused()
+        system.release_unused()
+
+
 def _arrow_schema(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
 
