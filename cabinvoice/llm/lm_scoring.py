@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cabinvoice.llm.attention import Architecture, AttentionModel
 from cabinvoice.llm.ragged import from_binaries, offsets_of, rows_of, to_binaries, to_lists
-from cabinvoice.llm.subwords import SUBWORD_BLOCK_BYTES, RankEncoder
+from cabinvoice.llm.subwords import RankEncoder
 from cabinvoice.llm.tasks import Columns, blocks, map_blocks, map_texts, store, text_or_empty
 from cabinvoice.llm.words import Words
 from cabinvoice.operators.joins import salted_join
@@ -28,6 +28,8 @@ _COMMON_WORD_BYTES = 48
 # Averaging many short runs learns less than one long run, so a task gets about this many or more.
 _TOKENS_PER_TASK = 4_000_000
 
+# The share of distinct words, and so the work per word, falls as a block of texts grows.
+_TEXT_BLOCK_BYTES = 12 << 20
 _ID_BLOCK_BYTES = 1 << 20
 
 
@@ -73,7 +75,7 @@ def score_documents(
         partial(_encode, encoder, common),
         "doc_id long, held_out boolean, n_words long, n_known long, evidence double, "
         "rare array<string>, ids binary",
-        SUBWORD_BLOCK_BYTES,
+        _TEXT_BLOCK_BYTES,
     )
     encoded = store(encoded.withColumn("row", F.monotonically_increasing_id()))
     examples = encoded.where("NOT held_out").select("ids")
@@ -115,7 +117,7 @@ def _count_words(texts: DataFrame) -> DataFrame:
         words = _lower_words(block)
         return {"word": words.vocabulary, "count": np.bincount(words.codes)}
 
-    counts = map_blocks(texts, count, "word string, count long", SUBWORD_BLOCK_BYTES)
+    counts = map_blocks(texts, count, "word string, count long", _TEXT_BLOCK_BYTES)
     return store(counts.groupBy("word").agg(F.sum("count").alias("count")))
 
 

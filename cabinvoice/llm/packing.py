@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cabinvoice.llm.ragged import offsets_of, ranges, to_binaries
-from cabinvoice.llm.subwords import SUBWORD_BLOCK_BYTES, SubwordEncoder
+from cabinvoice.llm.subwords import SubwordEncoder
 from cabinvoice.llm.tasks import Columns, map_blocks, store, text_or_empty
 from cabinvoice.operators.joins import broadcast_if_small
 from cabinvoice.settings import ROWS_PER_SHARD
@@ -26,6 +26,7 @@ SEQUENCE_TOKENS = 1024
 
 Pattern = tuple[int, ...]
 
+_BLOCK_BYTES = 4 << 20
 _ID_TYPE = np.dtype("<u4")
 _SLOT_COLUMNS = ("length", "first_rank", "end_rank", "repeats", "first_sequence", "first_offset")
 
@@ -48,7 +49,7 @@ def cut_documents(
         documents.select("doc_id", text_or_empty("text")),
         partial(_cut, SubwordEncoder(tokenizer_path), capacity, end_id),
         "doc_id long, start long, length long, doc_tokens long, ids binary",
-        SUBWORD_BLOCK_BYTES,
+        _BLOCK_BYTES,
     )
 
 

@@ -67,6 +67,7 @@ def remove_repeats(
             [F.col("row.text").cast("binary"), own],
             partial(_without_runs, window),
             "text binary, n_words long, removed array<struct<start: long, length: long>>",
+            pinned=True,
         ),
     )
     n_removed = F.aggregate("cut.removed.length", F.lit(0).cast("long"), lambda a, b: a + b)

@@ -15,8 +15,6 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 from cabinvoice.llm.ragged import from_binaries, from_lists, offsets_of, to_binaries, to_lists
 
-SUBWORD_BLOCK_BYTES = 12 << 20
-
 _REMEMBERED_BYTES = 32 << 20
 _WORDS_PER_CALL = 64
 
@@ -60,7 +58,10 @@ class WordEncoder(ABC):
             half = len(self._words) // 2
             self._words, self._ids = self._words[:half], self._ids[:half]
         vocabulary = vocabulary.cast(pa.binary())
-        places = pc.index_in(vocabulary, self._words).fill_null(-1).to_numpy().copy()
+        # Looked up this way round, the hash table is only as large as the block's vocabulary.
+        in_block = pc.index_in(self._words, vocabulary).fill_null(-1).to_numpy()
+        places = np.full(len(vocabulary), -1, np.int32)
+        places[in_block[in_block >= 0]] = np.flatnonzero(in_block >= 0)
         new = np.flatnonzero(places < 0)
         places[new] = len(self._words) + np.arange(len(new))
         self._words = pa.concat_arrays([self._words, vocabulary.take(new)])

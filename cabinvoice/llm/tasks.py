@@ -85,8 +85,13 @@ def map_texts(
     function: Callable[..., Columns],
     schema: str,
     size: int = BLOCK_BYTES,
+    pinned: bool = False,
 ) -> Column:
-    """A struct per row, which `function` computes from blocks of a text and further columns."""
+    """A struct per row, which `function` computes from blocks of a text and further columns.
+
+    Spark copies a column into a later filter on it, which for Python means twice the work in twice
+    as many workers. It does not copy a `pinned` one.
+    """
     _bound_batches()
     layout = _arrow_schema(schema)
 
@@ -98,7 +103,8 @@ def map_texts(
             ]
         return pa.concat_batches(results).to_struct_array()
 
-    return F.arrow_udf(each_text, StructType.fromDDL(schema))(*columns)
+    compute = F.arrow_udf(each_text, StructType.fromDDL(schema))
+    return (compute.asNondeterministic() if pinned else compute)(*columns)
 
 
 def map_groups(

@@ -5,7 +5,7 @@ from cabinvoice.llm.fm_index import FmIndex
 from cabinvoice.llm.ragged import offsets_of
 from cabinvoice.llm.substrings import remove_repeats
 from tests.llm.corpus import documents_of, edited, prose, words_of
-from tests.support import assert_same, rows
+from tests.support import assert_same, physical_plan, rows
 
 
 def brute_force(records, window):
@@ -61,6 +61,11 @@ def test_the_rest_of_a_text_keeps_its_layout(spark):
     ]
 
 
+def test_a_filter_on_the_result_does_not_cut_the_texts_twice(spark):
+    cut = remove_repeats(documents_of(spark, [(1, "a b c")])).where("n_removed = 0")
+    assert physical_plan(cut).count(") ArrowEvalPython") == 1
+
+
 def test_no_rows_give_no_rows(spark):
     assert removal(spark, []) == []
 
