@@ -67,7 +67,7 @@ class TextModel:
                 raise ValueError(f"There are no examples of {label} to learn from")
             counts = examples.sparkSession.range(_PRIOR_TERM, _PRIOR_TERM + 1).toDF("term")
             given = F.lit(list(otherwise))
-            counts = counts.select("term", F.explode(given).alias("label"), F.lit(1).alias("weight"))
+            counts = counts.withColumn("label", F.explode(given)).withColumn("weight", F.lit(1))
             order = F.array_position(given, order)
 
         is_real = F.col("term") != _PRIOR_TERM

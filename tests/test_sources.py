@@ -150,7 +150,7 @@ def test_a_keyed_table_follows_a_dictionary_through_snapshots_and_replays(spark,
     assert table.version() == 5
 
 
-def test_a_small_batch_reads_and_compacts_only_the_parts_that_it_touches(spark, tmp_path, configure):
+def test_a_small_batch_reads_and_compacts_only_its_own_parts(spark, tmp_path, configure):
     configure(settings.ROWS_PER_PART.key, 100)
     schema = StructType.fromDDL("key long, value long")
     table = KeyedTable(spark, str(tmp_path), schema, ["key"], snapshot_every=1)
@@ -176,7 +176,8 @@ def test_a_keyed_table_splits_as_it_grows_and_forgets_emptied_parts(spark, tmp_p
 def test_reading_reports_all_that_it_leaves_out(spark, tmp_path, configure):
     configure(settings.CSV_PIECE_BYTES.key, 500)
     many = "\n".join(map(str, ["n", *range(5000)])).encode()
-    contents = [b"n\n1\n2,wide\n", b"", b"\n\n", b"n,N\n3,4\n", *map(gzip.compress, [b"n\n5", many])]
+    contents = [b"n\n1\n2,wide\n", b"", b"\n\n", b"n,N\n3,4\n"]
+    contents += map(gzip.compress, [b"n\n5", many])
     (tmp_path / "in").mkdir()
     for file_id, content in enumerate(contents):
         (tmp_path / "in" / f"{file_id}__a +%.csv").write_bytes(content)
