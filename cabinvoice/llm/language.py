@@ -161,7 +161,9 @@ def _predict(
     if not languages:
         return {"lang_pred": [UNDETERMINED] * len(texts), "score": np.zeros(len(texts))}
     starts = [range(0, len(text) or 1, _PASSAGE_CHARACTERS) for text in texts]
-    passages = [text[at : at + _PASSAGE_CHARACTERS] for text, own in zip(texts, starts) for at in own]
+    passages = [
+        text[at : at + _PASSAGE_CHARACTERS] for text, own in zip(texts, starts) for at in own
+    ]
     figures = np.concatenate(
         [
             _score_passages(landmarks, weights, passages[at : at + _PASSAGES_AT_ONCE])

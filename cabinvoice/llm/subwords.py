@@ -122,7 +122,9 @@ class RankEncoder(WordEncoder):
 
     @cached_property
     def _encoding(self) -> tiktoken.Encoding:
-        return tiktoken.Encoding("", pat_str=_PIECES, mergeable_ranks=self._ranks, special_tokens={})
+        return tiktoken.Encoding(
+            "subwords", pat_str=_PIECES, mergeable_ranks=self._ranks, special_tokens={}
+        )
 
 
 def _read(path: str | None, default_name: str) -> str:

@@ -18,12 +18,12 @@ TEXT = f"Title {ONE} Short. {TWO} End."
         f"<title>Tab</title><nav>{LINKS}</nav><article>{STORY}</article><footer>{OTHER}</footer>",
         f"<div>{LINKS}</div><div><b>Buy</b> now</div><div>{STORY}</div><div>Small print</div>",
         f"<table><tr><td>{LINKS}Hello<td>{STORY}<td>Weather: <i>fine</i></table>",
-        f"<div class='cookie-bar'>{OTHER}</div><div>{STORY}</div><div id=userComments>{OTHER}</div>",
+        f"<div class=cookie-bar>{OTHER}</div><div>{STORY}</div><div id=userComments>{OTHER}</div>",
         f"<main><article>{STORY}<aside>{OTHER}</aside><form>Name <input></form></article></main>",
         f"<article>{STORY}<section class=comments><article>{OTHER}</article></section></article>",
         f"<body class=sidebar><div class='has-sidebar'>{STORY}<p hidden>{OTHER}</div>",
         f"<form><nav>{LINKS}<main>{STORY}",
-        f"<script>let end = '</p>{OTHER}'</script><style>p {{}}</style><!-- {OTHER} -->{STORY}<a hr",
+        f"<script>end = '</p>{OTHER}'</script><style>p {{}}</style><!-- {OTHER} -->{STORY}<a hr",
         f"<![odd]></div></p><div>{STORY.replace('p>', 'div>')}</div>",
         f"<h1>Title</h1><div>{STORY.removeprefix('<h1>Title</h1>')}</div><div>Back to top</div>",
         f"<article><header>{STORY.replace('</h1>', '</h1></header>')}</article><div>{OTHER}</div>",
@@ -35,7 +35,8 @@ def test_the_article_is_found_in_any_layout(page):
 
 
 def test_inline_markup_references_and_white_space():
-    page = "<article><p> un<b>break</b>able\n\t&amp; caf&eacute; &#8364;5<br>next<p><b>last &lt;p&gt;"
+    page = "<article><p> un<b>break</b>able\n\t&amp; caf&eacute; &#8364;5"
+    page += "<br>next<p><b>last &lt;p&gt;"
     assert main_text(page) == "unbreakable & café €5 next last <p>"
 
 

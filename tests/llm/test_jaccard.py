@@ -75,7 +75,7 @@ def test_the_tree_keeps_every_similar_set_and_prunes_most_others():
     candidates = similar = 0
     for probe, own in enumerate(sets):
         found = set(tree.candidates(probe, 75, np.ones(len(sets), bool)))
-        wanted = {at for at, other in enumerate(sets) if 4 * len(own & other) >= 3 * len(own | other)}
+        wanted = {at for at, one in enumerate(sets) if 4 * len(own & one) >= 3 * len(own | one)}
         assert wanted <= found
         candidates, similar = candidates + len(found), similar + len(wanted)
     assert candidates < 2 * similar

@@ -13,7 +13,11 @@ SYLLABLES = {
 
 
 def samples(seeds, words):
-    return [(" ".join(prose(seed, words, SYLLABLES[lang])), lang) for seed in seeds for lang in SYLLABLES]
+    return [
+        (" ".join(prose(seed, words, syllables)), lang)
+        for seed in seeds
+        for lang, syllables in SYLLABLES.items()
+    ]
 
 
 def labelled(spark, records):

@@ -33,8 +33,8 @@ def test_the_baseline_equals_plain_counting(spark, tight_limits):
     records = [(seed, " ".join(prose(seed, 50))) for seed in range(60)]
     records += [(60, None), (61, ""), (62, "KA\tÉ é x"), (63, "unseen " * 50_000)]
     records += [(None, "x" * 500 + " ka"), (64, ("x" * 500 + " ") * 99), records[1], (1, "other")]
-    scored = score_documents(documents_of(spark, records), F.col("doc_id") % 3 == 0, common_words=20)
-    found = rows(scored)
+    held_out = F.col("doc_id") % 3 == 0
+    found = rows(score_documents(documents_of(spark, records), held_out, common_words=20))
     expected = unigram_scores([(i, text, i is not None and i % 3 == 0) for i, text in records])
     assert_same([row[:6] for row in found], expected)
     assert all(-math.inf < row[6] < 0 for row in found)
@@ -73,7 +73,8 @@ def log_chances(model, before):
     """Of each class after some ids, computed without any batching."""
     weights = model.weights
     seen = weights["embedding"][model.row_of[before]]
-    attention = np.exp(seen @ (seen[-1] @ weights["query"]) + weights["distance"][: len(seen)][::-1])
+    by_distance = weights["distance"][: len(seen)][::-1]
+    attention = np.exp(seen @ (seen[-1] @ weights["query"]) + by_distance)
     hidden = seen[-1] @ weights["own"] + attention / attention.sum() @ seen @ weights["value"]
     logits = np.maximum(hidden, 0) @ weights["output"] + weights["bias"]
     return logits - np.log(np.exp(logits).sum())

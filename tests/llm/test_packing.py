@@ -39,11 +39,14 @@ def test_documents_come_back_from_their_sequences(spark, tight_limits, encode):
     records = [(seed, " ".join(prose(seed, seed % 70))) for seed in range(300)]
     records += [(300, None), (None, "no id"), records[5], records[5], (301, "long " * 20_000)]
     packed = pack(cut_documents(documents_of(spark, records), 64), 64).cache()
-    made = {number: (np.frombuffer(ids, "<u4"), sizes) for number, ids, sizes in rows(sequences(packed, 64))}
+    made = {
+        number: (np.frombuffer(ids, "<u4").tolist(), sizes)
+        for number, ids, sizes in rows(sequences(packed, 64))
+    }
 
     pieces = rows(packed.select("doc_id", "start", "doc_tokens", "length", "sequence_id", "offset"))
     packed.unpersist()
-    found = [(*piece, made[number][0][at : at + size].tolist()) for *piece, size, number, at in pieces]
+    found = [(*piece, made[number][0][at : at + size]) for *piece, size, number, at in pieces]
     whole = [(doc_id, [*encode(text), 0]) for doc_id, text in records]
     expected = [
         (doc_id, at, len(ids), ids[at : at + 64])
