@@ -138,8 +138,8 @@ def _block_members(sets: DataFrame, percent: int) -> DataFrame:
     # A partner shares `percent` of a set, so not only shingles that come before that many.
     commonest_first = Window.partitionBy("set_id").orderBy(F.desc("count"), "shingle")
     place = F.row_number().over(commonest_first).cast("long")
-    ranked = salted_join(postings, frequencies, "shingle", "inner", "count").withColumn("place", place)
-    rare = ranked.where(100 * F.col("place") >= percent * F.col("size"))
+    shared = salted_join(postings, frequencies, "shingle", "inner", "count")
+    rare = shared.withColumn("place", place).where(100 * F.col("place") >= percent * F.col("size"))
     rare = store(rare.select("set_id", "shingle"))
 
     leaders = rare.groupBy("shingle").agg(F.min("set_id").alias("leader"), F.count("*").alias("n"))

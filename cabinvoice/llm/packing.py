@@ -20,7 +20,6 @@ from cabinvoice.llm.ragged import offsets_of, ranges, to_binaries
 from cabinvoice.llm.subwords import SubwordEncoder
 from cabinvoice.llm.tasks import Columns, map_blocks, store, text_or_empty
 from cabinvoice.operators.joins import broadcast_if_small
-from cabinvoice.settings import ROWS_PER_SHARD
 
 SEQUENCE_TOKENS = 1024
 
@@ -78,14 +77,18 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     no rows. A length that is null or outside 1 to `capacity` is refused.
     """
     whole = F.struct("*").alias("piece")
-    pieces = store(pieces.drop("sequence_id", "offset").select("length", whole))
-    lengths = pieces.groupBy("length").count()
-    histogram = dict(lengths.limit(capacity + 1).collect())
+    by_length = pieces.drop("sequence_id", "offset").select("length", whole)
+    by_length = by_length.sortWithinPartitions("length", "piece.doc_id", "piece.start")
+    numbers = {"shard": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
+    pieces = store(by_length.withColumns(numbers))
+    runs = pieces.groupBy("length", "shard")
+    runs = store(runs.agg(F.count("*").alias("count"), F.min("place").alias("first_place")))
+    histogram = dict(runs.groupBy("length").sum("count").limit(capacity + 1).collect())
     if not histogram.keys() <= set(range(1, capacity + 1)):
         raise ValueError(f"Every piece must have 1 to {capacity} tokens")
 
     slots = _slots(pieces.sparkSession, shortest_pack_first(histogram, capacity))
-    placed = _ranked(pieces, histogram).join(F.broadcast(slots), "length")
+    placed = _ranked(pieces, runs).join(F.broadcast(slots), "length")
     return placed.where("first_rank <= rank AND rank < end_rank").selectExpr(
         "piece.*",
         "first_sequence + (rank - first_rank) div repeats AS sequence_id",
@@ -127,29 +130,20 @@ def _slots(spark: SparkSession, plan: list[tuple[Pattern, int]]) -> DataFrame:
             slots.append((length, first_rank, taken[length], repeats, sequence, offset))
             offset += repeats * length
         sequence += count
-    return _integer_table(spark, slots, _SLOT_COLUMNS)
+    columns = np.array(slots, np.int64).reshape(-1, len(_SLOT_COLUMNS)).T
+    return spark.createDataFrame(pa.table(dict(zip(_SLOT_COLUMNS, columns))))
 
 
-def _ranked(pieces: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
-    """Number the pieces of each length from 0. A common length is numbered in many shards."""
-    spark = pieces.sparkSession
-    shard_rows = ROWS_PER_SHARD.get(spark)
-    needed = [(length, count // shard_rows + 1) for length, count in histogram.items()]
-    shards = F.broadcast(_integer_table(spark, needed, ("length", "shards")))
-    shard = F.pmod(F.xxhash64("piece.doc_id", "piece.start", F.spark_partition_id()), "shards")
-    sharded = pieces.join(shards, "length").withColumn("shard", shard)
+def _ranked(pieces: DataFrame, runs: DataFrame) -> DataFrame:
+    """Number the pieces of each length from 0, shard after shard.
 
+    A shard's pieces of one length have consecutive places, so the pieces need not move, and no
+    length is hot however common it is.
+    """
     before = F.sum("count").over(Window.partitionBy("length").orderBy("shard")) - F.col("count")
-    counts = sharded.groupBy("length", "shard").count()
-    bases = broadcast_if_small(counts.select("length", "shard", before.alias("base")))
-    in_shard = Window.partitionBy("length", "shard").orderBy("piece.doc_id", "piece.start")
-    rank = F.col("base") + F.row_number().over(in_shard) - 1
-    return sharded.join(bases, ["length", "shard"]).withColumn("rank", rank)
-
-
-def _integer_table(spark: SparkSession, rows: list[tuple], names: tuple[str, ...]) -> DataFrame:
-    columns = np.array(rows, np.int64).reshape(-1, len(names)).T
-    return spark.createDataFrame(pa.table(dict(zip(names, columns))))
+    shifts = runs.select("length", "shard", (before - F.col("first_place")).alias("shift"))
+    shifted = pieces.join(broadcast_if_small(shifts), ["length", "shard"])
+    return shifted.withColumn("rank", F.col("place") + F.col("shift"))
 
 
 def sequences(packed: DataFrame, capacity: int = SEQUENCE_TOKENS, pad_id: int = 0) -> DataFrame:

@@ -1,5 +1,6 @@
 """Running numpy and Arrow code on bounded portions of a DataFrame, and storing the results."""
 
+import copy
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from itertools import pairwise
@@ -74,8 +75,10 @@ def map_blocks(
     layout = _arrow_schema(schema)
 
     def each_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # What a copy remembers between blocks is freed as soon as the blocks end.
+        own = copy.deepcopy(function)
         for block in blocks(batches, column, size):
-            yield _to_batch(function(block), layout)
+            yield _to_batch(own(block), layout)
 
     return rows.mapInArrow(_releasing(each_block), schema)
 
