@@ -19,6 +19,9 @@ Arrays = dict[str, np.ndarray]
 
 _BATCH_TOKENS = 2048
 
+# So many tokens at once keep the products within the fast path that BLAS has for small matrices.
+_SCORED_TOKENS = 1920
+
 # Keeps exp() within single precision, which saves searching every row for its maximum.
 _MAX_LOGIT = np.float32(30)
 
@@ -110,7 +113,7 @@ class AttentionModel:
         stride = self.architecture.context // 2
         inputs, targets = self._windows(ids, offsets, stride)
         chances = np.empty(targets.shape, np.float32)
-        for batch in _batches(len(inputs), stride):
+        for batch in _batches(len(inputs), _SCORED_TOKENS // stride):
             odds = self._forward(inputs[batch], stride).odds
             right = odds.take(_cells(targets[batch]))
             chances[batch] = (right / odds.sum(axis=0)).reshape(-1, stride)
@@ -122,7 +125,7 @@ class AttentionModel:
         context = self.architecture.context
         inputs, targets = self._windows(ids, offsets, context)
         order = np.random.default_rng(0).permutation(len(inputs))
-        for batch in _batches(len(inputs), context):
+        for batch in _batches(len(inputs), _BATCH_TOKENS // context):
             chosen = order[batch]
             rows, gradients = self.gradients(inputs.take(chosen, 0), targets.take(chosen, 0))
             for name, gradient in gradients.items():
@@ -179,7 +182,8 @@ class AttentionModel:
         queries = (own @ weights["query"]).reshape(windows, stride, -1)
 
         distances = _distances(context, stride)
-        keys = embedded.mT.copy()
+        # The copy pays only in training, where the keys are used twice.
+        keys = embedded.mT.copy() if stride == context else embedded.mT
         attention = _exponentiated(queries @ keys)
         attention *= np.exp(weights["distance"][distances]) * (distances >= 0)
         if stride < context:
@@ -228,8 +232,8 @@ def _frequency_classes(mass: np.ndarray, opens_word: np.ndarray, classes: int) -
     return np.unique(class_of, return_inverse=True)[1].astype(np.int32)
 
 
-def _batches(windows: int, stride: int) -> Iterator[slice]:
-    size = max(_BATCH_TOKENS // stride, 1)
+def _batches(windows: int, size: int) -> Iterator[slice]:
+    size = max(size, 1)
     return (slice(start, start + size) for start in range(0, windows, size))
 
 
