@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from cabinvoice.llm.ragged import from_lists, offsets_of, rows_of, run_offsets, to_lists
 from cabinvoice.llm.tasks import Columns, map_blocks, map_texts, store, text_or_empty
+from cabinvoice.operators.joins import Lookup
 
 UNDETERMINED = "und"
 
@@ -195,12 +196,24 @@ def _score_passages(landmarks: _Landmarks, weights: np.ndarray, passages: list[s
     return np.column_stack([telling, known, products[:, 1:] * (telling / np.sqrt(sizes))[:, None]])
 
 
+def lowest_draws(rows: DataFrame, count: int) -> DataFrame:
+    """Distinct (lang, draw) among which are the `count` lowest draws of each language.
+
+    Draws are uniform 64-bit hashes, so a language's size tells below which value about twice that
+    many lie. Only those need ranking, however much of the corpus is in one language.
+    """
+    draws = store(rows.select("lang", "draw").distinct())
+    sizes = Lookup(draws.groupBy("lang").count(), "lang", "count")
+    expected_rank = (F.col("draw") / 2.0**64 + 0.5) * F.col("count")
+    return sizes.attach(draws).where(expected_rank <= 2 * count + 64).drop("count")
+
+
 def _draw_examples(labelled: DataFrame, count: int) -> DataFrame:
     """(place, lang, text) of at most `count` rows, with the languages taking turns."""
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     usable = usable.select("lang", text_or_empty("text"), F.xxhash64("text").alias("draw"))
     turn = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    draws = usable.select("lang", "draw").distinct().withColumn("turn", turn)
+    draws = lowest_draws(usable, count).withColumn("turn", turn)
     firsts = draws.where(F.col("turn") <= count).orderBy("turn", "lang").limit(count).toArrow()
     numbered = firsts.append_column("place", pa.array(np.arange(len(firsts))))
     chosen = F.broadcast(labelled.sparkSession.createDataFrame(numbered))

@@ -1,6 +1,7 @@
 import pytest
+from pyspark.sql import functions as F
 
-from cabinvoice.llm.language import LanguageModel, spectra
+from cabinvoice.llm.language import LanguageModel, lowest_draws, spectra
 from tests.llm.corpus import documents_of, prose, with_clashes
 from tests.support import frame, rows
 
@@ -62,6 +63,14 @@ def test_without_examples_everything_is_undetermined(spark):
     assert rows(found.select("lang_pred", "score")) == [("und", 0.0)]
 
 
+def test_only_a_few_draws_of_a_dominant_language_are_ranked(spark):
+    lang = F.when(F.col("id") < 30, "rare").otherwise("dominant").alias("lang")
+    draws = spark.range(50_000).select(lang, F.xxhash64("id").alias("draw"))
+    found = set(rows(lowest_draws(draws.union(draws), 100)))
+    in_order = sorted(rows(draws))
+    assert found >= {*in_order[:100], *in_order[-30:]} and len(found) < 400
+
+
 def test_a_spectrum_holds_each_n_gram_once_whatever_its_neighbours():
     grams, offsets = spectra(["other", "Abab, ab", "text"])
     padded = "   abab  ab      "
