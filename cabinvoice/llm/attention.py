@@ -2,8 +2,8 @@
 
 One attention layer with a learned bias per distance feeds one hidden layer. The softmax is factored
 by classes (Goodman, "Classes for Fast Maximum Entropy Training", 2001): the network predicts the
-next token's class, and the token's share of its class comes from corpus counts. A token therefore
-costs the same however large the vocabulary is.
+next token's class (`token_classes`), and the token's share of its class comes from corpus counts.
+A token therefore costs the same however large the vocabulary is.
 """
 
 from collections.abc import Iterator
@@ -69,12 +69,11 @@ class AttentionModel:
 
     @classmethod
     def untrained(
-        cls, counts: np.ndarray, opens_word: np.ndarray, architecture: Architecture
+        cls, counts: np.ndarray, class_of: np.ndarray, architecture: Architecture
     ) -> "AttentionModel":
         """The model that predicts every id by its smoothed count, whatever came before."""
         width, hidden = architecture.width, architecture.hidden
         mass = counts + 0.1
-        class_of = _frequency_classes(mass, opens_word, architecture.classes)
         class_mass = np.bincount(class_of, mass)
         row_of = np.where(counts > 0, np.cumsum(counts > 0) + 1, 1).astype(np.int32)
         normal = np.random.default_rng(0).normal
@@ -221,17 +220,6 @@ class AttentionModel:
         )
 
 
-def _frequency_classes(mass: np.ndarray, opens_word: np.ndarray, classes: int) -> np.ndarray:
-    """Classes of about equal mass: half for ids that open a word, half for those that go on."""
-    class_of = np.zeros(len(mass), np.int64)
-    for kind in (False, True):
-        members = np.flatnonzero(opens_word == kind)
-        members = members[np.argsort(-mass[members], kind="stable")]
-        before = (np.cumsum(mass[members]) - mass[members]) / mass[members].sum()
-        class_of[members] = (before + kind) * (classes // 2)
-    return np.unique(class_of, return_inverse=True)[1].astype(np.int32)
-
-
 def _batches(windows: int, size: int) -> Iterator[slice]:
     size = max(size, 1)
     return (slice(start, start + size) for start in range(0, windows, size))

@@ -19,6 +19,7 @@ from cabinvoice.llm.attention import Architecture, AttentionModel
 from cabinvoice.llm.ragged import from_binaries, offsets_of, rows_of, to_binaries, to_lists
 from cabinvoice.llm.subwords import RankEncoder
 from cabinvoice.llm.tasks import Columns, blocks, map_blocks, map_texts, store, text_or_empty
+from cabinvoice.llm.token_classes import add_counts, context_classes, empty_counts
 from cabinvoice.llm.words import Words
 from cabinvoice.operators.joins import salted_join
 
@@ -92,7 +93,7 @@ def score_documents(
     scored = scored.join(_rare_evidence(encoded, vocabulary), "row", "left")
     scored = scored.fillna(0, ["rare_known", "rare_evidence"])
 
-    ends = int(counts[-1])
+    ends = int(counts[-1].sum())
     train_tokens, distinct_tokens = train_words + ends, distinct_words + (ends > 0)
     unseen = float(np.log10(0.5 / (train_tokens + 0.5 * (distinct_tokens + 1))))
     n_tokens = F.col("n_words") + 1
@@ -176,25 +177,31 @@ def _rare_evidence(encoded: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
 
 def _count_ids(examples: DataFrame, encoder: RankEncoder) -> np.ndarray:
-    """How often each id occurs; the tokenizer bounds their number."""
-    id_type = _id_type(encoder)
+    """How often each id occurs in each context; the tokenizer bounds the size of that table."""
+    count = partial(_count_in_task, encoder.size + 1, _id_type(encoder))
+    per_task = examples.mapInArrow(count, "cell long, count long")
+    totals = per_task.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
+    counts = empty_counts(encoder.size + 1)
+    counts.put(totals["cell"].to_numpy(), totals["count"].to_numpy())
+    return counts
 
-    def count(block: pa.RecordBatch) -> Columns:
-        seen = np.bincount(from_binaries(block["ids"], id_type)[0])
-        return {"id": np.flatnonzero(seen), "count": seen[seen > 0]}
 
-    partial_counts = map_blocks(examples, count, "id int, count long", column="ids")
-    totals = partial_counts.groupBy("id").agg(F.sum("count").alias("count")).toArrow()
-    counts = np.zeros(encoder.size + 1, np.int64)
-    counts[totals["id"].to_numpy()] = totals["count"].to_numpy()
-    return counts
+def _count_in_task(
+    ids: int, id_type: np.dtype, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    counts = empty_counts(ids)
+    for block in blocks(batches, "ids", _ID_BLOCK_BYTES):
+        add_counts(counts, from_binaries(block["ids"], id_type)[0])
+    cells = np.flatnonzero(counts)
+    yield pa.record_batch({"cell": cells, "count": counts.take(cells)})
 
 
 def _train(
     examples: DataFrame, counts: np.ndarray, encoder: RankEncoder, training: Training
 ) -> AttentionModel:
     opens_word = np.append(encoder.opens_word, True)
-    model = AttentionModel.untrained(counts, opens_word, training.architecture)
+    class_of = context_classes(counts, opens_word, training.architecture.classes)
+    model = AttentionModel.untrained(counts.sum(axis=1), class_of, training.architecture)
     examples = examples.coalesce(int(counts.sum()) // _TOKENS_PER_TASK + 1)
     share = F.pmod(F.xxhash64("ids"), F.lit(training.rounds))
     for turn in range(training.epochs * training.rounds):

@@ -59,7 +59,7 @@ def test_without_training_rows_nothing_is_known(spark):
 
 def small_model(context, width=4):
     architecture = Architecture(context, width, hidden=2 * width, classes=16)
-    return AttentionModel.untrained(np.full(END + 1, 9), np.arange(END + 1) > 2, architecture)
+    return AttentionModel.untrained(np.full(END + 1, 9), np.arange(END + 1), architecture)
 
 
 @pytest.fixture
