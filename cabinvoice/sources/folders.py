@@ -7,7 +7,7 @@ clear, so neither a failed job nor a mistyped path can destroy data.
 import re
 import time
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -75,9 +75,13 @@ def is_finished(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/{_FINISHED}")
 
 
-def finished_subfolders(spark: SparkSession, folder: str) -> list[str]:
-    markers = _glob(spark, f"{literal(folder)}/*/{_FINISHED}")
-    return sorted(marker.getParent().getName() for marker in markers)
+def finished_subfolders(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Their names in descending order. A subfolder is looked into only when its turn comes."""
+    (file_system, pattern), path_in = _locate(spark, f"{literal(folder)}/*"), _path_class(spark)
+    for status in reversed(file_system.globStatus(pattern) or []):
+        subfolder = status.getPath()
+        if status.isDirectory() and file_system.exists(path_in(subfolder, _FINISHED)):
+            yield subfolder.getName()
 
 
 def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]:

@@ -1,6 +1,6 @@
 """A Parquet table that takes upserts and deletes batch by batch."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -48,10 +48,11 @@ class KeyedTable:
 
     def version(self) -> int | None:
         """The latest version written to the end, or None for a new table."""
-        return max((number for number, _ in self._folders()), default=None)
+        return next((number for number, _ in self._folders()), None)
 
     def has_version(self, version: int) -> bool:
-        return any(number >= version for number, _ in self._folders())
+        latest = self.version()
+        return latest is not None and latest >= version
 
     def initialize(self, rows: DataFrame) -> None:
         """Store the first rows as version 0, unless the table has been started already."""
@@ -147,14 +148,15 @@ class KeyedTable:
     def _folder(self, version: int, kind: str) -> str:
         return f"{self.path}/{version:010d}-{kind}"
 
-    def _folders(self) -> list[tuple[int, str]]:
+    def _folders(self) -> Iterator[tuple[int, str]]:
+        """The version and kind of each finished folder, newest first."""
         names = folders.finished_subfolders(self.spark, self.path)
-        return [(int(number), kind) for number, kind in (name.split("-") for name in names)]
+        return ((int(number), kind) for number, kind in (name.split("-") for name in names))
 
     def _state(self, before: int | None) -> _State:
         """Found by walking back until every part has its latest snapshot."""
         parts, snapshots, changes = 0, {}, []
-        for number, kind in reversed(self._folders()):
+        for number, kind in self._folders():
             folder = self._folder(number, kind)
             if (before is not None and number >= before) or (parts and kind == _CHANGES):
                 continue
@@ -162,8 +164,10 @@ class KeyedTable:
                 changes.append(folder)
                 continue
             parts = parts or int(kind.removeprefix(_SNAPSHOT))
-            if kind != f"{_SNAPSHOT}{parts}" or len(snapshots) == parts:
+            if kind != f"{_SNAPSHOT}{parts}":
                 break
             for part in folders.partition_values(self.spark, folder, _PART):
                 snapshots.setdefault(int(part), f"{folder}/{_PART}={part}")
+            if len(snapshots) == parts:
+                break
         return _State(parts or 1, snapshots, changes)

@@ -173,6 +173,17 @@ def test_a_keyed_table_splits_as_it_grows_and_forgets_emptied_parts(spark, tmp_p
     assert rows(table.read()) == [(0,)]
 
 
+def test_a_keyed_table_never_looks_behind_its_latest_snapshot(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), spark.range(0).schema, ["id"], snapshot_every=1)
+    table.upsert(spark.range(3), 7)
+    # Made up for the test: an old folder whose name cannot be read, and a write that broke off.
+    for name in ("0000000006-not-a-version", "0000000008-changes"):
+        (tmp_path / name).mkdir()
+    (tmp_path / "0000000006-not-a-version" / "_SUCCESS").touch()
+    assert table.version() == 7 and table.has_version(7) and not table.has_version(8)
+    assert_same(table.read(), [(0,), (1,), (2,)])
+
+
 def test_reading_reports_all_that_it_leaves_out(spark, tmp_path, configure):
     configure(settings.CSV_PIECE_BYTES.key, 500)
     many = "\n".join(map(str, ["n", *range(5000)])).encode()
