@@ -43,6 +43,10 @@ class Dataset:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
+    def stored_at(self, name: str) -> str | None:
+        """The table's Parquet path, or None if a setting says that it lies elsewhere."""
+        return None if self.spark.conf.get(TABLE_PREFIX + name, None) else self.path(name)
+
     def _read(self, name: str, schema: StructType) -> DataFrame:
         if address := self.spark.conf.get(TABLE_PREFIX + name, None):
             return read_as(table_at(self.spark, address), schema)

@@ -1,5 +1,7 @@
 """The streaming jobs run as backfills: a stored table is replayed, and the final state returned."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,31 +33,31 @@ def stream_classify_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify each judgement's tweet once, as it arrives."""
     data = Dataset(spark, data_dir)
     job = ClassifiedFeedback(spark, new_work_folder(spark, "classified"), Classifier.of(data))
-    return job.catch_up(replay(data.feedback().select(*job.columns)))
+    return job.catch_up(_replayed_feedback(data, job.columns))
 
 
 def stream_hourly_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live hourly counts of delay mentions per airline."""
     job = HourlyDelays(spark, new_work_folder(spark, "hourly_delays"))
-    return job.catch_up(replay(Dataset(spark, data_dir).feedback().select(*job.columns)))
+    return job.catch_up(_replayed_feedback(Dataset(spark, data_dir), job.columns))
 
 
 def stream_top_negative_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """A live ranking of each airline's reasons for complaint."""
     job = TopReasons(spark, new_work_folder(spark, "top_reasons"))
-    return job.catch_up(replay(Dataset(spark, data_dir).feedback().select(*job.columns)))
+    return job.catch_up(_replayed_feedback(Dataset(spark, data_dir), job.columns))
 
 
 def stream_tweet_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live trust-weighted verdicts that follow changed answers."""
     job = LiveConsensus(spark, new_work_folder(spark, "consensus"))
-    return job.catch_up(replay(Dataset(spark, data_dir).feedback().select(*job.columns)))
+    return job.catch_up(_replayed_feedback(Dataset(spark, data_dir), job.columns))
 
 
 def stream_annotator_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Annotators' working sessions and pace, kept current."""
     job = AnnotatorSessions(spark, new_work_folder(spark, "sessions"))
-    return job.catch_up(replay(Dataset(spark, data_dir).feedback().select(*job.columns)))
+    return job.catch_up(_replayed_feedback(Dataset(spark, data_dir), job.columns))
 
 
 def stream_running_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,4 +65,8 @@ def stream_running_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     job = RunningAccuracy(spark, new_work_folder(spark, "accuracy"), Classifier.of(data))
     job.initialize(data.gold())
-    return job.catch_up(replay(data.gold_updates()))
+    return job.catch_up(replay(data.gold_updates(), data.stored_at("gold_updates")))
+
+
+def _replayed_feedback(data: Dataset, columns: Sequence[str]) -> DataFrame:
+    return replay(data.feedback().select(*columns), data.stored_at("feedback"))

@@ -34,15 +34,28 @@ def watch_parquet(
     return file_stream(spark, schema, files_per_batch).parquet(folder)
 
 
-def replay(table: DataFrame, batches: int = BACKLOG_BATCHES) -> DataFrame:
-    """A stream that delivers the rows of a stored table in about so many batches, for backfills."""
+def replay(
+    table: DataFrame, stored_at: str | None = None, batches: int = BACKLOG_BATCHES
+) -> DataFrame:
+    """A stream that delivers the rows of a table in about so many batches, for backfills.
+
+    `stored_at` may name the Parquet folder that holds just these rows. If it has a file for every
+    batch, it is streamed where it lies. Any other table is first copied into enough files.
+    """
+    spark = table.sparkSession
+    in_place = stored_at and folders.count_data_files(spark, stored_at) >= batches
+    folder = stored_at if in_place else _cut_into_files(table, batches)
+    files = folders.count_data_files(spark, folder)
+    # An even share of the files, but never so many that the last batch would be left without.
+    files_per_batch = min(math.ceil(files / batches), (files - 1) // max(1, batches - 1))
+    return watch_parquet(spark, folder, table.schema, max(1, files_per_batch))
+
+
+def _cut_into_files(table: DataFrame, batches: int) -> str:
     spark = table.sparkSession
     folder = new_work_folder(spark, "replay")
     per_batch = math.ceil(table.count() / batches)
     per_core = math.ceil(per_batch / spark.sparkContext.defaultParallelism)
     per_file = min(per_batch, max(per_core, _MIN_ROWS_PER_FILE))
     table.write.option("maxRecordsPerFile", per_file).parquet(folder)
-    files = folders.count_data_files(spark, folder)
-    # An even share of the files, but never so many that the last batch would be left without.
-    files_per_batch = min(math.ceil(files / batches), (files - 1) // max(1, batches - 1))
-    return watch_parquet(spark, folder, table.schema, max(1, files_per_batch))
+    return folder

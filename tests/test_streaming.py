@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from cabinvoice import schemas
 from cabinvoice.sources.dataset import Dataset
 from cabinvoice.statements import statement
+from cabinvoice.streaming import queries, replay
 from cabinvoice.streaming.accuracy import RunningAccuracy
 from cabinvoice.streaming.classify import ClassifiedFeedback
 from cabinvoice.streaming.consensus import LiveConsensus
@@ -102,3 +103,11 @@ def test_a_running_ingest_reports_a_refused_file_and_goes_on(spark, tmp_path):
         query.stop()
     assert_same(job.read().select("file_id", "text"), [(0, "hello"), (2, "hello")])
     assert rows(job.problems.read()) == [(1, "1__day.csv", "header_collision", 1)]
+
+
+def test_a_table_of_many_files_is_replayed_without_a_copy(spark, tmp_path, odd_data, monkeypatch):
+    feedback = Dataset(spark, odd_data).feedback()
+    feedback.repartition(4).write.parquet(str(tmp_path / "feedback.parquet"))
+    monkeypatch.setattr(replay, "new_work_folder", lambda *_: pytest.fail("The table was copied"))
+    expected = database(odd_data).sql(statement("stream_top_negative_reasons"))
+    assert_same(queries.stream_top_negative_reasons(spark, str(tmp_path)), expected)
