@@ -1,5 +1,7 @@
 """The Spark session, its shared scratch space and checkpoints that outlive an executor."""
 
+import atexit
+import shutil
 import tempfile
 import threading
 import uuid
@@ -44,12 +46,16 @@ def is_single_process(spark: SparkSession) -> bool:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a local session may go without one."""
+    """The folder that every executor can reach. Only a local session may go without one.
+
+    It then gets a temporary folder, which is removed when Python exits.
+    """
     folder = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if not folder:
         if not is_single_process(spark):
             raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="cabinvoice-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(folder)
     return folder.rstrip("/")
