@@ -13,6 +13,7 @@ from cabinvoice.llm import decontamination, jaccard, packing, substrings
 from cabinvoice.llm.language import LanguageModel
 from cabinvoice.llm.tables import COLUMNS, read_table
 from cabinvoice.session import new_work_folder
+from cabinvoice.sources import folders
 from cabinvoice.sources.dataset import spread
 
 
@@ -75,14 +76,19 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`, writing each result to the shared folder for the next."""
-    folder = new_work_folder(spark, "corpus")
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Apply the stages to `documents`, writing each result under `folder` for the next.
+
+    By default that is a new folder in the shared one. Given the folder of a run over the same
+    tables that was stopped, this goes on after the last stage that it finished.
+    """
+    folder = folder or new_work_folder(spark, "corpus")
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{folder}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
+        result = f"{folder}/{name}"
+        if not folders.is_finished(spark, result):
+            folders.write_once(stage(spark, docs, sf_dir), result)
+        docs = spark.read.parquet(folders.literal(result))
     return docs
 
 

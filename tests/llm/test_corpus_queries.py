@@ -17,7 +17,7 @@ from cabinvoice.statements import statement
 from tests.llm.corpus import edited, prose, with_clashes
 from tests.llm.test_licenses import base_places
 from tests.llm.test_lm_scoring import unigram_scores
-from tests.support import assert_same, frame, records_of, rows
+from tests.support import Stopped, assert_same, frame, records_of, rows
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -123,3 +123,21 @@ def test_each_stage_takes_effect_on_odd_rows(spark, tmp_path):
 def test_a_stage_takes_no_rows(spark, sample, name):
     stage = dict(corpus_pipeline.STAGES)[name]
     assert rows(stage(spark, frame(spark, DOCUMENTS, []), sample)) == []
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    pq.write_table(pa.table({"doc_id": [1, 2, 3]}), tmp_path / "documents.parquet")
+    seen = []
+
+    def drop_first(spark, docs, sf_dir):
+        seen.append(docs.count())
+        if seen == [3, 2]:
+            raise Stopped
+        return docs.orderBy("doc_id").offset(1)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, drop_first) for name in "abcd"])
+    arguments = spark, str(tmp_path), str(tmp_path / "stages")
+    with pytest.raises(Stopped):
+        corpus_pipeline.run(*arguments)
+    result = corpus_pipeline.run(*arguments)
+    assert seen == [3, 2, 2, 1, 0] and result.columns == ["doc_id"] and rows(result) == []
