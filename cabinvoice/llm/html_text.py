@@ -8,6 +8,7 @@ cluster are the content regions, and they are kept whole, so an article keeps it
 
 import re
 from collections import Counter
+from collections.abc import Collection
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -72,10 +73,7 @@ def extract_main_text(pages: DataFrame, sigma: float = 1.5) -> DataFrame:
 
 def main_text(html: str, sigma: float = 1.5) -> str:
     """The main text of one page."""
-    parser = _LineParser()
-    parser.feed(html)
-    parser.close()
-    lines = parser.lines
+    lines = _lines(html)
     ratios = np.array([line.weight / line.tags for line in lines])
     if not ratios.any():
         return ""
@@ -92,6 +90,17 @@ def main_text(html: str, sigma: float = 1.5) -> str:
     return " ".join(line.text for line in kept if line.text)
 
 
+def _lines(html: str) -> list["_Line"]:
+    """A page's lines. If names such as "content-sidebar-wrap" or "comments-open" would cost it the
+    only article with a headline, it is read again without the names around that headline.
+    """
+    parser = _LineParser().read(html)
+    has_headline = any(line.text and line.block == "h1" for line in parser.lines)
+    if parser.around_headline and not has_headline:
+        parser = _LineParser(nameless=parser.around_headline).read(html)
+    return parser.lines
+
+
 def _smoothed(ratios: np.ndarray, sigma: float) -> np.ndarray:
     radius = int(np.ceil(2 * sigma))
     kernel = np.exp(-0.5 * (np.arange(-radius, radius + 1) / sigma) ** 2)
@@ -142,20 +151,32 @@ class _Element:
     region: _Region
     unseen: bool = False
     furniture: bool = False
+    position: tuple[int, int] = (0, 0)
 
 
 class _LineParser(HTMLParser):
-    """Collects `lines`. Like a browser, it forgives missing and stray end tags."""
+    """Collects `lines`. Like a browser, it forgives missing and stray end tags.
 
-    def __init__(self) -> None:
+    Elements are known by their position in the page. `around_headline` lists those that hold the
+    first article's headline, and the class, id and role of the `nameless` ones are ignored.
+    """
+
+    def __init__(self, nameless: Collection[tuple[int, int]] = ()) -> None:
         super().__init__()
         self.lines: list[_Line] = []
+        self.around_headline: set[tuple[int, int]] = set()
+        self._nameless = nameless
         self._stack = [_Element("", "", _Region(None, 0))]
         self._open: Counter[str] = Counter()
         self._parts: list[str] = []
         self._tags = self._link_chars = 0
         self._has_furniture = self._in_link = False
 
+    def read(self, html: str) -> "_LineParser":
+        self.feed(html)
+        self.close()
+        return self
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS:
             self._end_line()
@@ -167,6 +188,8 @@ class _LineParser(HTMLParser):
             self._parts.append(" ")
         elif tag == "a":
             self._in_link = any(name == "href" for name, _ in attrs)
+        elif tag == "h1" and self._open["article"] and not self.around_headline:
+            self.around_headline = {element.position for element in self._stack}
         if tag not in _EMPTY and tag not in ("html", "body"):
             self._stack.append(self._element(tag, dict(attrs)))
             self._open[tag] += 1
@@ -203,9 +226,10 @@ class _LineParser(HTMLParser):
             element.region.end = len(self.lines)
 
     def _element(self, tag: str, attributes: dict[str, str | None]) -> _Element:
-        outer = self._stack[-1]
+        outer, position = self._stack[-1], self.getpos()
         in_article = self._open["article"] > 0
-        names = _furniture_names(attributes) if attributes else set()
+        is_named = attributes and position not in self._nameless
+        names = _furniture_names(attributes) if is_named else set()
         if tag in _FURNITURE:
             names.add(tag)
         if in_article:
@@ -221,6 +245,7 @@ class _LineParser(HTMLParser):
             _Region(outer.region, len(self.lines)) if opens_region else outer.region,
             outer.unseen or tag in _UNSEEN or bool(hidden),
             not is_content and (outer.furniture or bool(names)),
+            position,
         )
 
     def _close(self, tag: str) -> None:

@@ -27,8 +27,11 @@ TEXT = f"Title {ONE} Short. {TWO} End."
         f"<![odd]></div></p><div>{STORY.replace('p>', 'div>')}</div>",
         f"<h1>Title</h1><div>{STORY.removeprefix('<h1>Title</h1>')}</div><div>Back to top</div>",
         f"<article><header>{STORY.replace('</h1>', '</h1></header>')}</article><div>{OTHER}</div>",
+        f"<div class=content-sidebar-wrap><article>{STORY}</article><div id=sidebar>{OTHER}</div>",
+        f"<article class=comments-open>{STORY}<div class=comments>{OTHER}</div></article>Imprint",
+        f"<div class=related><article><h1>More</h1>{OTHER}</article></div><div>{STORY}</div>",
     ],
-    ids=range(12),
+    ids=range(15),
 )
 def test_the_article_is_found_in_any_layout(page):
     assert main_text(page) == TEXT
