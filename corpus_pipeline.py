@@ -6,13 +6,15 @@ columns are dropped, whatever their names. Texts of any length are read whole, a
 column is carried along, and no rows give no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabinvoice.llm import decontamination, jaccard, packing, substrings
 from cabinvoice.llm.language import LanguageModel
 from cabinvoice.llm.tables import COLUMNS, read_table
-from cabinvoice.session import new_work_folder
+from cabinvoice.session import build_session, new_work_folder
 from cabinvoice.sources import folders
 from cabinvoice.sources.dataset import spread
 
@@ -95,3 +97,19 @@ def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFram
 def _documents(docs: DataFrame) -> DataFrame:
     known = [name for name in COLUMNS["documents"] if name in docs.columns]
     return spread(docs.select(known), "doc_id")
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="the folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="gets a table per stage, and `sequences`; a rerun resumes")
+    options, spark = parser.parse_args(), build_session()
+    pieces = run(spark, options.data, options.output)
+    folders.write_once(packing.sequences(pieces), f"{options.output}/sequences")
+    for name in [*dict(STAGES), "sequences"]:
+        table = spark.read.parquet(folders.literal(f"{options.output}/{name}"))
+        print(f"{name}: {table.count():,} rows")
+
+
+if __name__ == "__main__":
+    main()
