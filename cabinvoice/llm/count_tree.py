@@ -8,7 +8,7 @@ as with the box's upper corner.
 
 import numpy as np
 
-from cabinvoice.llm.ragged import rows_of
+from cabinvoice.llm.ragged import offsets_of, ranges, rows_of
 
 _FANOUT = 8
 
@@ -20,7 +20,7 @@ class CountTree:
     """A bulk-loaded tree over non-empty sets of token hashes, given as (tokens, offsets)."""
 
     def __init__(self, tokens: np.ndarray, offsets: np.ndarray):
-        self._sizes = np.diff(offsets)
+        self._tokens, self._offsets, self._sizes = tokens, offsets, np.diff(offsets)
         count = len(self._sizes)
         groups = _GROUPS_PER_TOKEN * len(tokens) // count
         cells = np.bincount(rows_of(offsets) * groups + tokens % groups, minlength=count * groups)
@@ -48,6 +48,17 @@ class CountTree:
             nodes = nodes[100 * overlap >= percent * (size + np.maximum(least[nodes] - overlap, 0))]
         return self._leaves[nodes]
 
+    def similar(self, probe: int, percent: int, wanted: np.ndarray) -> np.ndarray:
+        """The `candidates` that do reach `percent`. For this, each set's tokens must be sorted."""
+        if not wanted.any() or not len(others := self.candidates(probe, percent, wanted)):
+            return np.zeros(0, np.int64)
+        sizes = self._sizes[others]
+        own = self._tokens[self._offsets[probe] : self._offsets[probe + 1]]
+        theirs = self._tokens[ranges(self._offsets[others], sizes)]
+        is_shared = own.take(np.searchsorted(own, theirs), mode="clip") == theirs
+        overlap = np.add.reduceat(is_shared, offsets_of(sizes)[:-1], dtype=np.int64)
+        return others[100 * overlap >= percent * (len(own) + sizes - overlap)]
+
 
 def _packing_order(points: np.ndarray, members: np.ndarray) -> np.ndarray:
     """Order points so that neighbours share boxes, by halving along the most varied coordinate."""

@@ -14,6 +14,7 @@ hold a corpus, so the sets are first dealt into blocks in a way that separates n
 import hashlib
 from functools import partial
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabinvoice.llm.count_tree import CountTree
-from cabinvoice.llm.ragged import from_lists, offsets_of, ranges, to_lists
+from cabinvoice.llm.ragged import from_lists, rows_of, to_lists
 from cabinvoice.llm.shingles import count_unshared, shingle_sets
 from cabinvoice.llm.tasks import Columns, map_blocks, map_groups, store, store_with_total
 from cabinvoice.operators.components import connected_components
@@ -31,6 +32,16 @@ from cabinvoice.operators.joins import Lookup, broadcast_if_small, salted_join
 _SETS_PER_TILE = 256
 
 
+class _Join(NamedTuple):
+    """What the self-join learned about the rows, and about the distinct sets that may link."""
+
+    sizes: DataFrame  # (doc_id, n_shingles) of every row
+    sets: DataFrame  # (set_id, digest, doc_id, copies, shingles)
+    copies: DataFrame  # (doc_id, digest, component) of the rows whose set repeats
+    members: DataFrame  # (leader, tiles, tile, set_id) for every block that a set lies in
+    components: Lookup  # (doc_id, component) of the linked documents
+
+
 def jaccard_components(
     documents: DataFrame, shingle_words: int = 5, percent: int = 75, tile_shingles: int = 500_000
 ) -> DataFrame:
@@ -43,9 +54,25 @@ def jaccard_components(
     Texts of any length count whole, other columns are ignored, and no rows give no rows.
     `tile_shingles` bounds the work of a task and changes no result.
     """
-    sizes, components = _self_join(documents, shingle_words, percent, tile_shingles)
-    component_id = F.coalesce("component", "doc_id").alias("component_id")
-    return components.attach(sizes).select("doc_id", "n_shingles", component_id)
+    return _grouped(_self_join(documents, shingle_words, percent, tile_shingles))
+
+
+def jaccard_links(
+    documents: DataFrame, shingle_words: int = 5, percent: int = 75, tile_shingles: int = 500_000
+) -> DataFrame:
+    """`jaccard_components` with n_links, the number of other rows that link with a row directly.
+
+    A row without words or without a doc_id has none. Repeated rows link with each other, and rows
+    of one doc_id all get the greatest of their counts. No pairs are written and exact copies are
+    compared once, but the arithmetic grows with the square of a group's distinct near copies.
+    """
+    join = _self_join(documents, shingle_words, percent, tile_shingles)
+    among_copies = join.sets.select("digest", (F.col("copies") - 1).alias("n_links"))
+    per_set = among_copies.union(_links_between_sets(join, percent)).groupBy("digest")
+    counts = Lookup(per_set.agg(F.sum("n_links").alias("n_links")), "digest")
+    owners = join.sets.select("doc_id", "digest").union(join.copies.select("doc_id", "digest"))
+    per_id = counts.attach(owners).groupBy("doc_id").agg(F.max("n_links").alias("n_links"))
+    return Lookup(per_id, "doc_id").attach(_grouped(join)).fillna(0, "n_links")
 
 
 def drop_near_duplicates(
@@ -56,9 +83,10 @@ def drop_near_duplicates(
     Of rows that share that doc_id, the one with the greatest text stays. Rows without a doc_id
     all stay.
     """
-    sizes, components = _self_join(documents, shingle_words, percent, tile_shingles)
-    later = components.table.where("component < doc_id").select("doc_id", F.lit(True))
-    repeated = sizes.groupBy("doc_id").count().where("count > 1").select("doc_id", F.lit(False))
+    join = _self_join(documents, shingle_words, percent, tile_shingles)
+    later = join.components.table.where("component < doc_id").select("doc_id", F.lit(True))
+    repeated = join.sizes.groupBy("doc_id").count().where("count > 1")
+    repeated = repeated.select("doc_id", F.lit(False))
     verdicts = later.union(repeated).toDF("doc_id", "goes").groupBy("doc_id")
     judged = Lookup(verdicts.agg(F.max("goes").alias("goes")), "doc_id").attach(
         documents.select("doc_id", F.struct("*").alias("row"))
@@ -68,10 +96,12 @@ def drop_near_duplicates(
     return untouched.union(one_each).select("row.*")
 
 
-def _self_join(
-    documents: DataFrame, width: int, percent: int, tile_shingles: int
-) -> tuple[DataFrame, Lookup]:
-    """(doc_id, n_shingles) of all rows, and (doc_id, component) of the linked documents."""
+def _grouped(join: _Join) -> DataFrame:
+    component_id = F.coalesce("component", "doc_id").alias("component_id")
+    return join.components.attach(join.sizes).select("doc_id", "n_shingles", component_id)
+
+
+def _self_join(documents: DataFrame, width: int, percent: int, tile_shingles: int) -> _Join:
     if width < 1 or tile_shingles < 1 or not 1 <= percent <= 100:
         raise ValueError("Need positive shingle and tile sizes, and a percentage from 1 to 100")
     texts = documents.select(F.col("doc_id").cast("long"), "text")
@@ -86,13 +116,14 @@ def _self_join(
     members, split = store_with_total(
         _tiled(_block_members(sets, percent), tile_shingles), F.col("tiles") - 1
     )
-    components = _components(copies.union(_search(_own_tiles(members), sets, percent)))
+    links = copies.drop("digest").union(_search(_own_tiles(members), sets, percent))
+    components = _components(links)
     if split:
         visits = _other_tiles(members.where("tiles > 1"), components, tile_shingles)
         links, found = store_with_total(_search(visits, sets, percent), F.lit(1))
         if found:
             components = _components(components.table.union(links))
-    return sizes, components
+    return _Join(sizes, sets, copies, members, components)
 
 
 def _sizes(width: int, block: pa.RecordBatch) -> Columns:
@@ -121,7 +152,7 @@ def _distinct_sets(texts: DataFrame, width: int) -> tuple[DataFrame, DataFrame]:
     sets = store(sets.withColumn("set_id", F.monotonically_increasing_id()))
     firsts = sets.where("copies > 1").select("digest", "copies", F.col("doc_id").alias("component"))
     copies = Lookup(firsts, "digest", "copies").attach(every.select("doc_id", "digest"), "inner")
-    return sets, copies.select("doc_id", "component")
+    return sets, copies.select("doc_id", "digest", "component")
 
 
 def _sets(width: int, block: pa.RecordBatch) -> Columns:
@@ -201,28 +232,50 @@ def _search(visits: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 def _link_tile(percent: int, tile: pa.RecordBatch) -> Columns:
     """Merge the components of a tile's similar sets. Connected sets are not compared again."""
-    shingles, offsets = from_lists(tile["shingles"])
-    sizes = np.diff(offsets)
-    tree = CountTree(shingles, offsets)
+    tree = CountTree(*from_lists(tile["shingles"]))
     before = tile["component"].to_numpy()
     component = before.copy()
     unprobed = np.ones(len(tile), bool)
     for probe in np.flatnonzero(tile["probes"].to_numpy(zero_copy_only=False)):
         unprobed[probe] = False
-        wanted = unprobed & (component != component[probe])
-        if not wanted.any() or not len(others := tree.candidates(probe, percent, wanted)):
-            continue
-        own = shingles[offsets[probe] : offsets[probe + 1]]
-        theirs = shingles[ranges(offsets[others], sizes[others])]
-        is_shared = own.take(np.searchsorted(own, theirs), mode="clip") == theirs
-        overlap = np.add.reduceat(is_shared, offsets_of(sizes[others])[:-1], dtype=np.int64)
-        similar = others[100 * overlap >= percent * (len(own) + sizes[others] - overlap)]
-        merged = component[np.append(similar, probe)]
-        component[np.isin(component, merged)] = merged.min()
+        similar = tree.similar(probe, percent, unprobed & (component != component[probe]))
+        if len(similar):
+            merged = component[np.append(similar, probe)]
+            component[np.isin(component, merged)] = merged.min()
     moved = component != before
     return {"doc_id": before[moved], "component": component[moved]}
 
 
+def _links_between_sets(join: _Join, percent: int) -> DataFrame:
+    """Partial counts (digest, n_links), from one meeting of every two tiles of a block."""
+    leaders = join.members.groupBy("set_id").agg(F.collect_list("leader").alias("leaders"))
+    sets = join.sets.drop("doc_id").join(leaders, "set_id")
+    tiles = F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high")
+    visits = join.members.withColumn("other", F.explode(_all_of("tiles")))
+    loaded = visits.select("set_id", "leader", "tile", *tiles).join(sets, "set_id")
+    count = partial(_count_links, percent)
+    return map_groups(loaded, ["leader", "low", "high"], count, "digest binary, n_links long")
+
+
+def _count_links(percent: int, meeting: pa.RecordBatch) -> Columns:
+    """Two sets may lie in several blocks together. Their link counts under the least leader."""
+    tree = CountTree(*from_lists(meeting["shingles"]))
+    leaders, offsets = from_lists(meeting["leaders"])
+    member = rows_of(offsets)
+    tile, copies = meeting["tile"].to_numpy(), meeting["copies"].to_numpy()
+    leader, low, high = (meeting[key][0].as_py() for key in ("leader", "low", "high"))
+    n_links = np.zeros(len(meeting), np.int64)
+    for probe, own in enumerate(np.split(leaders, offsets[1:-1])):
+        wanted = (tile != tile[probe]) | (low == high)
+        wanted[: probe + 1] = False
+        wanted[member[np.isin(leaders, own[own < leader])]] = False
+        similar = tree.similar(probe, percent, wanted)
+        n_links[probe] += copies[similar].sum()
+        n_links[similar] += copies[probe]
+    linked = np.flatnonzero(n_links)
+    return {"digest": meeting["digest"].take(linked), "n_links": n_links[linked]}
+
+
 def _components(links: DataFrame) -> Lookup:
     linked = connected_components(links, "doc_id", "component")
     return Lookup(linked.withColumnRenamed("node", "doc_id"), "doc_id")

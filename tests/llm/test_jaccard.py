@@ -1,10 +1,11 @@
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
 import pytest
 
 from cabinvoice.llm.count_tree import CountTree
-from cabinvoice.llm.jaccard import drop_near_duplicates, jaccard_components
+from cabinvoice.llm.jaccard import drop_near_duplicates, jaccard_components, jaccard_links
 from cabinvoice.llm.ragged import offsets_of
 from tests.llm.corpus import ascii_lower, documents_of, edited, least_reachable, prose, words_of
 from tests.support import assert_same, rows
@@ -24,6 +25,16 @@ def brute_force(records):
     return [(doc_id, len(shingles), least[doc_id]) for doc_id, shingles in sets]
 
 
+def brute_force_with_links(records):
+    sets = [(doc_id, shingles_of(text)) for doc_id, text in records]
+    usable = [(doc_id, shingles) for doc_id, shingles in sets if shingles and doc_id is not None]
+    n_links = Counter()
+    for doc_id, own in usable:
+        similar = sum(4 * len(own & other) >= 3 * len(own | other) for _, other in usable)
+        n_links[doc_id] = max(n_links[doc_id], similar - 1)
+    return [(*row, n_links[row[0]]) for row in brute_force(records)]
+
+
 def awkward_documents():
     base, long, stream = prose(1, 120), prose(2, 30_000), [f"w{at}" for at in range(400)]
     texts = [edited(base, seed, seed % 5) for seed in range(60)]
@@ -48,6 +59,13 @@ def test_small_tiles_and_salted_joins_lose_no_link(spark, tight_limits):
     assert_same(found, brute_force(records))
 
 
+def test_each_link_counts_once_across_blocks_tiles_and_copies(spark):
+    records = awkward_documents()
+    found = jaccard_links(documents_of(spark, records), tile_shingles=1500)
+    assert found.columns == ["doc_id", "n_shingles", "component_id", "n_links"]
+    assert_same(found, brute_force_with_links(records))
+
+
 def test_one_row_of_each_group_stays(spark):
     text, other = " ".join(prose(1, 80)), " ".join(prose(2, 80))
     records = [(5, text), (3, text + " more"), (4, other), (4, other), (None, text), (6, None)]
@@ -57,8 +75,9 @@ def test_one_row_of_each_group_stays(spark):
     assert_same(kept.select("doc_id", "text"), [records[at] for at in (1, 2, 4, 5)])
 
 
-def test_no_rows_give_no_rows(spark):
-    assert rows(jaccard_components(documents_of(spark, []))) == []
+@pytest.mark.parametrize("join", [jaccard_components, jaccard_links])
+def test_no_rows_give_no_rows(spark, join):
+    assert rows(join(documents_of(spark, []))) == []
 
 
 def test_a_senseless_threshold_is_refused(spark):
