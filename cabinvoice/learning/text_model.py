@@ -23,7 +23,8 @@ from cabinvoice.functions.labels import (
 from cabinvoice.functions.numbers import MILLION
 from cabinvoice.functions.rules import EMOJI_POLARITY
 from cabinvoice.functions.text import clean_text, fingerprint, tokenize
-from cabinvoice.operators.joins import Lookup
+from cabinvoice.operators.joins import Lookup, salted_join
+from cabinvoice.operators.sizing import split_most_used, tasks_for_rows
 from cabinvoice.session import checkpoint, checkpoint_with
 
 log = logging.getLogger(__name__)
@@ -36,6 +37,9 @@ _PRIOR_TERM = 0
 # A label for which every real term is evidence of 1, so that its sum counts a text's known terms.
 _COUNTER = -1
 
+# A text has several sums while it is scored, so a task takes fewer texts than it would plain rows.
+_ROWS_PER_TEXT = 4
+
 
 @dataclass(frozen=True)
 class TextModel:
@@ -95,13 +99,13 @@ class TextModel:
 
     def predict(self, tweets: DataFrame) -> DataFrame:
         """Add `predicted` and `confidence`, the model's probability for it."""
+        digest, tasks = fingerprint(F.col("text")), tasks_for_rows(tweets, _ROWS_PER_TEXT)
         texts = tweets.select("text").fillna("").groupBy("text").agg(F.count("*").alias("_rows"))
-        digest = fingerprint(F.col("text"))
-        known = Lookup(self.terms, "term").attach(_each_term(texts.withColumn("_digest", digest)))
-        votes = known.select("_digest", "_rows", F.inline("evidence"))
-        sums = votes.groupBy("_digest", "_rows", "label_id").agg(F.sum("points").alias("points"))
+        texts, found = self._evidence(texts.withColumn("_digest", digest), tasks)
+        votes = found.repartition(tasks, "_id").select("_id", F.inline("evidence"))
+        sums = votes.groupBy("_id", "label_id").agg(F.sum("points").alias("points"))
         tally = F.sort_array(F.collect_list(F.struct("label_id", "label", "points", "per_term")))
-        tallies = Lookup(self.labels, "label_id").attach(sums).groupBy("_digest", "_rows")
+        tallies = Lookup(self.labels, "label_id").attach(sums).groupBy("_id")
 
         terms_known, options = F.col("tally")[0]["points"], F.slice("tally", 2, F.size("tally"))
         scores = F.transform(options, lambda one: one["points"] + terms_known * one["per_term"])
@@ -112,15 +116,43 @@ class TextModel:
             .withColumn("scores", scores)
             .withColumn("best", F.array_max("scores"))
             .select(
-                "_digest",
-                "_rows",
+                "_id",
                 winner["label"].alias("predicted"),
                 (1 / F.aggregate(odds, F.lit(0.0), lambda a, b: a + b)).alias("confidence"),
             )
+            .join(texts, "_id")
+            .drop("_id")
         )
         answered = Lookup(answers, "_digest", "_rows").attach(tweets.withColumn("_digest", digest))
         return answered.drop("_digest", "_rows")
 
+    def _evidence(self, texts: DataFrame, tasks: int) -> tuple[DataFrame, DataFrame]:
+        """The texts as (_id, _digest, _rows), and all their evidence in parts (_id, evidence).
+
+        Common terms are most of a text and have evidence for most labels, so they are broadcast
+        and added up where the text lies. Only the other terms are shuffled to meet the model.
+        """
+        weights = F.transform("evidence", lambda one: F.exp(one["points"] / MILLION))
+        uses = F.aggregate(weights, F.lit(0.0), lambda a, b: a + b)
+        common, rare = split_most_used(self.terms, uses)
+        missed = F.when(F.isnull("evidence"), F.col("term")).alias("missed")
+        summed = F.when(F.isnotnull("label_id"), F.struct("label_id", "points"))
+        texts = checkpoint(
+            _each_term(texts.repartition(tasks, "_digest"))
+            .join(common, "term", "inner" if rare is None else "left")
+            .select("_digest", "_rows", missed, F.inline_outer("evidence"))
+            .groupBy("_digest", "_rows", "missed", "label_id")
+            .agg(F.sum("points").alias("points"))
+            .groupBy("_digest", "_rows")
+            .agg(F.collect_list(summed).alias("evidence"), F.collect_list("missed").alias("missed"))
+            .withColumn("_id", F.monotonically_increasing_id())
+        )
+        found = texts.select("_id", "evidence")
+        if rare is not None:
+            asked = texts.select("_id", F.explode("missed").alias("term"))
+            found = found.unionByName(salted_join(asked, rare, "term", "inner").drop("term"))
+        return texts.select("_id", "_digest", "_rows"), found
+
 
 def train_sentiment(feedback: DataFrame) -> TextModel:
     labelled = feedback.where(is_label("airline_sentiment"))
