@@ -24,3 +24,10 @@ def test_reasons_are_predicted_without_shuffling_common_terms(spark):
         for n, text in enumerate(TEXTS)
     ]
     assert_scored_with_little_shuffle(spark, text_model.train_reasons(feedback_of(spark, records)))
+
+
+def test_a_reloaded_sentiment_model_does_not_shuffle_common_terms(spark, tmp_path):
+    labels, path = ("negative", "neutral", "positive"), str(tmp_path / "model")
+    records = [{"airline_sentiment": labels[n % 3], "text": text} for n, text in enumerate(TEXTS)]
+    text_model.train_sentiment(feedback_of(spark, records)).save(path)
+    assert_scored_with_little_shuffle(spark, text_model.TextModel.load(spark, path))
