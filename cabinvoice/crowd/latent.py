@@ -1,19 +1,25 @@
 """True labels and annotators' habitual mistakes, estimated together.
 
-The model is Dawid and Skene's (Applied Statistics, 1979), fitted by expectation-maximisation. Both
-steps are sums over votes, so a tweet or an annotator with millions of votes is added up in parts.
+The model is Dawid and Skene's (Applied Statistics, 1979), fitted by expectation-maximisation. A
+tweet's belief is formed by a window over its votes, and added to its annotators' sums in the same
+task, so beliefs are never shuffled. A tweet with too many votes for one task is added up in parts,
+as every annotator is.
 """
 
 import math
+from collections.abc import Mapping
+from contextlib import ExitStack
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabinvoice.crowd.votes import is_answer, latest_votes
 from cabinvoice.functions.labels import LABELS
 from cabinvoice.functions.numbers import total
-from cabinvoice.operators.joins import RepeatedJoin
+from cabinvoice.operators.joins import Lookup, RepeatedJoin
 from cabinvoice.session import checkpoint, checkpoint_with
+from cabinvoice.settings import ROWS_PER_SHARD
 
 # Labels whose probabilities differ by no more than this are tied, and the alphabet decides.
 _TIE = 1e-9
@@ -21,28 +27,27 @@ _TIE = 1e-9
 
 def latent_labels(feedback: DataFrame, iterations: int = 10) -> DataFrame:
     """(tweet_id, votes, label, confidence), starting from vote shares and ignoring trust."""
-    votes = checkpoint(latest_votes(feedback).select("tweet_id", "worker_id", "answer"))
-    beliefs = votes.groupBy("tweet_id").agg(
-        F.count("*").alias("votes"),
-        *[(F.count_if(is_answer(label)) / F.count("*")).alias(label) for label in LABELS],
-    )
-    rate_columns, evidence_columns, share_columns = _log_rates(), _log_evidence(), _shares()
+    parts = _split_off_crowds(latest_votes(feedback).select("tweet_id", "worker_id", "answer"))
+    said = {label: is_answer(label).cast("double") for label in LABELS}
+    weighed = [votes.withColumns(said) for votes in parts]
+    belief = {label: F.col(label) / F.col("votes") for label in LABELS}
+    rate_columns, evidence_columns = _log_rates(), _log_evidence()
     masses = {label: total(label) for label in LABELS}
-    with (
-        RepeatedJoin(votes, "tweet_id", "worker_id", numbers_per_key=4) as by_tweet,
-        RepeatedJoin(votes, "worker_id", "tweet_id", numbers_per_key=9) as by_worker,
-    ):
+    with ExitStack() as caches:
+        by_worker = [
+            caches.enter_context(RepeatedJoin(votes, "worker_id", next_key, numbers_per_key=9))
+            for votes, next_key in zip(parts, ("tweet_id", "worker_id"))
+        ]
         for _ in range(iterations):
             rates, mass = checkpoint_with(
-                by_tweet.join(beliefs).groupBy("worker_id").agg(*rate_columns), **masses
-            )
-            beliefs = (
-                by_worker.join(rates.drop(*LABELS))
-                .groupBy("tweet_id")
-                .agg(*evidence_columns)
-                .withColumns({label: F.col(label) + _log(mass[label]) for label in LABELS})
-                .withColumns(share_columns)
+                _per_vote(belief, *weighed).groupBy("worker_id").agg(*rate_columns), **masses
             )
+            weighed = [
+                votes.join_grouped(rates.drop(*LABELS), other_key, "answer", *evidence_columns)
+                for votes, other_key in zip(by_worker, ("worker_id", "tweet_id"))
+            ]
+            belief = _shares(mass)
+        beliefs = reduce(DataFrame.union, [_per_tweet(belief, votes) for votes in weighed])
         confidence = F.greatest(*LABELS)
         label = F.coalesce(*[F.when(F.col(name) >= confidence - _TIE, name) for name in LABELS])
         return checkpoint(
@@ -50,6 +55,37 @@ def latent_labels(feedback: DataFrame, iterations: int = 10) -> DataFrame:
         )
 
 
+def _split_off_crowds(votes: DataFrame) -> list[DataFrame]:
+    """The votes on tweets that fit a task and, if there are any, those on the few that do not."""
+    votes, most = checkpoint(votes), ROWS_PER_SHARD.get(votes.sparkSession)
+    sizes = votes.groupBy("tweet_id").count()
+    crowded = Lookup(sizes.where(F.col("count") > most), "tweet_id", "count")
+    if crowded.table.isEmpty():
+        return [votes]
+    marked, fits = crowded.attach(votes), F.isnull("count")
+    return [marked.where(fits).drop("count"), checkpoint(marked.where(~fits).drop("count"))]
+
+
+def _per_tweet(belief: Mapping[str, Column], votes: DataFrame) -> DataFrame:
+    """Each tweet's number of votes, and the `belief` that follows from their sums per label."""
+    sums = [F.sum(label).alias(label) for label in LABELS]
+    return votes.groupBy("tweet_id").agg(F.count("*").alias("votes"), *sums).withColumns(belief)
+
+
+def _per_vote(
+    belief: Mapping[str, Column], ordinary: DataFrame, crowded: DataFrame | None = None
+) -> DataFrame:
+    """Every vote with what `_per_tweet` gives for its tweet."""
+    of_tweet = Window.partitionBy("tweet_id")
+    sums = [F.sum(label).over(of_tweet).alias(label) for label in LABELS]
+    size = F.count("*").over(of_tweet).alias("votes")
+    votes = ordinary.select("tweet_id", "worker_id", "answer", size, *sums).withColumns(belief)
+    if crowded is None:
+        return votes
+    beliefs = F.broadcast(_per_tweet(belief, crowded))
+    return votes.unionByName(crowded.drop(*LABELS).join(beliefs, "tweet_id"))
+
+
 def _rate(truth: str, answer: str) -> str:
     return f"{answer}_given_{truth}"
 
@@ -65,9 +101,13 @@ def _log_rates() -> list[Column]:
     as their priors, need no pass of their own.
     """
 
+    def answered(truth: str, answer: str) -> Column:
+        return F.sum(F.when(is_answer(answer), F.col(truth)).otherwise(0.0))
+
     def log_rate(truth: str, answer: str) -> Column:
-        answered = total(F.when(is_answer(answer), F.col(truth)))
-        return F.log((1 + answered) / (len(LABELS) + F.sum(truth))).alias(_rate(truth, answer))
+        in_all = sum(answered(truth, given) for given in LABELS)
+        rate = (1 + answered(truth, answer)) / (len(LABELS) + in_all)
+        return F.log(rate).alias(_rate(truth, answer))
 
     return [log_rate(truth, answer) for truth in LABELS for answer in LABELS] + [
         F.sum(F.col(truth) / F.col("votes")).alias(truth) for truth in LABELS
@@ -75,16 +115,22 @@ def _log_rates() -> list[Column]:
 
 
 def _log_evidence() -> list[Column]:
-    """Per tweet: its votes, and their log likelihood under each truth."""
+    """Per vote: its log likelihood under each truth, less that under the first.
+
+    Only the differences matter, and the column of zeros costs next to nothing in a shuffle.
+    """
 
     def under(truth: str) -> Column:
         rates = [F.when(is_answer(answer), F.col(_rate(truth, answer))) for answer in LABELS]
-        return F.sum(F.coalesce(*rates)).alias(truth)
+        return F.coalesce(*rates)
 
-    return [F.count("*").alias("votes"), *map(under, LABELS)]
+    return [(under(truth) - under(LABELS[0])).alias(truth) for truth in LABELS]
 
 
-def _shares() -> dict[str, Column]:
+def _shares(mass: Mapping[str, float]) -> dict[str, Column]:
     """Probabilities from log odds, taken relative to the best so that they cannot all vanish."""
-    odds = {truth: F.exp(F.col(truth) - F.greatest(*LABELS)) for truth in LABELS}
-    return {truth: odds[truth] / sum(odds.values()) for truth in LABELS}
+    logs = {truth: F.col(truth) + _log(mass[truth]) for truth in LABELS}
+    best = F.greatest(*logs.values())
+    odds = {truth: F.exp(logs[truth] - best) for truth in LABELS}
+    in_all = sum(odds.values())
+    return {truth: odds[truth] / in_all for truth in LABELS}

@@ -124,7 +124,7 @@ class RepeatedJoin:
         spark = rows.sparkSession
         key_bytes = row_bytes(rows.select(key)) + 8 * numbers_per_key
         size, row_count = rows.groupBy(key).count().agg(total(key_bytes), total("count")).first()
-        self._key = key
+        self._key, self._next_key = key, next_key
         if size <= BROADCAST_BYTES.get(spark):
             self._salt = None
             layout = [next_key]
@@ -133,6 +133,7 @@ class RepeatedJoin:
             rows, layout = self._salt.scatter(rows), [key, "_shard"]
         # Adaptive execution leaves cached partitions alone, so their number is chosen here.
         tasks = max(spark.sparkContext.defaultParallelism, row_count // _CACHED_ROWS_PER_TASK)
+        self._tasks = tasks
         self._rows = rows.repartition(tasks, *layout).sortWithinPartitions(*layout).persist()
 
     def join(self, numbers: DataFrame) -> DataFrame:
@@ -140,6 +141,11 @@ class RepeatedJoin:
             return self._rows.join(F.broadcast(numbers), self._key)
         return self._rows.join(self._salt.replicate(numbers), [self._key, "_shard"]).drop("_shard")
 
+    def join_grouped(self, numbers: DataFrame, *columns: Column | str) -> DataFrame:
+        """`next_key` and the given columns of the join, laid out for a window over `next_key`."""
+        joined = self.join(numbers).select(self._next_key, *columns)
+        return joined if self._salt is None else joined.repartition(self._tasks, self._next_key)
+
     def __enter__(self) -> "RepeatedJoin":
         return self
 
