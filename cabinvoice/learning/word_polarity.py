@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabinvoice.functions.labels import is_label, sign_of_label
-from cabinvoice.operators.joins import RepeatedJoin
+from cabinvoice.operators.joins import Lookup, RepeatedJoin
 from cabinvoice.sentiment.classifier import with_tokens
 from cabinvoice.sentiment.evaluation import GOLD_LABEL
 from cabinvoice.session import checkpoint, checkpoint_with
@@ -42,6 +42,7 @@ def learn_word_polarity(
         uses.groupBy("word")
         .agg(F.count("*").alias("row_count"), F.sum(F.col("target") - mean).alias("residual"))
         .where(row_count >= min_rows)
+        .withColumn("word_id", F.monotonically_increasing_id())
         .withColumn("curvature", row_count * (1 - row_count / max(size, 1)) + penalty)
         .withColumns({"polarity": F.lit(0.0), "direction": residual / curvature}),
         squared=F.sum(residual**2),
@@ -50,11 +51,15 @@ def learn_word_polarity(
     intercept, loss = mean or 0.0, size * (variance or 0.0)
     excess, lean = (sums["squared"] or 0.0) / penalty, sums["lean"]
 
-    with RepeatedJoin(uses.drop("target"), "word", "example", numbers_per_key=1) as per_use:
+    # Most words are too rare to be fitted. Without them, and with ids in place of strings, the
+    # directions fit a broadcast for far larger tables, and an iteration shuffles no tweet.
+    uses = Lookup(words.select("word", "word_id"), "word").attach(uses, "inner")
+    uses = uses.select("example", "word_id")
+    with RepeatedJoin(uses, "word_id", "example", numbers_per_key=1) as per_use:
         while excess > tolerance * (loss - excess):
             bent = F.col("product") - row_count * lean / size + penalty * direction
             words, sums = checkpoint_with(
-                words.join(_products(per_use, words), "word").withColumn("product", bent),
+                words.join(_products(per_use, words), "word_id").withColumn("product", bent),
                 along=F.sum(direction * F.col("product")),
                 **{
                     f"{name}{number}": F.sum(value)
@@ -86,8 +91,8 @@ def as_lexicon(learned: DataFrame) -> DataFrame:
 def _products(per_use: RepeatedJoin, words: DataFrame) -> DataFrame:
     """Per word, the sum over its tweets of all their words' directions."""
     fitted = F.sum("direction").over(Window.partitionBy("example")).alias("fitted")
-    uses = per_use.join(words.select("word", "direction")).select("word", fitted)
-    return uses.groupBy("word").agg(F.sum("fitted").alias("product"))
+    uses = per_use.join_grouped(words.select("word_id", "direction"), "word_id", "direction")
+    return uses.select("word_id", fitted).groupBy("word_id").agg(F.sum("fitted").alias("product"))
 
 
 def _expansion(scale: Column) -> list[Column]:
