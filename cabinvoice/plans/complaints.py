@@ -10,6 +10,7 @@ from cabinvoice.functions.labels import LABELS, NEGATIVE, NEUTRAL, POSITIVE, is_
 from cabinvoice.operators.joins import join_on
 from cabinvoice.operators.paging import number_rows
 from cabinvoice.operators.ranking import largest_first, rank_top_k, share_of_total, top_item
+from cabinvoice.operators.sizing import tasks_for_rows
 from cabinvoice.session import checkpoint
 
 # What the labelling platform writes when it does not know an annotator's country.
@@ -112,10 +113,12 @@ def complaint_cube(feedback: DataFrame) -> DataFrame:
 
     The by_ flags tell a subtotal from a null value. `DataFrame.cube` would shuffle every tweet
     once per subset; with a tweet's counted rows in one partition, the subsets are formed in place.
+    A task then holds its tweets eight times over, so the tasks grow in number with the complaints.
     """
     flags = {"by_airline": "airline", "by_country": "country", "by_reason": "negativereason"}
-    rows = feedback.where(is_complaint()).groupBy(*flags.values(), "tweet_id").count()
-    rows = rows.repartition("tweet_id")
+    complaints = feedback.where(is_complaint())
+    rows = complaints.groupBy(*flags.values(), "tweet_id").count()
+    rows = rows.repartition(tasks_for_rows(complaints), "tweet_id")
     for flag, column in flags.items():
         rows = rows.withColumn(flag, F.explode(F.lit([True, False])))
         rows = rows.withColumn(column, F.when(F.col(flag), F.col(column)))
