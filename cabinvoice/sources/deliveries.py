@@ -71,12 +71,16 @@ def pieces_of_files(files: DataFrame) -> DataFrame:
     """The pieces of the files that `scan_files` lists.
 
     Spark gives a task only a few dozen files however small they are, and every task would write
-    a tiny file of its own. Tasks are therefore merged by the bytes that they read, with no shuffle.
+    a tiny file of its own. A load no larger than a piece is therefore merged into few tasks with no
+    shuffle. A larger one is dealt out by path: Spark scans files in order of size, so merging
+    neighbouring tasks would give one of them all the longest files.
     """
     spark, is_large = files.sparkSession, F.col("is_large")
     sizes = [total(F.when(kind, F.col("length"))) for kind in (~is_large, is_large)]
     small_bytes, large_bytes = files.agg(*sizes).first()
-    pieces = _whole(files.where(~is_large).coalesce(tasks_for(spark, small_bytes)))
+    small, tasks = files.where(~is_large), tasks_for(spark, small_bytes)
+    is_light = small_bytes <= CSV_PIECE_BYTES.get(spark)
+    pieces = _whole(small.coalesce(tasks) if is_light else small.repartition(tasks, "path"))
     if large_bytes:
         large = files.where(is_large).drop("content")
         return pieces.unionByName(cut_into_pieces(large, CSV_PIECE_BYTES.get(spark), large_bytes))
