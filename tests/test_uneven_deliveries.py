@@ -30,3 +30,9 @@ def assert_shared(records, task):
 
 def test_the_longest_files_are_scanned_by_different_tasks(spark, folder):
     assert_shared(scan_records(pieces_of_folder(spark, folder)), F.spark_partition_id())
+
+
+def test_the_longest_files_are_loaded_by_different_tasks(spark, folder):
+    table = work_table(spark, "feedback")
+    ingest.ingest_feedback(spark, folder, table)
+    assert_shared(table.read(), F.input_file_name())
