@@ -36,3 +36,11 @@ def test_the_longest_files_are_loaded_by_different_tasks(spark, folder):
     table = work_table(spark, "feedback")
     ingest.ingest_feedback(spark, folder, table)
     assert_shared(table.read(), F.input_file_name())
+
+
+def test_the_longest_files_are_merged_by_different_tasks(spark, folder, monkeypatch):
+    table, parsed = work_table(spark, "feedback"), []
+    monkeypatch.setattr(ingest, "report_problems", parsed.append)
+    added = ingest.merge_new_judgements(spark, folder, table, work_table(spark, "unidentified"))
+    assert added.count() == sum(LENGTHS)
+    assert_shared(parsed[0].accepted(), F.input_file_name())
