@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from cabinvoice.functions.labels import is_label
 from cabinvoice.functions.numbers import total
+from cabinvoice.operators.sizing import tasks_for_rows
+from cabinvoice.session import checkpoint, overridden
 from cabinvoice.sources.tables import ParquetTable, Table
 
 # The most characters that each short text column of the feedback table is declared to hold.
@@ -21,11 +23,15 @@ DECLARED_LENGTHS = {
     "negativereason_gold": 100,
 }
 
+# In a task's hash table, counted values take about ten times their size in the shuffle.
+_COUNTED_BYTES_PER_TASK = 8 << 20
+
 
 def profile(table: DataFrame) -> DataFrame:
     """One row per column: its rows, nulls, exact distinct values, empty strings and longest string.
 
     Columns of one type are unpivoted and counted by value together, so each is read once.
+    A task holds all the distinct values that it counts, so the tasks grow in number with the rows.
     """
     by_type = defaultdict(list)
     for name, kind in table.dtypes:
@@ -46,7 +52,7 @@ def profile(table: DataFrame) -> DataFrame:
     counts = reduce(DataFrame.union, [value_counts(*group) for group in by_type.items()])
     every_column = table.sparkSession.tvf.explode(F.lit(table.columns)).toDF("column_name")
     is_string = F.col("column_name").isin(by_type["string"])
-    return (
+    figures = (
         counts.unionByName(every_column, allowMissingColumns=True)
         .groupBy("column_name")
         .agg(
@@ -57,6 +63,13 @@ def profile(table: DataFrame) -> DataFrame:
             F.max("length").alias("max_length"),
         )
     )
+    # `repartition` would come before the partial counts, and send a common value to one task.
+    sized = {
+        "spark.sql.shuffle.partitions": tasks_for_rows(table),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": _COUNTED_BYTES_PER_TASK,
+    }
+    with overridden(table.sparkSession, sized):
+        return checkpoint(figures)
 
 
 def column_failures() -> dict[str, Column]:

@@ -1,5 +1,6 @@
 """Jobs whose tasks must not grow with their input. All rows are made up."""
 
+from cabinvoice.jobs import quality
 from cabinvoice.plans import complaints
 from tests.shuffles import widest_shuffle
 from tests.support import feedback_of, rows
@@ -12,3 +13,11 @@ def test_more_complaints_are_cubed_by_more_tasks(spark, tight_limits):
     tasks = widest_shuffle(spark, lambda: found.extend(rows(complaints.complaint_cube(feedback))))
     assert tasks >= 100
     assert [row[-2:] for row in found] == [(1000, 1000)] * 8
+
+
+def test_more_rows_are_profiled_by_more_tasks(spark, tight_limits):
+    table, found = feedback_of(spark, COMPLAINTS).select("tweet_id"), []
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    assert widest_shuffle(spark, lambda: found.extend(rows(quality.profile(table)))) >= 100
+    assert found == [("tweet_id", 1000, 0, 1000, None, None)]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == usual
