@@ -30,6 +30,9 @@ _GRAM_BITS = 20
 _BLOCK_BYTES = 128 << 10
 _PASSAGES_AT_ONCE = 48
 
+# Unpacked for a product, the landmarks' bits take 32 times the room.
+_GRAMS_AT_ONCE = 2048
+
 # Presence ignores how often an n-gram occurs, so a long text is judged passage by passage.
 # Otherwise a short quotation would count as much as all the rest.
 _PASSAGE_CHARACTERS = 1000
@@ -84,7 +87,9 @@ class _Landmarks:
     def kernel(self, grams: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The kernel between some texts and every landmark."""
         matrix, rows = self.presence(grams, offsets)
-        return matrix @ self._unpacked(rows) / np.sqrt(np.outer(np.diff(offsets), self.sizes))
+        parts = [slice(at, at + _GRAMS_AT_ONCE) for at in range(0, len(rows), _GRAMS_AT_ONCE)]
+        shared = sum(matrix[:, part] @ self._unpacked(rows[part]) for part in parts)
+        return shared / np.sqrt(np.outer(np.diff(offsets), self.sizes))
 
     def per_gram(self, weights: np.ndarray) -> np.ndarray:
         """Weights of landmarks as weights of n-grams, which saves a product for every text."""

@@ -1,7 +1,10 @@
+import tracemalloc
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cabinvoice.llm.language import LanguageModel, lowest_draws, spectra
+from cabinvoice.llm.language import LanguageModel, _Landmarks, lowest_draws, spectra
 from tests.llm.corpus import documents_of, prose, with_clashes
 from tests.support import frame, rows
 
@@ -77,3 +80,18 @@ def test_a_spectrum_holds_each_n_gram_once_whatever_its_neighbours():
     expected = {padded[at : at + n] for at in range(14) for n in range(1, 5)}
     assert grams[offsets[1] : offsets[2]].tolist() == spectra(["abab. AB"])[0].tolist()
     assert offsets[2] - offsets[1] == len(expected)
+
+
+def test_the_kernel_of_varied_texts_takes_little_memory():
+    # Made-up texts of random letters, which have many distinct n-grams.
+    letters = np.random.default_rng(0).integers(97, 123, (512, 2000), np.uint8)
+    texts = [row.tobytes().decode() for row in letters]
+    landmarks, block = _Landmarks(*spectra(texts)), spectra(texts[:30])
+    tracemalloc.start()
+    try:
+        kernel = landmarks.kernel(*block)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 32 << 20
+    assert (kernel.diagonal() == 1).all()
