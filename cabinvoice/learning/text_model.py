@@ -22,10 +22,11 @@ from cabinvoice.functions.labels import (
 )
 from cabinvoice.functions.numbers import MILLION
 from cabinvoice.functions.rules import EMOJI_POLARITY
-from cabinvoice.functions.text import clean_text, fingerprint, tokenize
+from cabinvoice.functions.text import clean_text, tokenize
 from cabinvoice.operators.joins import Lookup, salted_join
 from cabinvoice.operators.sizing import split_most_used, tasks_for_rows
 from cabinvoice.session import checkpoint, checkpoint_with
+from cabinvoice.settings import ROWS_PER_SHARD
 
 log = logging.getLogger(__name__)
 
@@ -98,14 +99,19 @@ class TextModel:
         self.terms.write.parquet(f"{path}/terms")
 
     def predict(self, tweets: DataFrame) -> DataFrame:
-        """Add `predicted` and `confidence`, the model's probability for it."""
-        digest, tasks = fingerprint(F.col("text")), tasks_for_rows(tweets, _ROWS_PER_TEXT)
-        texts = tweets.select("text").fillna("").groupBy("text").agg(F.count("*").alias("_rows"))
-        texts, found = self._evidence(texts.withColumn("_digest", digest), tasks)
-        votes = found.repartition(tasks, "_id").select("_id", F.inline("evidence"))
-        sums = votes.groupBy("_id", "label_id").agg(F.sum("points").alias("points"))
+        """Add `predicted` and `confidence`, the model's probability for it.
+
+        Tweets are stored with a row number, under which each meets its evidence in one task.
+        The answers therefore never move, and copies of one text spread like any other rows.
+        A list no longer than a shard keeps its order.
+        """
+        tweets = checkpoint(tweets.withColumn("_row", F.monotonically_increasing_id()))
+        tasks = tasks_for_rows(tweets, _ROWS_PER_TEXT)
+        found = self._evidence(tweets.select("_row", "text").fillna(""), tasks)
+        votes = found.repartition(tasks, "_row").select("_row", F.inline("evidence"))
+        sums = votes.groupBy("_row", "label_id").agg(F.sum("points").alias("points"))
         tally = F.sort_array(F.collect_list(F.struct("label_id", "label", "points", "per_term")))
-        tallies = Lookup(self.labels, "label_id").attach(sums).groupBy("_id")
+        tallies = Lookup(self.labels, "label_id").attach(sums).groupBy("_row")
 
         terms_known, options = F.col("tally")[0]["points"], F.slice("tally", 2, F.size("tally"))
         scores = F.transform(options, lambda one: one["points"] + terms_known * one["per_term"])
@@ -116,18 +122,17 @@ class TextModel:
             .withColumn("scores", scores)
             .withColumn("best", F.array_max("scores"))
             .select(
-                "_id",
+                "_row",
                 winner["label"].alias("predicted"),
                 (1 / F.aggregate(odds, F.lit(0.0), lambda a, b: a + b)).alias("confidence"),
             )
-            .join(texts, "_id")
-            .drop("_id")
         )
-        answered = Lookup(answers, "_digest", "_rows").attach(tweets.withColumn("_digest", digest))
-        return answered.drop("_digest", "_rows")
+        answered = tweets.repartition(tasks, "_row").join(answers, "_row", "left")
+        is_short = tweets.count() <= ROWS_PER_SHARD.get(tweets.sparkSession)
+        return (answered.orderBy("_row") if is_short else answered).drop("_row")
 
-    def _evidence(self, texts: DataFrame, tasks: int) -> tuple[DataFrame, DataFrame]:
-        """The texts as (_id, _digest, _rows), and all their evidence in parts (_id, evidence).
+    def _evidence(self, texts: DataFrame, tasks: int) -> DataFrame:
+        """All the evidence for the texts (_row, text), in parts (_row, evidence).
 
         Common terms are most of a text and have evidence for most labels, so they are broadcast
         and added up where the text lies. Only the other terms are shuffled to meet the model.
@@ -138,20 +143,19 @@ class TextModel:
         missed = F.when(F.isnull("evidence"), F.col("term")).alias("missed")
         summed = F.when(F.isnotnull("label_id"), F.struct("label_id", "points"))
         texts = checkpoint(
-            _each_term(texts.repartition(tasks, "_digest"))
+            _each_term(texts.repartition(tasks, "_row"))
             .join(common, "term", "inner" if rare is None else "left")
-            .select("_digest", "_rows", missed, F.inline_outer("evidence"))
-            .groupBy("_digest", "_rows", "missed", "label_id")
+            .select("_row", missed, F.inline_outer("evidence"))
+            .groupBy("_row", "missed", "label_id")
             .agg(F.sum("points").alias("points"))
-            .groupBy("_digest", "_rows")
+            .groupBy("_row")
             .agg(F.collect_list(summed).alias("evidence"), F.collect_list("missed").alias("missed"))
-            .withColumn("_id", F.monotonically_increasing_id())
         )
-        found = texts.select("_id", "evidence")
+        found = texts.select("_row", "evidence")
         if rare is not None:
-            asked = texts.select("_id", F.explode("missed").alias("term"))
+            asked = texts.select("_row", F.explode("missed").alias("term"))
             found = found.unionByName(salted_join(asked, rare, "term", "inner").drop("term"))
-        return texts.select("_id", "_digest", "_rows"), found
+        return found
 
 
 def train_sentiment(feedback: DataFrame) -> TextModel:

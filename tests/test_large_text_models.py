@@ -31,3 +31,22 @@ def test_a_reloaded_sentiment_model_does_not_shuffle_common_terms(spark, tmp_pat
     records = [{"airline_sentiment": labels[n % 3], "text": text} for n, text in enumerate(TEXTS)]
     text_model.train_sentiment(feedback_of(spark, records)).save(path)
     assert_scored_with_little_shuffle(spark, text_model.TextModel.load(spark, path))
+
+
+def test_shuffle_per_tweet_does_not_jump_when_the_answers_outgrow_a_broadcast(spark, configure):
+    examples = [("lovely crew", "positive"), ("awful crew", "negative")]
+    feedback = feedback_of(spark, [{"text": t, "airline_sentiment": s} for t, s in examples])
+    model = text_model.train_sentiment(feedback)
+    configure(settings.BROADCAST_BYTES.key, 1_000_000)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+
+    def bytes_per_tweet(count):
+        text = "concat(if(id % 2 = 0, 'lovely ', 'awful '), id) AS text"
+        tweets, found = spark.range(count).selectExpr("id", text), []
+        shuffled = shuffled_bytes(spark, lambda: found.extend(rows(model.predict(tweets))))
+        expected = [(n, examples[n % 2][1]) for n in range(count)]
+        assert sorted((n, predicted) for n, _, predicted, _ in found) == expected
+        return shuffled / count
+
+    assert bytes_per_tweet(5_000) < 100
+    assert bytes_per_tweet(50_000) < 100
